@@ -38,17 +38,23 @@ def hot_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 
 
 def salted_join(
-    many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner", spread_by: Sequence[str] | None = None
+    many: DataFrame,
+    few: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[str] | None = None,
+    counted_on: DataFrame | None = None,
 ) -> DataFrame:
     """Join a table with any number of rows per key to one with few rows per key; ``how`` is inner, left or right.
 
     A hot key's rows are dealt out to several tasks by a hash of ``spread_by`` (by default all plain columns), and its
-    rows in ``few`` are copied to each of them. The hash makes a retried task deal the same way.
+    rows in ``few`` are copied to each of them. The hash makes a retried task deal the same way. Hot keys are found in
+    ``many``, or in ``counted_on`` if that has the same keys and is cheaper to compute.
     """
     if how not in ("inner", "left", "right"):
         raise ValueError(f"how must be 'inner', 'left' or 'right', not {how!r}")
     keys = list(keys)
-    hot = hot_keys(many, keys)
+    hot = hot_keys(many if counted_on is None else counted_on, keys)
     if hot is None:
         return many.join(few, keys, how)
     pieces = F.coalesce("_pieces", F.lit(1))
@@ -80,13 +86,15 @@ class Lookup:
         head = frame.limit(BROADCAST_ROWS + 1).toArrow()
         if head.num_rows > BROADCAST_ROWS or head.nbytes > BROADCAST_BYTES:
             return cls(checkpoint(frame), None)
-        return cls(frame.sparkSession.createDataFrame(head, frame.schema), head)
+        return cls(local_frame(frame.sparkSession, head, frame.schema), head)
 
     def count(self) -> int:
         return self.frame.count() if self.local is None else self.local.num_rows
 
-    def attach_to(self, rows: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    def attach_to(
+        self, rows: DataFrame, keys: Sequence[str], how: str = "left", counted_on: DataFrame | None = None
+    ) -> DataFrame:
         """Join ``rows`` to this table: by broadcast if it is small, else by a salted shuffle."""
         if self.local is None:
-            return salted_join(rows, self.frame, keys, how)
+            return salted_join(rows, self.frame, keys, how, counted_on=counted_on)
         return rows.join(F.broadcast(self.frame), list(keys), how)

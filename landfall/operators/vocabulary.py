@@ -86,7 +86,9 @@ class Vocabulary:
             if inline is not None:
                 payloads[target] = F.try_element_at(inline, text)
                 continue
-            joined = self._join_table(frame, source, key, found).attach_to(joined.withColumn(key, text), [key])
+            texts = frame.select(text.alias(key))
+            table = self._join_table(source, texts, found)
+            joined = table.attach_to(joined.withColumn(key, text), [key], counted_on=texts).drop(key)
             payloads[target] = F.col(found)
         result = {name: column(name) for name in frame.columns} | payloads
         return joined.select(*(value.alias(name) for name, value in result.items()))
@@ -108,15 +110,15 @@ class Vocabulary:
         pairs = dict(zip(local["value"].to_pylist(), local[self.payload].to_pylist()))
         return constant(pairs, MapType(StringType(), self.entries.schema[self.payload].dataType))
 
-    def _join_table(self, frame: DataFrame, source: str, key: str, found: str) -> Lookup:
+    def _join_table(self, source: str, texts: DataFrame, found: str) -> Lookup:
+        (key,) = texts.columns
         own = self.entries if self.shared else self.entries.where(F.col("column_name") == source)
         table = own.select("value", self.payload).toDF(key, found)
         local = self._local_entries(source)
         if local is not None:
             return Lookup(table, local.select(["value", self.payload]).rename_columns([key, found]))
         # In a large vocabulary most columns still use few entries, and those columns need no shuffle.
-        used = frame.select(column(source).cast("string").alias(key)).distinct()
-        return Lookup.of(table.join(used, key, "semi"))
+        return Lookup.of(table.join(texts.distinct(), key, "semi"))
 
 
 def sorted_vocabulary(frame: DataFrame, columns: Sequence[str]) -> Vocabulary:

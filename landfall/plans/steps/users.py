@@ -25,7 +25,7 @@ def exported_users(spark: SparkSession, folder: str) -> DataFrame:
     """The training users written as CSV in source order and read back. CSV cannot tell an empty text from null."""
     path = scratch_path(spark, "exported_users")
     write_csv(Inputs(spark, folder).read("train_users").orderBy(ROW_NO).drop(ROW_NO), path)
-    return read_csv(spark, path, USER_RECORD, order_column="record_no")
+    return read_csv(spark, path, USER_RECORD, multi_line=True, order_column="record_no")
 
 
 def users_without_booking_date(spark: SparkSession, folder: str) -> DataFrame:

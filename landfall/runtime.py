@@ -100,11 +100,12 @@ def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
-def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
-    """A DataFrame of a few Python rows that is held in the plan, so reading it starts no Python worker."""
+def local_frame(spark: SparkSession, rows: Iterable[Sequence] | pa.Table, schema: StructType | str) -> DataFrame:
+    """A DataFrame of a few rows that is held in the plan, so reading it starts no Python worker."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    if not isinstance(rows, pa.Table):
+        rows = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(rows if rows.num_rows else to_arrow_schema(schema).empty_table(), schema)
 
 
 def in_parallel(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, DateType, DoubleType, LongType, StringType, StructField, StructType
 
 from landfall.functions.basics import column
 from landfall.functions.csv_fields import NULL_TOKENS, null_if_token, parse_strictly
@@ -15,9 +15,9 @@ from landfall.operators.ordering import number_runs
 INFERRED_TYPES = (LongType(), DoubleType(), DateType())
 
 
-def fits(text: Column, data_type) -> Column:
-    """Aggregate: whether every non-null text can be read as ``data_type``."""
-    return F.count(parse_strictly(text, data_type)) == F.count(text)
+def fits(text: Column, data_type: DataType) -> Column:
+    """Aggregate: whether there are non-null texts and all of them can be read as ``data_type``."""
+    return F.count(parse_strictly(text, data_type)) == F.greatest(F.count(text), F.lit(1))
 
 
 def infer_schema(texts: DataFrame) -> StructType:
@@ -41,16 +41,20 @@ def read_csv(
     schema: StructType | None = None,
     *,
     skip_spaces: bool = False,
+    multi_line: bool = False,
     order_column: str | None = None,
     null_tokens: tuple[str, ...] = NULL_TOKENS,
 ) -> DataFrame:
     """Read a CSV file or folder. Columns are found by their names in the header; without a schema, types are inferred.
 
-    ``skip_spaces`` drops the spaces after each comma. If the files have no column called ``order_column``, it numbers
-    the records from 1, by file name and place in the file. A value that does not fit its declared type fails the
-    job; files that may hold such values belong in ``landfall.sources.deliveries``.
+    ``skip_spaces`` drops the spaces after each comma. ``multi_line`` allows line breaks inside quotes, at the price of
+    one task per file. If the files have no column called ``order_column``, it numbers the records from 1, by file
+    name and place in the file. A value that does not fit its declared type fails the job; files that may hold such
+    values belong in ``landfall.sources.deliveries``.
     """
-    raw = spark.read.csv(path, header=True, enforceSchema=False, escape='"', ignoreLeadingWhiteSpace=skip_spaces)
+    raw = spark.read.csv(
+        path, header=True, enforceSchema=False, escape='"', ignoreLeadingWhiteSpace=skip_spaces, multiLine=multi_line
+    )
     derive_order = order_column is not None and order_column not in raw.columns
     names = [name for name in (schema.names if schema else raw.columns) if not (derive_order and name == order_column)]
     require_columns(raw, names, path)

@@ -1,7 +1,8 @@
 """Exact quantiles of groups of any size.
 
-Spark's ``percentile`` gathers all distinct values of a group in one task. Here the values are spread over range
-partitions; the partitions' row counts tell which of them holds a wanted position, and only those are searched.
+Spark's ``percentile`` gathers all distinct values of a group in one task. Here a histogram tells which buckets hold
+the wanted positions, and only those buckets' values are sorted. A wanted bucket that is still too full is divided
+again first. So nothing but counts and a sliver of the values is ever shuffled.
 """
 
 from __future__ import annotations
@@ -12,49 +13,62 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.basics import constant
-from landfall.operators.joins import hot_keys
-from landfall.runtime import checkpoint
-
-
-def exact_quantiles(
-    frame: DataFrame, keys: Sequence[str], value: str, shares: Sequence[float], weight: Column | None = None
-) -> DataFrame:
+from landfall.operators.joins import Lookup, hot_keys
+
+# The most rows of a bucket whose values one task sorts, and the parts into which a fuller one is divided.
+MOST_BUCKET_ROWS = 1_000_000
+PARTS_PER_BUCKET = 4096
+
+
+def _magnitude_bucket(value: Column) -> Column:
+    """Buckets about 1% wide that keep the order of all doubles, so that no pass is needed to find the range."""
+    return F.zeroifnull(F.signum(value).cast("long") * F.floor(64 * (F.log2(F.abs(value)) + 1100)))
+
+
+def _holding(parts: DataFrame, group: Sequence[str], positions: Column, order_by: str) -> DataFrame:
+    """The parts of each bucket that hold a wanted position, with those ``positions`` and the rows ``before`` them."""
+    end = F.col("before") + F.sum("rows").over(Window.partitionBy(*group, "low").orderBy(order_by))
+    inside = F.filter(positions, lambda at: (at >= F.col("before")) & (at < F.col("before") + F.col("rows")))
+    return parts.withColumn("before", end - F.col("rows")).withColumn("positions", inside).where("size(positions) > 0")
+
+
+def _narrow(cells: DataFrame, group: Sequence[str], positions: Column) -> DataFrame:
+    """The cells of the wanted buckets, each with its bucket's least value ``low``, ``before`` and the group ``total``."""
+    value, keys = F.col("value"), [*group, "low", "part"]
+    cells = cells.withColumns({"low": F.lit(0.0), "part": _magnitude_bucket(value), "before": F.lit(0)})
+    cells = cells.withColumn("total", F.lit(None).cast("long"))
+    while True:
+        parts = (
+            cells.groupBy(*keys, "before", "total")
+            .agg(F.count("*").alias("rows"), F.min(value).alias("least"), F.max(value).alias("greatest"))
+            .withColumn("total", F.coalesce("total", F.sum("rows").over(Window.partitionBy(*group, "low"))))
+        )
+        crowded = (F.col("rows") > MOST_BUCKET_ROWS) & (F.col("least") < F.col("greatest"))
+        holding = _holding(parts, group, positions, "part")
+        wanted = Lookup.of(holding.withColumn("crowded", crowded).drop("positions", "rows"))
+        place = F.try_divide(value - F.col("least"), F.col("greatest") - F.col("least"))
+        cells = wanted.attach_to(cells.select(*keys, value), keys, "inner").withColumns(
+            {"low": F.col("least"), "part": F.zeroifnull(F.floor(place * PARTS_PER_BUCKET))}
+        )
+        if wanted.frame.where("crowded").isEmpty():
+            return cells
+
+
+def exact_quantiles(frame: DataFrame, keys: Sequence[str], value: str, shares: Sequence[float]) -> DataFrame:
     """``keys`` and ``quantiles``, one per share, for each group that has a value other than null and NaN.
 
-    Quantile p lies at position p * (n - 1) of the sorted values and is interpolated between its neighbours. A row
-    stands for ``weight`` equal rows.
+    Quantile p lies at position p * (n - 1) of the sorted values and is interpolated between its neighbours.
+    ``frame`` is read at least twice.
     """
-    number = F.col(value).cast("double")
-    tallies = (
-        frame.where(number.isNotNull() & ~F.isnan(number))
-        .groupBy(F.struct(F.lit(0).alias("_all"), *keys).alias("group"), number.alias("value"))
-        .agg((F.count("*") if weight is None else F.sum(weight)).alias("rows"))
-    )
-    ranges = checkpoint(tallies.repartitionByRange("group", "value").withColumn("range", F.spark_partition_id()))
-
     exact_positions = F.transform(constant(list(shares), "array<double>"), lambda share: share * (F.col("total") - 1))
-    neighbours = F.array_union(
-        F.transform(exact_positions, lambda at: F.floor(at)), F.transform(exact_positions, lambda at: F.ceil(at))
-    )
-
-    def among_own_rows(positions: Column) -> Column:
-        return F.filter(positions, lambda at: (at >= F.col("end") - F.col("rows")) & (at < F.col("end")))
-
-    # Neither window sees an unbounded group: the first has a row per partition, the second one partition's rows.
-    group = Window.partitionBy("group")
-    wanted_ranges = (
-        ranges.groupBy("group", "range")
-        .agg(F.sum("rows").alias("rows"))
-        .withColumns({"end": F.sum("rows").over(group.orderBy("range")), "total": F.sum("rows").over(group)})
-        .withColumns({"before": F.col("end") - F.col("rows"), "positions": among_own_rows(neighbours)})
-        .where(F.size("positions") > 0)
-        .drop("rows", "end")
-    )
+    positions = F.array_distinct(F.flatten(F.transform(exact_positions, lambda at: F.array(F.floor(at), F.ceil(at)))))
+    number, group = F.col(value).cast("double"), [f"key_{place}" for place in range(len(keys))]
+    cells = frame.where(number.isNotNull() & ~F.isnan(number)).select(*keys, number).toDF(*group, "value")
+    tallies = _narrow(cells, group, positions).groupBy(*group, "low", "before", "total", "value")
     found = (
-        ranges.join(wanted_ranges, ["group", "range"])
-        .withColumn("end", F.col("before") + F.sum("rows").over(Window.partitionBy("group", "range").orderBy("value")))
-        .select("group", "total", "value", F.explode(among_own_rows(F.col("positions"))).alias("position"))
-        .groupBy("group", "total")
+        _holding(tallies.agg(F.count("*").alias("rows")), group, positions, "value")
+        .select(*group, "total", "value", F.explode_outer("positions").alias("position"))
+        .groupBy(*group, "total")
         .agg(F.map_from_entries(F.collect_list(F.struct("position", "value"))).alias("value_at"))
     )
 
@@ -62,9 +76,7 @@ def exact_quantiles(
         low, high, part = F.col("value_at")[F.floor(at)], F.col("value_at")[F.ceil(at)], at - F.floor(at)
         return F.when(low == high, low).otherwise((1 - part) * low + part * high)
 
-    return found.select(
-        *(F.col("group")[key].alias(key) for key in keys), F.transform(exact_positions, interpolate).alias("quantiles")
-    )
+    return found.select(*group, F.transform(exact_positions, interpolate)).toDF(*keys, "quantiles")
 
 
 def aggregate_with_median(frame: DataFrame, key: str, value: str, name: str, *aggregates: Column) -> DataFrame:
@@ -78,7 +90,6 @@ def aggregate_with_median(frame: DataFrame, key: str, value: str, name: str, *ag
         return frame.groupBy(key).agg(*aggregates, F.median(value).alias(name))
     ordinary_values = F.when(F.col("_pieces").isNull(), F.col(value))
     groups = frame.join(hot, key, "left").groupBy(key).agg(*aggregates, F.median(ordinary_values).alias(name))
-    # One row per hot key, and the list of hot keys is bounded.
-    hot_medians = F.broadcast(checkpoint(exact_quantiles(frame.join(hot, key, "semi"), [key], value, [0.5])))
-    merged = groups.join(hot_medians, key, "left")
+    hot_medians = Lookup.of(exact_quantiles(frame.join(hot, key, "semi"), [key], value, [0.5]))
+    merged = hot_medians.attach_to(groups, [key])
     return merged.withColumn(name, F.coalesce(name, F.get("quantiles", 0))).drop("quantiles")

@@ -72,7 +72,8 @@ def session_profile(log: DataFrame) -> DataFrame:
     ]
     running = durations.named(durations.running_statistics(F.col(SECS)))
     statistics = aggregate_with_median(log.select("id", SECS), "id", SECS, f"{SECS}_median", *running)
-    profile = statistics.join(category_cells(log).groupBy("id").agg(*maps), "id", "left")
+    # A user's cells lie scattered, so gathering them before the shuffle would cost a sort and save nothing.
+    profile = statistics.join(category_cells(log).repartition("id").groupBy("id").agg(*maps), "id", "left")
     device = F.array_max(F.map_keys("device_type")).alias("most_used_device")
     return profile.select("id", *LOG_CATEGORIES, device, *DURATION_STATISTICS)
 

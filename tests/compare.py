@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import csv
 import math
 from collections.abc import Sequence
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -53,3 +55,14 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
 
 def tuples(frame: DataFrame, *order_by: str) -> list[tuple]:
     return [tuple(row) for row in (frame.orderBy(*order_by) if order_by else frame).collect()]
+
+
+def submission_records(folder: Path) -> list[list[str]]:
+    """The records of a submission's files in the order of their names, as the standard CSV reader sees them."""
+    records = []
+    for part in sorted(folder.glob("part-*")):
+        with part.open(newline="") as text:
+            header, *own = csv.reader(text)
+        assert header == ["id", "country"]
+        records += own
+    return records

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from landfall.models import blocks, tree
-from landfall.operators import joins, vocabulary
+from landfall.operators import joins, quantiles, vocabulary
 from landfall.runtime import build_session
 from tests import made_up
 
@@ -59,6 +59,7 @@ def as_if_huge(spark, monkeypatch) -> Iterator[None]:
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 6)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
     monkeypatch.setattr(vocabulary, "INLINE_ENTRIES", 2)
+    monkeypatch.setattr(quantiles, "MOST_BUCKET_ROWS", 10)
     monkeypatch.setattr(tree, "MOST_CASES_PER_TASK", 60)
     monkeypatch.setattr(blocks, "MOST_ROWS_PER_TASK", 50)
     monkeypatch.setattr(blocks, "FAN_IN", 3)

@@ -35,6 +35,8 @@ def _holding(parts: DataFrame, group: Sequence[str], positions: Column, order_by
 def _narrow(cells: DataFrame, group: Sequence[str], positions: Column) -> DataFrame:
     """The cells of the wanted buckets, each with its bucket's least value ``low``, ``before`` and the group ``total``."""
     value, keys = F.col("value"), [*group, "low", "part"]
+    # As a struct, a null key matches itself in the join.
+    address = F.struct(*keys).alias("address")
     cells = cells.withColumns({"low": F.lit(0.0), "part": _magnitude_bucket(value), "before": F.lit(0)})
     cells = cells.withColumn("total", F.lit(None).cast("long"))
     while True:
@@ -44,10 +46,10 @@ def _narrow(cells: DataFrame, group: Sequence[str], positions: Column) -> DataFr
             .withColumn("total", F.coalesce("total", F.sum("rows").over(Window.partitionBy(*group, "low"))))
         )
         crowded = (F.col("rows") > MOST_BUCKET_ROWS) & (F.col("least") < F.col("greatest"))
-        holding = _holding(parts, group, positions, "part")
-        wanted = Lookup.of(holding.withColumn("crowded", crowded).drop("positions", "rows"))
+        holding = _holding(parts, group, positions, "part").withColumn("crowded", crowded)
+        wanted = Lookup.of(holding.select(address, "before", "total", "least", "greatest", "crowded"))
         place = F.try_divide(value - F.col("least"), F.col("greatest") - F.col("least"))
-        cells = wanted.attach_to(cells.select(*keys, value), keys, "inner").withColumns(
+        cells = wanted.attach_to(cells.select(address, *group, value), ["address"], "inner").withColumns(
             {"low": F.col("least"), "part": F.zeroifnull(F.floor(place * PARTS_PER_BUCKET))}
         )
         if wanted.frame.where("crowded").isEmpty():

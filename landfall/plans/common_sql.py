@@ -48,10 +48,15 @@ def best_five(scores: str) -> str:
     """
 
 
-TRAIN = "(SELECT * REPLACE (if(isnan(age), NULL, age) AS age) FROM train_users)"
-TEST = "(SELECT * REPLACE (if(isnan(age), NULL, age) AS age) FROM test_users)"
+def _without_nan(table: str, name: str) -> str:
+    """NaN is found by its text, because DuckDB may answer ``isnan`` from Parquet statistics, which leave NaN out."""
+    return f"(SELECT * REPLACE (if({name}::VARCHAR LIKE '%nan', NULL, {name}) AS {name}) FROM {table})"
+
+
+TRAIN = _without_nan("train_users", "age")
+TEST = _without_nan("test_users", "age")
 USERS = f"(SELECT 'train' AS origin, * FROM {TRAIN} UNION ALL BY NAME SELECT 'test' AS origin, * FROM {TEST})"
-LOG = "(SELECT * REPLACE (if(isnan(secs_elapsed), NULL, secs_elapsed) AS secs_elapsed) FROM session_log)"
+LOG = _without_nan("session_log", "secs_elapsed")
 USER_LOG = f"(SELECT user_id AS id, * EXCLUDE (user_id) FROM {LOG} WHERE user_id IS NOT NULL)"
 FITTING = f"(FROM {TRAIN} QUALIFY row_number() OVER (ORDER BY row_no) <= count(*) OVER () // 2)"
 HELD_OUT = f"(FROM {TRAIN} QUALIFY row_number() OVER (ORDER BY row_no) > count(*) OVER () // 2)"

@@ -7,6 +7,7 @@ fixed cost. Lost blocks are rebuilt from their lineage like any other partition.
 
 from __future__ import annotations
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
@@ -62,6 +63,12 @@ def cached_blocks(frame: DataFrame, rows: int, key: str, pack: Callable[[pa.Reco
         blocks.unpersist()
 
 
+def _freeze_imports() -> None:
+    """A Python worker collects garbage after every task, and walking all its imports takes longer than a short pass."""
+    if len(gc.get_objects()) > 50_000:
+        gc.freeze()
+
+
 def sum_over(blocks: RDD, measure: Callable[[Any], Sum], merge: Callable[[list[Sum]], Sum]) -> Sum:
     """One pass: ``measure`` every block and ``merge`` the results, first inside each task and then up a tree."""
 
@@ -73,8 +80,11 @@ def sum_over(blocks: RDD, measure: Callable[[Any], Sum], merge: Callable[[list[S
                 waiting = [merge(waiting)]
         return [merge(waiting)] if len(waiting) > 1 else waiting
 
-    partial = blocks.mapPartitions(lambda own: merge_all(map(measure, own)))
-    tasks = blocks.getNumPartitions()
+    def measure_all(own: Iterable[Any]) -> list[Sum]:
+        _freeze_imports()
+        return merge_all(map(measure, own))
+
+    partial, tasks = blocks.mapPartitions(measure_all), blocks.getNumPartitions()
     while tasks > FAN_IN:
         tasks = math.ceil(tasks / FAN_IN)
         addressed = partial.mapPartitionsWithIndex(lambda task, own: ((task // FAN_IN, part) for part in own))

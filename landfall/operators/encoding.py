@@ -31,7 +31,7 @@ def class_sizes(frame: DataFrame, label: str) -> dict[str, int]:
 
 def assemble(columns: Sequence[str]) -> Column:
     """Numeric columns as one array of doubles."""
-    return F.array(*(column(name).cast("double") for name in columns))
+    return F.array(*map(column, columns)).cast("array<double>")
 
 
 @dataclass(frozen=True)

@@ -88,6 +88,10 @@ class Lookup:
             return cls(checkpoint(frame), None)
         return cls(local_frame(frame.sparkSession, head, frame.schema), head)
 
+    def renamed(self, *names: str) -> Lookup:
+        """The same table with these column names."""
+        return Lookup(self.frame.toDF(*names), None if self.local is None else self.local.rename_columns(list(names)))
+
     def count(self) -> int:
         return self.frame.count() if self.local is None else self.local.num_rows
 

@@ -1,13 +1,14 @@
-"""Exact quantiles of groups of any size.
+"""Exact quantiles of groups of any size, without sorting them.
 
 Spark's ``percentile`` gathers all distinct values of a group in one task. Here a histogram tells which buckets hold
-the wanted positions, and only those buckets' values are sorted. A wanted bucket that is still too full is divided
-again first. So nothing but counts and a sliver of the values is ever shuffled.
+the wanted positions, and only those buckets are divided further, until each holds a single value. That takes one
+pass for whole numbers of a small range and seldom more than three, and no pass shuffles anything but counts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,83 +16,103 @@ from pyspark.sql import functions as F
 from landfall.functions.basics import constant
 from landfall.operators.joins import Lookup, hot_keys
 
-# The most rows of a bucket whose values one task sorts, and the parts into which a fuller one is divided.
+# A bucket of at most this many stored rows is divided into its single values, and a fuller one into equal ranges.
 MOST_BUCKET_ROWS = 1_000_000
-PARTS_PER_BUCKET = 4096
+RANGES_PER_BUCKET = 4096
 
 
 def _magnitude_bucket(value: Column) -> Column:
-    """Buckets about 1% wide that keep the order of all doubles, so that no pass is needed to find the range."""
-    return F.zeroifnull(F.signum(value).cast("long") * F.floor(64 * (F.log2(F.abs(value)) + 1100)))
+    """Buckets about 0.1% wide that keep the order of all numbers, so that no pass is needed to find the range."""
+    return F.zeroifnull(F.signum(value).cast("long") * F.floor(512 * (F.log2(F.abs(value.cast("double"))) + 1100)))
 
 
-def _holding(parts: DataFrame, group: Sequence[str], positions: Column, order_by: str) -> DataFrame:
-    """The parts of each bucket that hold a wanted position, with those ``positions`` and the rows ``before`` them."""
-    end = F.col("before") + F.sum("rows").over(Window.partitionBy(*group, "low").orderBy(order_by))
-    inside = F.filter(positions, lambda at: (at >= F.col("before")) & (at < F.col("before") + F.col("rows")))
-    return parts.withColumn("before", end - F.col("rows")).withColumn("positions", inside).where("size(positions) > 0")
+def values_at(
+    frame: DataFrame, keys: Sequence[str], value: str, positions: Column, weight: str | None = None
+) -> DataFrame:
+    """Per group and wanted ``position``: the ``value`` there in sorted order, and the rows ``before`` its first copy.
 
-
-def _narrow(cells: DataFrame, group: Sequence[str], positions: Column) -> DataFrame:
-    """The cells of the wanted buckets, each with its bucket's least value ``low``, ``before`` and the group ``total``."""
-    value, keys = F.col("value"), [*group, "low", "part"]
-    # As a struct, a null key matches itself in the join.
-    address = F.struct(*keys).alias("address")
-    cells = cells.withColumns({"low": F.lit(0.0), "part": _magnitude_bucket(value), "before": F.lit(0)})
-    cells = cells.withColumn("total", F.lit(None).cast("long"))
+    ``positions`` is an array of places from 0. It may refer to ``total``, the group's number of values other than null
+    and NaN, which is also returned. A row counts ``weight`` times. The keys come back in the struct ``group``.
+    """
+    number, before, rows, least, greatest = map(F.col, ("value", "before", "rows", "least", "greatest"))
+    names = [f"key_{place}" for place in range(len(keys))]
+    cells = (
+        frame.select(*keys, value, weight or F.lit(1))
+        .toDF(*names, "value", "weight")
+        .where(number.isNotNull() & ~F.isnan(number))
+        .withColumn("magnitude", _magnitude_bucket(number))
+    )
+    # As a struct, a null key matches itself in a join.
+    group = (F.struct(*(F.col(name).alias(key) for name, key in zip(names, keys))) if keys else F.lit(0)).alias("group")
+    summary = [
+        F.sum("weight").alias("rows"),
+        F.count("*").alias("stored_rows"),
+        F.min(number).alias("least"),
+        F.max(number).alias("greatest"),
+    ]
+    end = before + F.sum(rows).over(Window.partitionBy("group", before).orderBy(least))
+    inside = F.filter(positions, lambda position: (position >= before) & (position < before + rows))
+    equal_range = F.floor((number - least) / (greatest - least) * RANGES_PER_BUCKET)
+    part = F.when(F.col("stored_rows") > MOST_BUCKET_ROWS, equal_range).otherwise(number)
+
+    buckets = cells.groupBy(*names, "magnitude").agg(*summary).select(group, F.lit(0).alias("before"), "*")
+    buckets = buckets.withColumn("total", F.sum(rows).over(Window.partitionBy("group", before)))
+    settled = []
     while True:
-        parts = (
-            cells.groupBy(*keys, "before", "total")
-            .agg(F.count("*").alias("rows"), F.min(value).alias("least"), F.max(value).alias("greatest"))
-            .withColumn("total", F.coalesce("total", F.sum("rows").over(Window.partitionBy(*group, "low"))))
+        placed = buckets.withColumn("before", end - rows).withColumn("positions", inside)
+        wanted = Lookup.of(placed.where(F.size("positions") > 0).drop(*names))
+        single = wanted.frame.where(least == greatest)
+        settled.append(single.select("group", "total", F.explode("positions").alias("position"), least, before))
+        if wanted.frame.where(least < greatest).isEmpty():
+            return reduce(DataFrame.union, settled).withColumnRenamed("least", "value")
+        buckets = (
+            wanted.attach_to(cells.select(group, "magnitude", number, "weight"), ["group", "magnitude"], "inner")
+            .where((least < greatest) & number.between(least, greatest))
+            .groupBy("group", "magnitude", "total", before, part.alias("part"))
+            .agg(*summary)
         )
-        crowded = (F.col("rows") > MOST_BUCKET_ROWS) & (F.col("least") < F.col("greatest"))
-        holding = _holding(parts, group, positions, "part").withColumn("crowded", crowded)
-        wanted = Lookup.of(holding.select(address, "before", "total", "least", "greatest", "crowded"))
-        place = F.try_divide(value - F.col("least"), F.col("greatest") - F.col("least"))
-        cells = wanted.attach_to(cells.select(address, *group, value), ["address"], "inner").withColumns(
-            {"low": F.col("least"), "part": F.zeroifnull(F.floor(place * PARTS_PER_BUCKET))}
-        )
-        if wanted.frame.where("crowded").isEmpty():
-            return cells
 
 
-def exact_quantiles(frame: DataFrame, keys: Sequence[str], value: str, shares: Sequence[float]) -> DataFrame:
+def exact_quantiles(
+    frame: DataFrame, keys: Sequence[str], value: str, shares: Sequence[float], weight: str | None = None
+) -> DataFrame:
     """``keys`` and ``quantiles``, one per share, for each group that has a value other than null and NaN.
 
     Quantile p lies at position p * (n - 1) of the sorted values and is interpolated between its neighbours.
-    ``frame`` is read at least twice.
     """
     exact_positions = F.transform(constant(list(shares), "array<double>"), lambda share: share * (F.col("total") - 1))
-    positions = F.array_distinct(F.flatten(F.transform(exact_positions, lambda at: F.array(F.floor(at), F.ceil(at)))))
-    number, group = F.col(value).cast("double"), [f"key_{place}" for place in range(len(keys))]
-    cells = frame.where(number.isNotNull() & ~F.isnan(number)).select(*keys, number).toDF(*group, "value")
-    tallies = _narrow(cells, group, positions).groupBy(*group, "low", "before", "total", "value")
+    neighbours = F.array_distinct(F.flatten(F.transform(exact_positions, lambda at: F.array(F.floor(at), F.ceil(at)))))
     found = (
-        _holding(tallies.agg(F.count("*").alias("rows")), group, positions, "value")
-        .select(*group, "total", "value", F.explode_outer("positions").alias("position"))
-        .groupBy(*group, "total")
-        .agg(F.map_from_entries(F.collect_list(F.struct("position", "value"))).alias("value_at"))
+        values_at(frame, keys, value, neighbours, weight)
+        .groupBy("group", "total")
+        .agg(F.map_from_entries(F.collect_list(F.struct("position", F.col("value").cast("double")))).alias("value_at"))
     )
 
     def interpolate(at: Column) -> Column:
         low, high, part = F.col("value_at")[F.floor(at)], F.col("value_at")[F.ceil(at)], at - F.floor(at)
         return F.when(low == high, low).otherwise((1 - part) * low + part * high)
 
-    return found.select(*group, F.transform(exact_positions, interpolate)).toDF(*keys, "quantiles")
+    quantiles = F.transform(exact_positions, interpolate)
+    return found.select(*(F.col("group")[key] for key in keys), quantiles).toDF(*keys, "quantiles")
 
 
 def aggregate_with_median(frame: DataFrame, key: str, value: str, name: str, *aggregates: Column) -> DataFrame:
     """Group by a non-null key with mostly small groups, giving ``aggregates`` and the exact median of ``value``.
 
-    Ordinary groups get Spark's own median in the same shuffle as the other aggregates. Hot groups send it nothing
-    and go through ``exact_quantiles`` instead.
+    The values of a group that is known to be small travel with its other aggregates, in the same shuffle. Hot groups
+    send none and go through ``exact_quantiles`` instead.
     """
+
+    def summarise(rows: DataFrame, values: Column) -> DataFrame:
+        # Sorting a short list is several times faster than Spark's ``median``, which keeps a hash map per group.
+        groups = rows.groupBy(key).agg(*aggregates, F.sort_array(F.collect_list(values)).alias(name))
+        low, high = (F.get(name, F.shiftright(F.size(name) - back, 1)) for back in (1, 0))
+        return groups.withColumn(name, low / 2 + high / 2)
+
     hot = hot_keys(frame, [key])
     if hot is None:
-        return frame.groupBy(key).agg(*aggregates, F.median(value).alias(name))
-    ordinary_values = F.when(F.col("_pieces").isNull(), F.col(value))
-    groups = frame.join(hot, key, "left").groupBy(key).agg(*aggregates, F.median(ordinary_values).alias(name))
+        return summarise(frame, F.col(value))
+    groups = summarise(frame.join(hot, key, "left"), F.when(F.col("_pieces").isNull(), F.col(value)))
     hot_medians = Lookup.of(exact_quantiles(frame.join(hot, key, "semi"), [key], value, [0.5]))
     merged = hot_medians.attach_to(groups, [key])
     return merged.withColumn(name, F.coalesce(name, F.get("quantiles", 0))).drop("quantiles")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.operators.ordering import number_rows
+from landfall.operators.quantiles import values_at
 
 
 def _check_share(share: float) -> None:
@@ -25,20 +26,25 @@ def with_ordered_side(frame: DataFrame, order_by: Sequence[str], train_share: fl
 
 
 def in_first_part(frame: DataFrame, order_by: Sequence[str], share: float = 0.5) -> Column:
-    """A condition that holds for the first floor(n * share) rows by the unique key ``order_by``.
+    """A condition that holds for the first floor(n * share) rows by the unique numeric key ``order_by``.
 
-    Only the keys are sorted, to find the one at the cut. The condition compares with that key, so it reaches the
-    scan and the wide rows are never shuffled.
+    The key at the cut is found from histograms, so no row is sorted or shuffled. The condition compares with that
+    key and therefore reaches the scan.
     """
     _check_share(share)
-    keys, rows = number_rows(frame.select(*order_by), order_by)
-    cut = keys.where(F.col("row_index") == math.floor(rows * share)).collect()
-    if not cut:
+    return _before_position(frame, order_by, F.floor(F.col("total") * share))
+
+
+def _before_position(frame: DataFrame, order_by: Sequence[str], position: Column) -> Column:
+    leading, *further = order_by
+    found = values_at(frame, [], leading, F.array(position)).collect()
+    if not found:
         return F.lit(True)
-    earlier = F.lit(False)
-    for name in reversed(order_by):
-        earlier = (F.col(name) < cut[0][name]) | ((F.col(name) == cut[0][name]) & earlier)
-    return earlier
+    (cut,) = found
+    earlier, level = F.col(leading) < cut.value, F.col(leading) == cut.value
+    if not further:
+        return earlier
+    return earlier | (level & _before_position(frame.where(level), further, F.lit(cut.position - cut.before)))
 
 
 def ordered_split(frame: DataFrame, order_by: Sequence[str], share: float = 0.5) -> tuple[DataFrame, DataFrame]:

@@ -38,8 +38,17 @@ def column_name(columns: Sequence[str]) -> Column:
     return F.get(constant(list(columns), "array<string>"), F.col("column_no")).alias("column_name")
 
 
-def _first_place(order_by: Sequence[str]) -> Column:
-    return F.min(order_by[0] if len(order_by) == 1 else F.struct(*order_by)).alias("first_seen")
+def _first_sightings(frame: DataFrame, columns: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Per ``column_no`` and ``value``: its ``rows``, and the key ``order_by`` of the first of them.
+
+    A composite key is settled one column per pass, because the minimum of a struct would make Spark sort every cell.
+    """
+    cells, (leading, *further) = column_values(frame, columns, order_by), order_by
+    firsts = cells.groupBy("column_no", "value").agg(F.count("*").alias("rows"), F.min(leading).alias(leading))
+    for name in further:
+        level = Lookup.of(firsts).attach_to(cells, firsts.drop("rows").columns, "inner")
+        firsts = level.groupBy(*firsts.columns).agg(F.min(name).alias(name))
+    return firsts
 
 
 def assign_codes(entries: DataFrame, order_by: Sequence[str], start: int, within: Sequence[str] = ()) -> Lookup:
@@ -48,7 +57,7 @@ def assign_codes(entries: DataFrame, order_by: Sequence[str], start: int, within
     if measured.local is None:
         numbered = number_rows(measured.frame, order_by, "code", start, within).frame
         return Lookup(numbered.withColumn("code", F.col("code").cast("int")), None)
-    in_order = measured.frame.coalesce(1).sortWithinPartitions(*order_by).toArrow()
+    in_order = measured.local.sort_by([(name, "ascending") for name in order_by])
     seen, codes = Counter(), []
     for entry in in_order.to_pylist():
         group = tuple(entry[name] for name in within)
@@ -121,28 +130,25 @@ class Vocabulary:
         return Lookup.of(table.join(texts.distinct(), key, "semi"))
 
 
-def sorted_vocabulary(frame: DataFrame, columns: Sequence[str]) -> Vocabulary:
-    """Codes from 0 across all columns: by column, then value, with numbers by size and text by code point.
+def sorted_vocabulary(frame: DataFrame, columns: Sequence[str], start: int = 0) -> Vocabulary:
+    """Codes from ``start`` across all columns: by column, then value, with numbers by size and text by code point.
 
     Entries also have ``rows``, the number of rows with the value.
     """
     entries = column_values(frame, columns).groupBy("column_no", "value").agg(F.count("*").alias("rows"))
     numeric = [place for place, name in enumerate(columns) if name in columns_of_type(frame, NumericType)]
     size = F.when(F.col("column_no").isin(numeric), F.col("value").try_cast("double")).alias("size")
-    return Vocabulary(assign_codes(entries.select("*", column_name(columns), size), ["column_no", "size", "value"], 0))
+    named = entries.select("*", column_name(columns), size)
+    return Vocabulary(assign_codes(named, ["column_no", "size", "value"], start))
 
 
 def first_seen_vocabulary(frame: DataFrame, columns: Sequence[str], order_by: Sequence[str]) -> Vocabulary:
     """Codes from 1 in each column, in the order in which its values first appear by the unique key ``order_by``.
 
-    Entries also have ``first_seen``, the key of that first row, and ``rows``.
+    Entries also have the key of that first row, and ``rows``.
     """
-    entries = (
-        column_values(frame, columns, order_by)
-        .groupBy("column_no", "value")
-        .agg(_first_place(order_by), F.count("*").alias("rows"))
-    )
-    return Vocabulary(assign_codes(entries.select("*", column_name(columns)), ["first_seen"], 1, ["column_no"]))
+    entries = _first_sightings(frame, columns, order_by).select("*", column_name(columns))
+    return Vocabulary(assign_codes(entries, order_by, 1, ["column_no"]))
 
 
 def empty_dictionary(spark: SparkSession) -> Vocabulary:
@@ -162,13 +168,13 @@ def extend_dictionary(
 
     Existing codes never change. New entries record ``origin`` and the column where they were first met.
     """
-    sightings = column_values(frame, columns, order_by).groupBy("column_no", "value").agg(_first_place(order_by))
     fresh = (
-        sightings.groupBy("value")
-        .agg(F.min(F.struct("column_no", "first_seen")).alias("first"))
+        _first_sightings(frame, columns, order_by)
+        .groupBy("value")
+        .agg(F.min(F.struct("column_no", *order_by)).alias("first"))
         .select("value", "first.*")
         .join(dictionary.entries, "value", "anti")
     )
-    coded = assign_codes(fresh, ["column_no", "first_seen"], dictionary.lookup.count() + 1).frame
+    coded = assign_codes(fresh, ["column_no", *order_by], dictionary.lookup.count() + 1).frame
     added = coded.select("value", "code", F.lit(origin).alias("origin"), column_name(columns))
     return open_dictionary(dictionary.entries.unionByName(added))

@@ -52,7 +52,7 @@ def run_cluster_users(inputs: Inputs, output: str, *, k: int = CLUSTERS, seed: i
     """Cluster the complete training users and write their ``assignments``, the ``heatmap`` data and a ``profile``."""
     users = inputs.read("train_users")
     matrix = checkpoint(user_matrix(users))
-    profile = profile_before_and_after(users.select(*USER_FIELDS), matrix.select(*MATRIX_COLUMNS))
+    profile = profile_before_and_after(inputs.spark, users.select(*USER_FIELDS), matrix.select(*MATRIX_COLUMNS))
     write_table(profile, files.join(output, "profile"))
     clustered = with_user_clusters(matrix, k, seed)
     write_table(heatmap(clustered, MATRIX_COLUMNS), files.join(output, "heatmap"))

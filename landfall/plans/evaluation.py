@@ -17,8 +17,7 @@ from landfall.models.tree import DecisionTree
 from landfall.operators import metrics
 from landfall.operators.splits import in_first_part, ordered_split
 from landfall.plans.attribute_models import ATTRIBUTE_FEATURES, AttributeModel, fit_logistic
-from landfall.plans.boosted import boosting_rows
-from landfall.plans.features import USER_COLUMNS
+from landfall.plans.features import USER_COLUMNS, feature_rows
 from landfall.plans.submissions import GUESSES, rank_destinations
 from landfall.runtime import in_parallel, scratch_path, write_table
 from landfall.schemas import LABEL, ROW_NO
@@ -101,7 +100,7 @@ def run_model_comparison(inputs: Inputs, output: str, *, settings: BoostingSetti
     }
 
     def evaluate(name: str) -> DataFrame:
-        rows = boosting_rows(inputs, users, fits)[0] if name == "boosted" else users
+        rows = feature_rows(inputs, users)[0] if name == "boosted" else users
         lists = rank_destinations(trainers[name](rows.where(fits)), rows.where(~fits))
         written = write_table(lists, files.join(output, "lists", name))
         return score_lists(users.where(~fits), written).select(F.lit(name).alias("model"), "*")

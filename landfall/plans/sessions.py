@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions import durations
@@ -63,6 +63,18 @@ def category_cells(log: DataFrame, columns: Sequence[str] = LOG_CATEGORIES) -> D
     )
 
 
+def duration_statistics(log: DataFrame) -> DataFrame:
+    """One row per user with all ``DURATION_STATISTICS``."""
+    running = durations.named(durations.running_statistics(F.col(SECS)))
+    return aggregate_with_median(log.select("id", SECS), "id", SECS, f"{SECS}_median", *running)
+
+
+def per_user(cells: DataFrame) -> GroupedData:
+    """Group category cells by user. Even the busiest account has only one cell per category value."""
+    # A user's cells lie scattered, so gathering them before the shuffle would cost a sort and save nothing.
+    return cells.repartition("id").groupBy("id")
+
+
 def session_profile(log: DataFrame) -> DataFrame:
     """One row per user: a map of cells for each category column, ``most_used_device`` and ``DURATION_STATISTICS``."""
     cell = F.struct("category", "value")
@@ -70,27 +82,17 @@ def session_profile(log: DataFrame) -> DataFrame:
         F.map_from_entries(F.sort_array(F.collect_list(F.when(F.col("feature") == name, cell)))).alias(name)
         for name in LOG_CATEGORIES
     ]
-    running = durations.named(durations.running_statistics(F.col(SECS)))
-    statistics = aggregate_with_median(log.select("id", SECS), "id", SECS, f"{SECS}_median", *running)
-    # A user's cells lie scattered, so gathering them before the shuffle would cost a sort and save nothing.
-    profile = statistics.join(category_cells(log).repartition("id").groupBy("id").agg(*maps), "id", "left")
+    profile = duration_statistics(log).join(per_user(category_cells(log)).agg(*maps), "id", "left")
     device = F.array_max(F.map_keys("device_type")).alias("most_used_device")
     return profile.select("id", *LOG_CATEGORIES, device, *DURATION_STATISTICS)
 
 
-def cell_array(numbers: Sequence[str], indicators: Sequence[str], maps: Sequence[str]) -> Column:
-    """A row's non-null features as an array of ``(feature, category, value)``.
-
-    Numbers have the category '', an indicator has its column's value as category and the value 1, and a map gives
-    one cell per entry.
-    """
-    singles = [f"('{name}' AS feature, '' AS category, double({name}) AS value)" for name in numbers]
-    singles += [f"('{name}' AS feature, string({name}) AS category, 1D AS value)" for name in indicators]
-    parts = [f"filter(array({', '.join(singles)}), c -> c.category IS NOT NULL AND c.value IS NOT NULL)"]
-    for name in maps:
-        entry = f"e -> ('{name}' AS feature, e.key AS category, e.value AS value)"
-        parts.append(f"coalesce(transform(map_entries({name}), {entry}), array())")
-    return F.expr(f"concat({', '.join(parts)})")
+def profile_cells(profile: DataFrame) -> DataFrame:
+    """The profile's non-null cells as ``(id, feature, category, value)``; a plain number has the category ''."""
+    device = F.when(F.col("most_used_device").isNotNull(), F.create_map("most_used_device", F.lit(1.0)))
+    numbers = {name: F.create_map(F.lit(""), F.col(name).cast("double")) for name in DURATION_STATISTICS}
+    maps = profile.withColumns(numbers | {"most_used_device": device}).unpivot("id", None, "feature", "cells")
+    return maps.select("id", "feature", F.explode_outer("cells").alias("category", "value")).na.drop(subset="value")
 
 
 def pivot_log(log: DataFrame, columns: Sequence[str] = LOG_CATEGORIES) -> Pivot:
@@ -109,8 +111,7 @@ def run_session_features(inputs: Inputs, output: str) -> DataFrame:
 
 def session_features(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's action counts, seconds per device, device and duration statistics, as cells of the written profile."""
-    profile = run_session_features(Inputs(spark, folder), scratch_path(spark, "session_features"))
-    return profile.select("id", F.inline(cell_array(DURATION_STATISTICS, ["most_used_device"], LOG_CATEGORIES)))
+    return profile_cells(run_session_features(Inputs(spark, folder), scratch_path(spark, "session_features")))
 
 
 def run_session_wide_table(inputs: Inputs, output: str) -> DataFrame:
@@ -163,7 +164,7 @@ def first_seen_log_values(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct values of the log's category columns, numbered in order of first appearance."""
     log = Inputs(spark, folder).read("session_log", [ROW_NO, *LOG_CATEGORIES])
     entries = first_seen_vocabulary(log, LOG_CATEGORIES, [ROW_NO]).entries
-    return entries.selectExpr("column_name", "value", "code", "first_seen AS first_row_no", "rows AS log_rows")
+    return entries.selectExpr("column_name", "value", "code", "row_no AS first_row_no", "rows AS log_rows")
 
 
 def session_join_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -197,8 +198,8 @@ def session_join_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def activity_by_destination(spark: SparkSession, folder: str) -> DataFrame:
     """Typical session behaviour per destination. It is measured per user first, so a busy account counts once."""
     inputs, secs = Inputs(spark, folder), F.col(SECS)
-    per_user = read_user_log(inputs, [SECS]).groupBy("id")
-    activity = per_user.agg(
+    log = read_user_log(inputs, [SECS])
+    activity = log.groupBy("id").agg(
         F.count("*").alias("log_rows"),
         durations.total(secs).alias("total_secs"),
         (F.count_if(secs > durations.DAY_PAUSE) > 0).cast("int").alias("paused"),

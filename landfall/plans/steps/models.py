@@ -20,10 +20,9 @@ from landfall.plans.attribute_models import (
     training_users,
     users_to_score,
 )
-from landfall.plans.boosted import boosting_rows
 from landfall.plans.clustering import usable_vectors
 from landfall.plans.evaluation import SEGMENT_COLUMNS, halves
-from landfall.plans.features import USER_COLUMNS
+from landfall.plans.features import USER_COLUMNS, feature_rows
 from landfall.plans.submissions import GUESSES, rank_destinations
 from landfall.schemas import LABEL, ROW_NO, USER_TEXTS
 from landfall.sources.inputs import Inputs
@@ -68,7 +67,7 @@ def boosted_predictions(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     users = inputs.read("train_users", USER_COLUMNS)
     fits = in_first_part(users, [ROW_NO])
-    rows, _ = boosting_rows(inputs, users, fits)
+    rows, _ = feature_rows(inputs, users)
     return _predictions(BoostedTrees.fit(rows.where(fits), "id", LABEL, BoostingSettings()), rows.where(~fits))
 
 

@@ -42,7 +42,8 @@ def users_with_duration_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def unfilled_user_actions(spark: SparkSession, folder: str) -> DataFrame:
     """Each training user's label next to each of their actions, before anything is filled."""
-    return join_actions(Inputs(spark, folder), [LABEL], LOG_FIELDS).drop(ROW_NO)
+    inputs = Inputs(spark, folder)
+    return join_actions(inputs.read("train_users", ["id", LABEL]), inputs, LOG_FIELDS)
 
 
 def category_variety(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -26,12 +26,16 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Recording the Python call site of every column expression costs several calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Model training runs hundreds of short Python passes, and each pays for the connection to its worker.
     "spark.python.unix.domain.socket.enabled": "true",
     # No user ever expires from the streams, so their state must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -115,3 +119,8 @@ def in_parallel(
     with ThreadPoolExecutor(threads) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """The results of steps that do not depend on each other, all started at once."""
+    return in_parallel(spark, lambda step: step(), steps, len(steps))

@@ -34,9 +34,10 @@ def test_scans_read_only_the_needed_columns_and_get_the_filters(spark, inputs, p
 
 
 def test_feature_plans_stay_in_the_jvm_and_out_of_single_tasks(spark, inputs, plan):
+    users, log = inputs.all_users(features.USER_COLUMNS), sessions.read_user_log(inputs)
     frames = [
-        features.with_feature_cells(inputs.all_users(features.USER_COLUMNS), sessions.read_user_log(inputs)),
-        user_actions.filled_pairs(inputs),
+        features.FeatureLayout.fit(users, log).pack(users, log),
+        user_actions.user_action_rows(spark, inputs.folder),
         user_actions.ordered_holdout(spark, inputs.folder),
         clustering.heatmap_grid(spark, inputs.folder),
     ]

@@ -22,6 +22,7 @@ from landfall.plans import (
     features,
     profile_merge,
     sessions,
+    stored_models,
     submissions,
     support_vectors,
     tuning,
@@ -48,7 +49,7 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     attribute_models.run_naive_bayes_top5,
     attribute_models.run_logistic_top5,
     attribute_models.run_fit_naive_bayes,
-    attribute_models.run_score_saved_model,
+    stored_models.run_score_saved_model,
     deliveries.run_files_to_top5,
     submissions.run_submission_export,
     support_vectors.run_svm_holdout,

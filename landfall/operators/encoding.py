@@ -50,8 +50,8 @@ class MeanFlags:
             total = F.sum(value.cast("decimal(38, 0)" if name in integers else "double"))
             return F.struct(total, F.count(value), F.min(value), F.max(value))
 
-        thresholds = {}
-        for name, (total, count, least, greatest) in zip(columns, frame.agg(*map(summary, columns)).first()):
+        thresholds, summaries = {}, frame.agg(*map(summary, columns)).first() if columns else []
+        for name, (total, count, least, greatest) in zip(columns, summaries):
             if not count:
                 thresholds[name] = None
             elif name in integers:

@@ -102,6 +102,10 @@ class Vocabulary:
         result = {name: column(name) for name in frame.columns} | payloads
         return joined.select(*(value.alias(name) for name, value in result.items()))
 
+    def decode(self, frame: DataFrame, code: str, name: str) -> DataFrame:
+        """Add ``name``, the value behind the column ``code``. The vocabulary's codes may not restart per column."""
+        return Lookup.of(self.entries.select("code", "value").toDF(code, name)).attach_to(frame, [code])
+
     def gather(self, frame: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
         """Add ``name``: an array of the payloads that the row's values have, in the order of ``columns``."""
         targets = {source: f"_gathered_{place}" for place, source in enumerate(columns)}

@@ -9,16 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.values import strip_substring
-from landfall.models.base import PROBABILITIES
 from landfall.models.logistic import DEFAULT_MAX_ITER, LogisticModel
 from landfall.models.naive_bayes import NaiveBayes
 from landfall.models.tree import DecisionTree
 from landfall.operators.cleaning import drop_marked_rows
 from landfall.operators.encoding import MeanFlags
 from landfall.operators.joins import Lookup
-from landfall.operators.ranking import ranked_rows
 from landfall.plans.submissions import deliver_top5
-from landfall.runtime import scratch_path, write_table
+from landfall.runtime import scratch_path
 from landfall.schemas import LABEL, ROW_NO, UNKNOWN, USER_CATEGORIES, USER_TEXTS
 from landfall.sources import files
 from landfall.sources.inputs import Inputs
@@ -26,6 +24,7 @@ from landfall.sources.model_files import read_model, write_model
 
 FLAGGED = ("age", "timestamp_first_active")
 ATTRIBUTE_FEATURES = (*FLAGGED, *USER_CATEGORIES)
+NAIVE_BAYES = "naive Bayes"
 
 
 def training_users(inputs: Inputs, features: Sequence[str] = ATTRIBUTE_FEATURES) -> DataFrame:
@@ -47,13 +46,22 @@ class AttributeModel:
     classifier: NaiveBayes | DecisionTree
 
     @classmethod
-    def fit(cls, users: DataFrame, kind: type[NaiveBayes] | type[DecisionTree]) -> AttributeModel:
-        flags = MeanFlags.fit(users, FLAGGED)
-        return cls(flags, kind.fit(cls._prepare(users, flags), ATTRIBUTE_FEATURES, LABEL))
+    def fit(
+        cls, users: DataFrame, kind: type[NaiveBayes | DecisionTree], features: Sequence[str] = ATTRIBUTE_FEATURES
+    ) -> AttributeModel:
+        if not features or not set(features) <= set(ATTRIBUTE_FEATURES):
+            raise ValueError(f"features must be some of {', '.join(ATTRIBUTE_FEATURES)}")
+        flags = MeanFlags.fit(users, [name for name in FLAGGED if name in features])
+        return cls(flags, kind.fit(cls._prepare(users, flags), features, LABEL))
 
     @staticmethod
     def _prepare(users: DataFrame, flags: MeanFlags) -> DataFrame:
-        return flags.transform(users).withColumn("gender", strip_substring(F.col("gender"), UNKNOWN))
+        stripped = {"gender": strip_substring(F.col("gender"), UNKNOWN)} if "gender" in users.columns else {}
+        return flags.transform(users).withColumns(stripped)
+
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return self.classifier.columns
 
     @property
     def labels(self) -> list[str]:
@@ -65,13 +73,14 @@ class AttributeModel:
 
 def save_naive_bayes(model: AttributeModel, path: str) -> None:
     """Store the means, vocabularies, labels and counts as one table."""
-    header = {"thresholds": model.flags.thresholds, "class_sizes": model.classifier.class_sizes}
-    write_model(model.classifier.tallies, header, path)
+    fitted = model.classifier
+    header = {"thresholds": model.flags.thresholds, "columns": fitted.columns, "class_sizes": fitted.class_sizes}
+    write_model(fitted.tallies, NAIVE_BAYES, header, path)
 
 
 def load_naive_bayes(spark: SparkSession, path: str) -> AttributeModel:
-    tallies, header = read_model(spark, path)
-    classifier = NaiveBayes(ATTRIBUTE_FEATURES, header["class_sizes"], Lookup.of(tallies).frame)
+    tallies, header = read_model(spark, path, NAIVE_BAYES)
+    classifier = NaiveBayes(tuple(header["columns"]), header["class_sizes"], Lookup.of(tallies).frame)
     return AttributeModel(MeanFlags(header["thresholds"]), classifier)
 
 
@@ -80,16 +89,20 @@ def fit_logistic(users: DataFrame, c: float = 1.0, max_iter: int = DEFAULT_MAX_I
     return LogisticModel.fit(drop_marked_rows(users), USER_TEXTS, LABEL, c, max_iter)
 
 
-def run_naive_bayes_top5(inputs: Inputs, output: str, *, single_file: bool = False) -> DataFrame:
+def run_naive_bayes_top5(
+    inputs: Inputs, output: str, *, features: Sequence[str] = ATTRIBUTE_FEATURES, single_file: bool = False
+) -> DataFrame:
     """Write each test user's five likeliest destinations by Gaussian naive Bayes, as ``ranked`` and ``submission``."""
-    test, train = users_to_score(inputs), training_users(inputs)
-    return deliver_top5(AttributeModel.fit(train, NaiveBayes), test, output, single_file)
+    test, train = users_to_score(inputs, features), training_users(inputs, features)
+    return deliver_top5(AttributeModel.fit(train, NaiveBayes, features), test, output, single_file)
 
 
-def run_tree_top5(inputs: Inputs, output: str, *, single_file: bool = False) -> DataFrame:
+def run_tree_top5(
+    inputs: Inputs, output: str, *, features: Sequence[str] = ATTRIBUTE_FEATURES, single_file: bool = False
+) -> DataFrame:
     """Write each test user's five likeliest destinations by a full decision tree, as ``ranked`` and ``submission``."""
-    test, train = users_to_score(inputs), training_users(inputs)
-    return deliver_top5(AttributeModel.fit(train, DecisionTree), test, output, single_file)
+    test, train = users_to_score(inputs, features), training_users(inputs, features)
+    return deliver_top5(AttributeModel.fit(train, DecisionTree, features), test, output, single_file)
 
 
 def run_logistic_top5(
@@ -107,15 +120,6 @@ def run_fit_naive_bayes(inputs: Inputs, output: str) -> DataFrame:
     return model.classifier.parameters().withColumnRenamed("label", "country")
 
 
-def run_score_saved_model(inputs: Inputs, output: str, *, model: str = "") -> DataFrame:
-    """Write ``scores``, all class probabilities of the test users, from a stored model (by default ``model``)."""
-    stored = load_naive_bayes(inputs.spark, model or files.join(output, "model"))
-    users = inputs.read("test_users", ["id", *ATTRIBUTE_FEATURES], skip_spaces=True)
-    ranked = ranked_rows(stored.transform(users), ["id"], PROBABILITIES, stored.labels, len(stored.labels))
-    scores = ranked.selectExpr("id", "label AS country", "score AS probability", "rank = 1 AS predicted")
-    return write_table(scores, files.join(output, "scores"))
-
-
 def naive_bayes_top5(spark: SparkSession, folder: str) -> DataFrame:
     """Each test user's five likeliest destinations by Gaussian naive Bayes."""
     return run_naive_bayes_top5(Inputs(spark, folder), scratch_path(spark, "naive_bayes_top5"))
@@ -131,13 +135,6 @@ def logistic_top5(spark: SparkSession, folder: str) -> DataFrame:
     return run_logistic_top5(Inputs(spark, folder), scratch_path(spark, "logistic_top5"))
 
 
-def saved_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
-    """Every test user's class probabilities and likeliest class, from a model that was stored and loaded again."""
-    inputs, output = Inputs(spark, folder), scratch_path(spark, "saved_model_scoring")
-    run_fit_naive_bayes(inputs, output)
-    return run_score_saved_model(inputs, output)
-
-
 def naive_bayes_parameters(spark: SparkSession, folder: str) -> DataFrame:
     """The naive Bayes model as a table: prior, mean and variance per destination and indicator."""
     model = AttributeModel.fit(training_users(Inputs(spark, folder)), NaiveBayes)

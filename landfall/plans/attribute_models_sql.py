@@ -60,8 +60,3 @@ def naive_bayes_posteriors(train: str, users: str) -> str:
 NAIVE_BAYES_PARAMETERS = f"FROM {_parameters(TRAIN)}"
 
 NAIVE_BAYES_TOP5 = best_five(naive_bayes_posteriors(TRAIN, TEST))
-
-SAVED_MODEL_SCORING = f"""
-SELECT *, row_number() OVER (PARTITION BY id ORDER BY probability DESC, country DESC) = 1 AS predicted
-FROM ({naive_bayes_posteriors(TRAIN, TEST)})
-"""

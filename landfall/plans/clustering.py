@@ -13,7 +13,7 @@ from landfall.operators.encoding import Standardizer
 from landfall.operators.ordering import number_rows
 from landfall.operators.profiling import profile_before_and_after
 from landfall.operators.vocabulary import first_seen_vocabulary
-from landfall.runtime import checkpoint, scratch_path, write_table
+from landfall.runtime import checkpoint, scratch_path, side_by_side, write_table
 from landfall.schemas import LABEL, ROW_NO, USER_FIELDS, USER_TEXTS
 from landfall.sources import files
 from landfall.sources.inputs import Inputs
@@ -52,11 +52,17 @@ def run_cluster_users(inputs: Inputs, output: str, *, k: int = CLUSTERS, seed: i
     """Cluster the complete training users and write their ``assignments``, the ``heatmap`` data and a ``profile``."""
     users = inputs.read("train_users")
     matrix = checkpoint(user_matrix(users))
-    profile = profile_before_and_after(inputs.spark, users.select(*USER_FIELDS), matrix.select(*MATRIX_COLUMNS))
-    write_table(profile, files.join(output, "profile"))
-    clustered = with_user_clusters(matrix, k, seed)
-    write_table(heatmap(clustered, MATRIX_COLUMNS), files.join(output, "heatmap"))
-    return write_table(clustered.select("id", "cluster", "squared_distance"), files.join(output, "assignments"))
+
+    def write_profile() -> None:
+        profile = profile_before_and_after(inputs.spark, users.select(*USER_FIELDS), matrix.select(*MATRIX_COLUMNS))
+        write_table(profile, files.join(output, "profile"))
+
+    def write_clusters() -> DataFrame:
+        clustered = with_user_clusters(matrix, k, seed)
+        write_table(heatmap(clustered, MATRIX_COLUMNS), files.join(output, "heatmap"))
+        return write_table(clustered.select("id", "cluster", "squared_distance"), files.join(output, "assignments"))
+
+    return side_by_side(inputs.spark, write_clusters, write_profile)[0]
 
 
 def run_cluster_columns(inputs: Inputs, output: str, *, k: int = CLUSTERS, scaled: bool = False) -> DataFrame:

@@ -8,13 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.dates import epoch_seconds
-from landfall.functions.ranking import label_code, label_name
 from landfall.operators.cleaning import fill_unknowns
 from landfall.operators.columns import ORIGIN, align_columns, stack, unstack
-from landfall.operators.encoding import MeanFlags, OneHot, class_sizes
+from landfall.operators.encoding import MeanFlags, OneHot
 from landfall.operators.joins import Lookup
 from landfall.operators.pivots import measure_columns
-from landfall.operators.vocabulary import Vocabulary, column_values, empty_dictionary, extend_dictionary
+from landfall.operators.vocabulary import (
+    Vocabulary,
+    column_values,
+    empty_dictionary,
+    extend_dictionary,
+    sorted_vocabulary,
+)
 from landfall.plans.sessions import most_used_device, read_user_log
 from landfall.plans.users import WEEKDAYS, with_calendar_features
 from landfall.runtime import checkpoint, local_frame, scratch_path, write_table
@@ -116,9 +121,9 @@ def align_encoded_columns(spark: SparkSession, folder: str) -> DataFrame:
 def label_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Each training user's destination as the class number that the models use, and that number decoded again."""
     users = Inputs(spark, folder).read("train_users", ["id", LABEL])
-    labels = list(class_sizes(users, LABEL))
-    coded = users.select("id", label_code(F.col(LABEL), labels).alias("label_code"))
-    return coded.withColumn("decoded", label_name(F.col("label_code"), labels))
+    classes = sorted_vocabulary(users, [LABEL])
+    coded = classes.encode(users, {LABEL: "label_code"})
+    return classes.decode(coded, "label_code", "decoded").select("id", "label_code", "decoded")
 
 
 def user_dictionary(users: DataFrame) -> Vocabulary:

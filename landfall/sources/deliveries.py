@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from landfall.functions.csv_fields import null_if_token, parse_strictly, split_fields
-from landfall.runtime import cached, write_table
+from landfall.runtime import write_table
 from landfall.schemas import LOG_RECORD, USER_RECORD
 from landfall.sources import files
 from landfall.sources.csv_files import INFERRED_TYPES, fits
@@ -54,8 +54,9 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 def check_lines(lines: DataFrame, layout: FileLayout) -> DataFrame:
     """Add the typed fields, the line's ``status`` and, for a missing or bad value, the first ``faulty_field``."""
-    fields = F.transform(split_fields(F.col("line_text"), layout.skip_spaces), lambda text: null_if_token(text))
-    texts = {name: F.get("_fields", place) for place, name in enumerate(layout.record.names)}
+    # Passing the fields through a generator keeps Spark from splitting the line anew for each use in a filter.
+    fields = F.explode_outer(F.array(split_fields(F.col("line_text"), layout.skip_spaces)))
+    texts = {name: null_if_token(F.get("_fields", place)) for place, name in enumerate(layout.record.names)}
     typed = lines.withColumn("_fields", fields).withColumns(
         {field.name: parse_strictly(texts[field.name], field.dataType) for field in layout.record}
     )
@@ -91,11 +92,13 @@ def sort_out(checked: DataFrame, layout: FileLayout) -> Load:
 
 
 def load_files(lines: DataFrame, layout: FileLayout, output: str) -> Load:
-    """Write ``accepted`` and ``quarantine`` under ``output``, in place of earlier ones, and return both tables."""
-    with cached(check_lines(distinct_lines(lines), layout)) as checked:
-        accepted, rejected = sort_out(checked, layout)
-        quarantine = write_table(rejected, files.join(output, "quarantine"))
-        return Load(write_table(accepted, files.join(output, "accepted")), quarantine)
+    """Write ``accepted`` and ``quarantine`` under ``output``, in place of earlier ones, and return both tables.
+
+    Copies of a line share its fate, so each table drops its own. Every line is then shuffled once and none is cached.
+    """
+    accepted, rejected = map(distinct_lines, sort_out(check_lines(lines, layout), layout))
+    quarantine = write_table(rejected, files.join(output, "quarantine"))
+    return Load(write_table(accepted, files.join(output, "accepted")), quarantine)
 
 
 def file_report(lines: DataFrame, layout: FileLayout) -> DataFrame:

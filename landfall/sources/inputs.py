@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from landfall.operators.cleaning import nans_to_null
 from landfall.operators.columns import require_columns, stack
+from landfall.runtime import stage
 from landfall.schemas import FILE_LINES, ROW_NO, TABLES
 from landfall.sources import files
 from landfall.sources.csv_files import read_csv, read_lines
@@ -37,8 +38,9 @@ class Inputs:
     def read(self, table: str, columns: Sequence[str] | None = None, skip_spaces: bool = False) -> DataFrame:
         """The wanted columns (by default all) with their declared types and with NaN as null.
 
-        Raises ``MissingColumnsError`` if one is absent. CSV files without ``row_no`` get it from their record order,
-        and ``skip_spaces`` drops the spaces after their commas.
+        Raises ``MissingColumnsError`` if one is absent. CSV files are parsed once, into a scratch table, since jobs
+        make several passes over a few columns. Without ``row_no`` they get it from their record order, and
+        ``skip_spaces`` drops the spaces after their commas.
         """
         declared, path = TABLES[table], self.path(table)
         schema = StructType([declared[name] for name in columns or declared.names])
@@ -50,7 +52,7 @@ class Inputs:
             frame = read_lines(self.spark, path).select(*schema.names)
         else:
             order_column = ROW_NO if ROW_NO in schema.names else None
-            frame = read_csv(self.spark, path, schema, skip_spaces=skip_spaces, order_column=order_column)
+            frame = stage(read_csv(self.spark, path, schema, skip_spaces=skip_spaces, order_column=order_column))
         return nans_to_null(frame)
 
     def all_users(self, columns: Sequence[str]) -> DataFrame:

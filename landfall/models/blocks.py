@@ -24,6 +24,7 @@ Sum = TypeVar("Sum")
 MOST_ROWS_PER_TASK = 500_000
 # The most partial sums that one task, or the application itself, has to merge.
 FAN_IN = 32
+_MOST_TRACKED_OBJECTS = 20_000
 
 
 def task_count(spark: SparkSession, rows: int, least_rows: int = 1000) -> int:
@@ -65,7 +66,7 @@ def cached_blocks(frame: DataFrame, rows: int, key: str, pack: Callable[[pa.Reco
 
 def _freeze_imports() -> None:
     """A Python worker collects garbage after every task, and walking all its imports takes longer than a short pass."""
-    if len(gc.get_objects()) > 50_000:
+    if len(gc.get_objects()) > _MOST_TRACKED_OBJECTS:
         gc.freeze()
 
 

@@ -28,8 +28,10 @@ SESSION_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Recording the Python call site of every column expression costs several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Model training runs hundreds of short Python passes, and each pays for the connection to its worker.
+    # Model training runs hundreds of short Python passes. Each pays for the connection to its worker, and for any
+    # memory that the worker gave back to the system after the pass before.
     "spark.python.unix.domain.socket.enabled": "true",
+    "spark.executorEnv.MALLOC_TOP_PAD_": str(64 * 2**20),
     # No user ever expires from the streams, so their state must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

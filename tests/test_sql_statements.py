@@ -18,12 +18,13 @@ from tests.compare import assert_same, run_sql
 
 
 def _statements() -> Iterator[tuple[Callable, str]]:
-    """A function's statement has its name in capitals, in the ``_sql`` module beside its own."""
+    """A query's statement has its name in capitals, in the ``_sql`` module beside its own."""
     for found in pkgutil.walk_packages(landfall.plans.__path__, "landfall.plans."):
         if found.name.endswith("_sql") and not found.name.endswith("common_sql"):
             statements, module = map(importlib.import_module, (found.name, found.name.removesuffix("_sql")))
             for name, function in inspect.getmembers(module, inspect.isfunction):
-                if function.__module__ == module.__name__ and hasattr(statements, name.upper()):
+                is_query = list(inspect.signature(function).parameters) == ["spark", "folder"]
+                if is_query and function.__module__ == module.__name__ and hasattr(statements, name.upper()):
                     yield function, getattr(statements, name.upper())
     yield profile_merge.session_profile_merge, deliveries_sql.SESSION_PROFILE_MERGE
     yield log_streams.stream_session_files, streams_sql.SESSION_FILES

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import math
 import re
+from collections import Counter
 
 import pytest
 
@@ -104,6 +105,13 @@ def test_codes_restart_in_each_column(letters):
     assert tuples(coded, "n") == [(10, 1, 1), (20, 2, 2), (30, 1, 1)]
 
 
+def test_later_key_columns_decide_only_among_rows_that_tie_in_the_earlier_ones(spark, as_if_huge):
+    frame = spark.range(300).selectExpr("id div 30 AS a", "pmod(hash(id), 1000000) AS b", "string(hash(id, 1) % 25) AS x")
+    entries = first_seen_vocabulary(frame, ["x"], ["a", "b"]).entries.orderBy("code")
+    in_order = Counter(x for _, _, x in tuples(frame, "a", "b"))
+    assert tuples(entries.select("value", "rows")) == list(in_order.items())
+
+
 def test_a_stored_dictionary_is_extended_without_changing_a_code(spark, letters, tmp_path):
     built = extend_dictionary(empty_dictionary(spark), letters, ["x", "y"], ["n"], "train")
     assert tuples(built.encode(letters, ["x", "y"]), "n") == [(10, 1, 3), (20, 2, 2), (30, 1, 3)]

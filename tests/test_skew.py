@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from landfall.operators import joins
 from landfall.operators.joins import Lookup, salted_join
 from landfall.operators.ordering import number_rows
+from landfall.operators.profiling import profile_columns
 from landfall.operators.quantiles import aggregate_with_median, exact_quantiles
 from landfall.operators.splits import ordered_split, random_side, with_stratified_folds
 from landfall.runtime import local_frame
@@ -74,6 +75,12 @@ def test_an_ordered_split_rounds_the_first_part_down(spark, rows, share, first):
     assert [sorted(row.id for row in part.collect()) for part in parts] == [[*range(first)], [*range(first, rows)]]
 
 
+def test_an_ordered_split_is_exact_for_keys_that_doubles_cannot_tell_apart(spark, as_if_huge):
+    frame = spark.range(301).selectExpr(f"{2**62} + if(id BETWEEN 100 AND 200, 100, id) AS a", f"id - {2**62} AS b", "id")
+    first, _ = ordered_split(frame, ["a", "b"])
+    assert sorted(row.id for row in first.collect()) == list(range(150))
+
+
 def test_folds_are_dealt_in_turn_within_each_label(spark, as_if_huge):
     frame = spark.range(200).selectExpr("id AS n", "if(id % 7 < 5, 'common', string(id % 7)) AS label")
     seen = Counter()
@@ -111,6 +118,19 @@ def test_quantiles_equal_numpy_on_spread_crowded_and_extreme_values(spark, as_if
         assert found[name] == pytest.approx(np.quantile(own, shares).tolist(), rel=1e-15, abs=1e-300)
 
 
+def test_a_weighted_profile_equals_that_of_the_repeated_rows(events, as_if_huge):
+    weighted = events.selectExpr(
+        "key", "x", "string(key) AS text", "date_from_unix_date(key) AS day", "if(n = 9, 3000, 1 + n % 3) AS copies"
+    )
+    repeated = weighted.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
+    assert_same(profile_columns(weighted, "copies"), profile_columns(repeated))
+
+
+def test_a_profile_needs_no_numeric_column(events):
+    (text,) = profile_columns(events.selectExpr("string(n) AS text")).collect()
+    assert (text.kind, text.missing, text.median, text.min_text, text.max_text) == ("text", 0, None, "0", "999")
+
+
 def test_hot_and_ordinary_groups_get_the_same_median_as_spark_gives(events, as_if_huge):
     known = events.where("key IS NOT NULL")
     total = F.sum("x").alias("total")

@@ -39,6 +39,8 @@ STATEMENTS = {function.__name__: (function, sql) for function, sql in _statement
 WITH_A_ROUTE_FOR_HUGE_TABLES = [
     "user_features",
     "user_action_rows",
+    "profile_user_action_rows",
+    "label_codes",
     "ordered_holdout",
     "profile_train_users",
     "activity_by_destination",

@@ -127,7 +127,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     inputs = Inputs(spark, arguments.input, arguments.format, dict(arguments.table))
     try:
         arguments.job(inputs, arguments.output, **options).show()
-    except (MissingColumnsError, TooLargeError, FileNotFoundError) as error:
+    except (MissingColumnsError, TooLargeError, FileNotFoundError, FileExistsError) as error:
         print(f"landfall: {error}", file=sys.stderr)
         return 1
     return 0

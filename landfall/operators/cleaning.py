@@ -47,7 +47,8 @@ def replace_marker(
 ) -> DataFrame:
     """Replace texts that are exactly ``marker``, except in the columns to ``keep``."""
     texts = {name: column(name) for name in columns_of_type(frame, StringType) if name not in keep}
-    return frame.withColumns({name: F.when(text == marker, replacement).otherwise(text) for name, text in texts.items()})
+    replaced = {name: F.when(text == marker, replacement).otherwise(text) for name, text in texts.items()}
+    return frame.withColumns(replaced)
 
 
 def fill_value(data_type: DataType) -> Column:

@@ -38,6 +38,7 @@ def pivot_cells(cells: DataFrame, key: str, headings: DataFrame, suffixes: Mappi
     rows = (
         Lookup.of(catalogue.drop("column_name"))
         .attach_to(cells, ["feature", "category"], "inner")
+        .repartition(key)
         .groupBy(key)
         .agg(F.map_from_entries(F.collect_list(F.struct("column_no", "value"))).alias("cells"))
     )

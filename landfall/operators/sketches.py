@@ -26,7 +26,7 @@ def distinct_per_value(frame: DataFrame, columns: Sequence[str], counted: str, e
 
 
 def frequent_values(frame: DataFrame, columns: Sequence[str], least_share: float) -> DataFrame:
-    """Per text column, every value with at least ``least_share`` of its non-null ``column_rows``, and about its ``rows``.
+    """Per text column, each value with ``least_share`` of the non-null ``column_rows``, and about its ``rows``.
 
     Counts are off by less than a twentieth of that share of the rows, so values just short of it may appear too.
     """

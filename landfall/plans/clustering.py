@@ -31,7 +31,7 @@ def user_matrix(users: DataFrame) -> DataFrame:
 
 
 def with_user_clusters(matrix: DataFrame, k: int = CLUSTERS, seed: int = 0) -> DataFrame:
-    """Add ``cluster`` and ``squared_distance``. The label is left out and the rest scaled, or dates would decide all."""
+    """Add ``cluster`` and ``squared_distance``. The label is left out and the rest scaled, or dates would decide."""
     point = Standardizer.fit(matrix, CLUSTER_FEATURES).point()
     return RowClusters.fit(matrix, point, k, seed=seed).assign(matrix, point)
 

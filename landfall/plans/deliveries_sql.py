@@ -1,9 +1,9 @@
-"""DuckDB statements of the results in ``deliveries`` and ``profile_merge``."""
+"""DuckDB statements of the results in ``deliveries``."""
 
 from pyspark.sql.types import StructType
 
 from landfall.plans.attribute_models_sql import naive_bayes_posteriors
-from landfall.plans.common_sql import TEST, TRAIN, USER_LOG, best_five, statistics_of
+from landfall.plans.common_sql import TEST, TRAIN, best_five
 from landfall.schemas import LOG_RECORD, USER_RECORD
 
 _PATTERNS = {
@@ -55,7 +55,8 @@ SELECT file_name, count(*) AS lines, sum(copies - 1)::BIGINT AS redelivered,
     count(*) FILTER (line_no = 1) AS header_lines, count(*) FILTER (line_no != 1 AND line_text = '') AS empty_lines,
     count(*) FILTER (is_data AND len(fields) != 6) AS wrong_width,
     count(*) FILTER (is_data AND len(fields) = 6) - count(a.line_no) AS bad_number, count(a.line_no) AS accepted,
-    bool_or(line_no = 1 AND line_text = 'user_id,action,action_type,action_detail,device_type,secs_elapsed') AS header_ok
+    bool_or(line_no = 1 AND line_text = 'user_id,action,action_type,action_detail,device_type,secs_elapsed')
+        AS header_ok
 FROM {SESSION_LINES} LEFT JOIN ({LOAD_SESSION_FILES}) a USING (file_name, line_no) GROUP BY file_name
 """
 
@@ -90,8 +91,3 @@ FILES_TO_TOP5 = f"""
 WITH delivered AS MATERIALIZED (FROM {_LATEST_USERS} WHERE country_destination IS NOT NULL)
 {best_five(naive_bayes_posteriors("delivered", TEST))}
 """
-
-_BOTH_LOGS = f"""(
-    FROM {USER_LOG} UNION ALL BY NAME SELECT user_id AS id, * FROM ({LOAD_SESSION_FILES}) WHERE user_id IS NOT NULL
-)"""
-SESSION_PROFILE_MERGE = f"SELECT * EXCLUDE (secs_elapsed_median, secs_elapsed_std) FROM {statistics_of(_BOTH_LOGS)}"

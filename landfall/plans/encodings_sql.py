@@ -58,7 +58,8 @@ LABEL_CODES = f"""
 SELECT id, (dense_rank() OVER (ORDER BY {LABEL}) - 1)::INT AS label_code, {LABEL} AS decoded FROM train_users
 """
 
-_SIGHTING = f"""SELECT {FILLED_TEXT} AS value, origin, '{{c}}' AS column_name, [(origin = 'test')::INT, {{n}}, row_no] AS met
+_SIGHTING = f"""SELECT {FILLED_TEXT} AS value, origin, '{{c}}' AS column_name,
+    [(origin = 'test')::INT, {{n}}, row_no] AS met
     FROM {USERS} WHERE origin = 'train' OR '{{c}}' != '{LABEL}'"""
 SHARED_DICTIONARY_EXTEND = f"""
 SELECT value, row_number() OVER (ORDER BY min(met))::INT AS code, arg_min(origin, met) AS origin,

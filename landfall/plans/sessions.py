@@ -110,7 +110,7 @@ def run_session_features(inputs: Inputs, output: str) -> DataFrame:
 
 
 def session_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Each user's action counts, seconds per device, device and duration statistics, as cells of the written profile."""
+    """Each user's action counts, seconds per device, device and duration statistics, read from the written profile."""
     return profile_cells(run_session_features(Inputs(spark, folder), scratch_path(spark, "session_features")))
 
 

@@ -24,12 +24,12 @@ def _per_user(spark: SparkSession, folder: str, aggregates: Callable[[Column], d
 
 
 def log_keyed_by_id(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole log with its keys named so that it joins with the user tables and clashes with none of their columns."""
+    """The whole log with its keys named so that it joins with the user tables and no column names clash."""
     return rename_columns(Inputs(spark, folder).read("session_log"), {"user_id": "id", ROW_NO: "log_row_no"})
 
 
 def users_with_log_columns_once(spark: SparkSession, folder: str) -> DataFrame:
-    """Training users joined to their log row count on a condition, which repeats ``id``; only the first ``id`` stays."""
+    """Training users joined to their log row count on a condition, which repeats ``id``; only the first stays."""
     inputs = Inputs(spark, folder)
     users, activity = inputs.read("train_users", ["id", LABEL]), rows_per_user(read_user_log(inputs, []))
     return keep_first_of_each_name(users.join(activity, users["id"] == activity["id"], "left"))
@@ -50,7 +50,8 @@ def category_variety(spark: SparkSession, folder: str) -> DataFrame:
     """How many different values each user has in each log column: four per-user tables, outer-joined."""
     log = read_user_log(Inputs(spark, folder), LOG_CATEGORIES)
     used = {name: log.select("id", name).na.drop().distinct() for name in LOG_CATEGORIES}
-    return join_blocks([own.groupBy("id").agg(F.count("*").alias(f"{name}_values")) for name, own in used.items()], "id")
+    blocks = [own.groupBy("id").agg(F.count("*").alias(f"{name}_values")) for name, own in used.items()]
+    return join_blocks(blocks, "id")
 
 
 def action_type_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -79,7 +79,7 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write ``frame`` as Parquet in place of any earlier table at ``path`` and return the written table."""
-    frame.write.mode("overwrite").parquet(path)
+    files.replacing(frame, path).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

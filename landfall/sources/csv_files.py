@@ -10,6 +10,7 @@ from landfall.functions.basics import column
 from landfall.functions.csv_fields import NULL_TOKENS, null_if_token, parse_strictly
 from landfall.operators.columns import require_columns
 from landfall.operators.ordering import number_runs
+from landfall.sources import files
 
 # Types that inference tries before it falls back to text, narrowest first.
 INFERRED_TYPES = (LongType(), DoubleType(), DateType())
@@ -75,11 +76,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select("file_name", "line_no", "line_text")
 
 
-def write_csv(frame: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write CSV files with a header in place of any earlier ones, keeping row order and every character of the text.
-
-    ``single_file`` sends all rows through one task, so it is for outputs that one machine has to read anyway.
-    """
-    (frame.coalesce(1) if single_file else frame).write.mode("overwrite").csv(
+def write_csv(frame: DataFrame, path: str) -> None:
+    """Write a CSV file with a header for each partition, in place of any earlier ones, keeping every character."""
+    files.replacing(frame, path).csv(
         path, header=True, escape='"', lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )

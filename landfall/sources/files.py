@@ -6,7 +6,12 @@ import json
 import uuid
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+# Has Spark leave the mark that ``is_finished`` looks for. Some clusters turn it off.
+MARK_WHEN_FINISHED = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+# The names that a finished or broken-off Spark write leaves in its folder.
+_WRITTEN_BY_SPARK = "{part-*,_*,.*.crc,.spark-staging-*}"
 
 
 def join(folder: str, *names: str) -> str:
@@ -34,6 +39,17 @@ def is_finished(spark: SparkSession, table: str) -> bool:
     return exists(spark, join(table, "_SUCCESS"))
 
 
+def replacing(frame: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that takes the place of an earlier table at ``path``. Anything else that lies there is an error."""
+    spark = frame.sparkSession
+    system, location = _locate(spark, path)
+    if system.exists(location):
+        written = system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(_WRITTEN_BY_SPARK))
+        if system.isFile(location) or len(written) < len(system.listStatus(location)):
+            raise FileExistsError(f"{path} holds files that are not part of a written table; choose another output")
+    return frame.write.mode("overwrite").option(MARK_WHEN_FINISHED, True)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``; none if it does not exist."""
     system, location = _locate(spark, folder)

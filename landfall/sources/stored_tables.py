@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.runtime import write_table
 from landfall.sources import files
 
 
@@ -31,7 +32,7 @@ class AppendTable:
     def append(self, rows: DataFrame, step: int) -> None:
         folder = files.join(self.path, _step_name(step))
         if not files.is_finished(self.spark, folder):
-            rows.write.mode("overwrite").parquet(folder)
+            write_table(rows, folder)
 
     def read(self) -> DataFrame | None:
         """All rows of the finished steps; None before the first."""
@@ -90,7 +91,7 @@ class KeyedTable:
             kind, content = "changes", rows.withColumn("_step", F.lit(step).cast("long"))
         else:
             kind, content = "snapshot", self._overlay(self.read(), rows) if live else rows
-        content.write.mode("overwrite").parquet(files.join(self.path, f"{_step_name(step)}-{kind}"))
+        write_table(content, files.join(self.path, f"{_step_name(step)}-{kind}"))
 
     def accumulate(self, parts: DataFrame, step: int, combine: Mapping[str, Callable[[str], Column]]) -> None:
         """Fold partial totals into the stored ones of their keys, with an aggregate such as ``sum`` for each column."""

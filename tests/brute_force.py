@@ -47,7 +47,8 @@ class ExactLogistic:
     """The minimiser of c * summed log loss + half the squared weights, by Newton's method."""
 
     def __init__(self, rows: Sequence[frozenset], labels: Sequence[str], c: float = 1.0):
-        self.features, self.labels, self.c = [*sorted(frozenset().union(*rows)), ("intercept", "")], sorted(set(labels)), c
+        self.features = [*sorted(frozenset().union(*rows)), ("intercept", "")]
+        self.labels, self.c = sorted(set(labels)), c
         self.x, self.y = self.design(rows), np.array([[own == label for label in self.labels] for own in labels], float)
         self.weights = np.zeros((len(self.features), len(self.labels)))
         self.penalised = np.ones_like(self.weights)

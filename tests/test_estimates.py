@@ -38,7 +38,8 @@ def test_medians(spark, folder, log):
             per_user[row["user_id"]].append(row["secs_elapsed"])
     found = tuples(estimates.approx_duration_medians(spark, folder))
     assert {user: count for user, count, _ in found} == {user: len(secs) for user, secs in per_user.items()}
-    assert all(lies_near(median, per_user[user], 0.5, 0.01) if count else median is None for user, count, median in found)
+    for user, count, median in found:
+        assert lies_near(median, per_user[user], 0.5, 0.01) if count else median is None
 
 
 def test_quartiles(spark, folder, log):
@@ -48,7 +49,8 @@ def test_quartiles(spark, folder, log):
             groups[group].append(row["secs_elapsed"])
     groups.pop(("device", None), None)
     found = tuples(estimates.approx_duration_quartiles(spark, folder))
-    assert sorted(row[:4] for row in found) == sorted((*key, q, len(secs)) for key, secs in groups.items() for q in (1, 2, 3))
+    sizes = [(*key, quartile, len(secs)) for key, secs in groups.items() for quartile in (1, 2, 3)]
+    assert sorted(row[:4] for row in found) == sorted(sizes)
     assert all(lies_near(secs, groups[scope, device], q / 4, 0.001) for scope, device, q, _, secs in found)
 
 
@@ -75,6 +77,6 @@ def test_frequent_values(spark, folder, log):
 
 
 def test_frequent_values_are_found_among_more_values_than_the_sketch_holds(spark):
-    text = "CASE WHEN id % 100 = 0 THEN 'just enough' WHEN id % 1000 BETWEEN 1 AND 8 THEN 'too rare' ELSE string(id) END"
+    text = "if(id % 100 = 0, 'just enough', if(id % 1000 BETWEEN 1 AND 8, 'too rare', string(id)))"
     found = tuples(frequent_values(spark.range(400_000).selectExpr(f"{text} AS x"), ["x"], 0.01))
     assert found == [("x", "just enough", 400_000, pytest.approx(4000, abs=400))]

@@ -67,7 +67,7 @@ def test_with_one_class_or_no_feature_the_class_shares_remain(spark, rows, expec
     assert LogisticModel.fit(frame, ["x"], "y").transform(frame).first().probabilities == pytest.approx(expected)
 
 
-def test_the_grid_search_finds_the_exact_losses_and_stores_the_refitted_best(spark, awkward_folder, kept_users, tmp_path):
+def test_the_grid_search_finds_the_exact_losses_and_refits_the_best(spark, awkward_folder, kept_users, tmp_path):
     seen, folds = Counter(), []
     for user in kept_users:
         folds.append(seen[user[LABEL]] % 5)

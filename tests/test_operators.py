@@ -106,7 +106,7 @@ def test_codes_restart_in_each_column(letters):
 
 
 def test_later_key_columns_decide_only_among_rows_that_tie_in_the_earlier_ones(spark, as_if_huge):
-    frame = spark.range(300).selectExpr("id div 30 AS a", "pmod(hash(id), 1000000) AS b", "string(hash(id, 1) % 25) AS x")
+    frame = spark.range(300).selectExpr("id div 30 AS a", "xxhash64(id) AS b", "string(hash(id, 1) % 25) AS x")
     entries = first_seen_vocabulary(frame, ["x"], ["a", "b"]).entries.orderBy("code")
     in_order = Counter(x for _, _, x in tuples(frame, "a", "b"))
     assert tuples(entries.select("value", "rows")) == list(in_order.items())

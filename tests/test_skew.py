@@ -76,7 +76,8 @@ def test_an_ordered_split_rounds_the_first_part_down(spark, rows, share, first):
 
 
 def test_an_ordered_split_is_exact_for_keys_that_doubles_cannot_tell_apart(spark, as_if_huge):
-    frame = spark.range(301).selectExpr(f"{2**62} + if(id BETWEEN 100 AND 200, 100, id) AS a", f"id - {2**62} AS b", "id")
+    keys = [f"{2**62} + if(id BETWEEN 100 AND 200, 100, id) AS a", f"id - {2**62} AS b"]
+    frame = spark.range(301).selectExpr(*keys, "id")
     first, _ = ordered_split(frame, ["a", "b"])
     assert sorted(row.id for row in first.collect()) == list(range(150))
 

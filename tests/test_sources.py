@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall.operators.columns import MissingColumnsError
-from landfall.runtime import local_frame, scratch_path, shared_folder
+from landfall.runtime import local_frame, scratch_path, shared_folder, write_table
 from landfall.sources import files
 from landfall.sources.csv_files import read_csv, read_lines
 from landfall.sources.deliveries import SESSION_FILES, USER_FILES, load_files
@@ -125,6 +125,28 @@ def test_unfinished_steps_are_invisible_and_finished_ones_are_not_repeated(spark
     assert offer(2, 1) == offer(2, 1) == ([("a", 3)], [("a", 1), ("a", 2)])
 
 
+def test_steps_count_as_finished_where_the_cluster_turns_the_mark_off(spark, tmp_path):
+    setting, table = files.MARK_WHEN_FINISHED, AppendTable(spark, str(tmp_path))
+    spark.conf.set(setting, "false")
+    try:
+        table.append(spark.range(3), 0)
+    finally:
+        spark.conf.unset(setting)
+    assert table.read().count() == 3
+
+
+def test_a_write_replaces_only_what_an_earlier_write_left(spark, tmp_path):
+    (tmp_path / "_temporary").mkdir()
+    write_table(spark.range(5), str(tmp_path))
+    assert write_table(spark.range(2), str(tmp_path)).count() == 2
+    notes = tmp_path / "notes.txt"
+    notes.write_text("not a table")
+    for path in (tmp_path, notes):
+        with pytest.raises(FileExistsError, match="not part of a written table"):
+            write_table(spark.range(3), str(path))
+    assert notes.read_text() == "not a table"
+
+
 def test_a_fingerprint_changes_with_the_files(spark, tmp_path):
     inputs = Inputs(spark, made_up.write_tables(tmp_path, {}))
     before = inputs.fingerprint("train_users", "test_users")

@@ -89,7 +89,8 @@ def test_depth_is_unlimited_and_a_busy_branch_is_scored_in_pieces(spark, monkeyp
 
 def test_a_large_pure_node_is_a_leaf(spark, monkeypatch):
     monkeypatch.setattr(tree, "MOST_CASES_PER_TASK", 5)
-    frame = local_frame(spark, [("xy"[no % 2], f"v{no}", "ab"[no % 2]) for no in range(40)], "x string, z string, y string")
+    rows = [("xy"[no % 2], f"v{no}", "ab"[no % 2]) for no in range(40)]
+    frame = local_frame(spark, rows, "x string, z string, y string")
     model = DecisionTree.fit(frame, ["x", "z"], "y")
     assert tuples(model.nodes().select("path", "rows", "gini"), "path") == [("", 40, 0.5), ("0", 20, 0), ("1", 20, 0)]
     assert all(row.probabilities[row.y == "b"] == 1 for row in model.transform(frame).collect())

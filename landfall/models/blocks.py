@@ -70,8 +70,11 @@ def _freeze_imports() -> None:
         gc.freeze()
 
 
-def sum_over(blocks: RDD, measure: Callable[[Any], Sum], merge: Callable[[list[Sum]], Sum]) -> Sum:
-    """One pass: ``measure`` every block and ``merge`` the results, first inside each task and then up a tree."""
+def sum_over(blocks: RDD, measure: Callable[[Any], Sum], merge: Callable[[list[Sum]], Sum], large: bool = False) -> Sum:
+    """One pass: ``measure`` every block and ``merge`` the results, first inside each task and then up a tree.
+
+    The last few partial sums are collected, unless they are ``large``: then one more stage merges them into one.
+    """
 
     def merge_all(parts: Iterable[Sum]) -> list[Sum]:
         waiting = []
@@ -86,7 +89,7 @@ def sum_over(blocks: RDD, measure: Callable[[Any], Sum], merge: Callable[[list[S
         return merge_all(map(measure, own))
 
     partial, tasks = blocks.mapPartitions(measure_all), blocks.getNumPartitions()
-    while tasks > FAN_IN:
+    while tasks > (1 if large else FAN_IN):
         tasks = math.ceil(tasks / FAN_IN)
         addressed = partial.mapPartitionsWithIndex(lambda task, own: ((task // FAN_IN, part) for part in own))
         partial = addressed.partitionBy(tasks, int).values().mapPartitions(merge_all)

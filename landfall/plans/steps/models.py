@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.ranking import best_label, best_labels, label_name, score_of
 from landfall.models.base import PROBABILITIES, Classifier
 from landfall.models.boosting import BoostedTrees, BoostingSettings
+from landfall.models.estimators import KernelSvmClassifier
 from landfall.models.naive_bayes import NaiveBayes
 from landfall.models.shares import SegmentShares
-from landfall.models.svm import KernelSvm
 from landfall.models.tree import DecisionTree
 from landfall.operators.splits import in_first_part, ordered_split
 from landfall.plans.attribute_models import (
@@ -74,12 +75,9 @@ def boosted_predictions(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """True and predicted label of the later half of the labelled embeddings, by the kernel classifier."""
     labelled = usable_vectors(Inputs(spark, folder).read("embeddings"), "embedding").where("label IS NOT NULL")
-    width = labelled.agg(F.max(F.size("embedding"))).first()[0] or 1
-    features = {f"x{place}": f"embedding[{place}] AS x{place}" for place in range(width)}
-    vectors = labelled.selectExpr("vec_id", "string(label) AS actual", *features.values())
-    fitting, held_out = ordered_split(vectors, ["vec_id"])
-    model = KernelSvm.fit(fitting, list(features), "actual", ["vec_id"])
-    return model.predict(held_out).select("vec_id", "actual", "predicted")
+    fitting, held_out = ordered_split(labelled.withColumn("features", array_to_vector("embedding")), ["vec_id"])
+    scored = KernelSvmClassifier(keyCol="vec_id").fit(fitting).transform(held_out)
+    return scored.selectExpr("vec_id", "label AS actual", "int(prediction) AS predicted")
 
 
 def segment_probabilities(spark: SparkSession, folder: str) -> DataFrame:

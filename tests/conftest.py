@@ -17,7 +17,8 @@ from tests import made_up
 def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xmn768m",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving time, to show that no result depends on the zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",

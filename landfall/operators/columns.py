@@ -60,10 +60,8 @@ def align_columns(first: DataFrame, second: DataFrame, fill: int = 0) -> tuple[D
     types = dict(first.dtypes) | dict(second.dtypes)
 
     def widen(frame: DataFrame) -> DataFrame:
-        own = set(frame.columns)
-        return frame.select(
-            *(column(name) if name in own else F.lit(fill).cast(kind).alias(name) for name, kind in types.items())
-        )
+        fills = {name: f"CAST({fill:d} AS {kind}) AS {quoted(name)}" for name, kind in types.items()}
+        return frame.selectExpr(*(fills | {name: quoted(name) for name in frame.columns}).values())
 
     return widen(first), widen(second)
 

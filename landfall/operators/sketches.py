@@ -15,7 +15,8 @@ from landfall.operators.vocabulary import column_name, column_values
 def distinct_per_value(frame: DataFrame, columns: Sequence[str], counted: str, error: float = 0.01) -> DataFrame:
     """Per column and value, the exact ``rows`` and the ``distinct`` values of ``counted`` among them.
 
-    ``error`` is the estimate's relative standard deviation. Repeating rows does not change the estimate.
+    ``error`` is the estimate's relative standard deviation; at 1% each value's sketch takes 13 KB. Repeating rows
+    does not change the estimate.
     """
     return (
         column_values(frame, columns, [counted])

@@ -92,7 +92,7 @@ def aligned_indicator_tables(
     names = OneHot.fit(users, columns).column_names()
     sides = {origin: unstack(users, origin) for origin in ("train", "test")}
     aligned = align_columns(*(OneHot.fit(side, columns).to_columns(side, names) for side in sides.values()))
-    return {origin: table.select("id", *names.values()) for origin, table in zip(sides, aligned)}, names
+    return {origin: table.selectExpr("id", *names.values()) for origin, table in zip(sides, aligned)}, names
 
 
 def run_align_encoded_columns(inputs: Inputs, output: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from landfall.plans import deliveries, deliveries_sql, profile_merge
+from landfall.plans import deliveries, deliveries_sql, profile_merge, profile_merge_sql
 from landfall.sources.inputs import Inputs
 from landfall.sources.stored_tables import KeyedTable
 from tests import made_up
@@ -47,7 +47,7 @@ def test_log_files_are_merged_once_across_repeats_and_a_stop(spark, awkward_fold
         offer("stopped", ("_a.csv",))
     assert_same(offer("repeated", ("no_header.csv",)), before)
     offer("second", ("_B.csv", "no_header.csv"))
-    assert_same(offer("everything", (".csv",)), run_sql(deliveries_sql.SESSION_PROFILE_MERGE, awkward_folder))
+    assert_same(offer("everything", (".csv",)), run_sql(profile_merge_sql.SESSION_PROFILE_MERGE, awkward_folder))
 
 
 def test_a_restart_reuses_finished_stages_until_the_inputs_change(spark, tmp_path):

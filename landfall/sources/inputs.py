@@ -33,7 +33,11 @@ class Inputs:
             raise ValueError(f"format must be one of {', '.join(FORMATS)}, not {self.format!r}")
 
     def path(self, table: str) -> str:
-        return self.paths.get(table) or files.join(self.folder, f"{table}.{self.format}")
+        """Where the table is. Raises ``FileNotFoundError`` if nothing is there."""
+        path = self.paths.get(table) or files.join(self.folder, f"{table}.{self.format}")
+        if not files.matches_any(self.spark, path):
+            raise FileNotFoundError(f"There is no table {table} at {path}")
+        return path
 
     def read(self, table: str, columns: Sequence[str] | None = None, skip_spaces: bool = False) -> DataFrame:
         """The wanted columns (by default all) with their declared types and with NaN as null.

@@ -51,8 +51,11 @@ def run_stream(
 
     trigger = {"processingTime": f"{pace.poll_seconds} seconds"} if pace.poll_seconds else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(compute_and_store).trigger(**trigger)
-    query = writer.start(checkpointLocation=files.join(output, "checkpoint"))
+    checkpoint = files.join(output, "checkpoint")
+    query = writer.start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    if not files.list_names(stream.sparkSession, files.join(checkpoint, "commits")):
+        raise FileNotFoundError(f"No input file has arrived yet, so there is no table under {output}")

@@ -51,6 +51,17 @@ def test_no_row_is_lost_or_doubled(spark, awkward_folder, tmp_path, job, table,
     assert_same(job(inputs, output, pace=pace), run_sql(sql, awkward_folder))
 
 
+def test_a_stream_may_be_started_before_its_first_file(spark, awkward_folder, tmp_path):
+    arrivals, output = tmp_path / "arrivals", str(tmp_path / "output")
+    arrivals.mkdir()
+    inputs = Inputs(spark, awkward_folder, paths={"session_log": str(arrivals)})
+    with pytest.raises(FileNotFoundError, match="No input file has arrived"):
+        log_streams.run_stream_duration_stats(inputs, output)
+    made_up.write_table(arrivals / "0.parquet", "session_log", made_up.read_table(awkward_folder, "session_log"))
+    statistics = log_streams.run_stream_duration_stats(inputs, output)
+    assert_same(statistics, run_sql(streams_sql.DURATION_STATS, awkward_folder))
+
+
 def test_a_restart_scores_with_the_first_runs_model(spark, awkward_folder, tmp_path):
     users, arrivals, output = made_up.read_table(awkward_folder, "test_users"), tmp_path / "new", str(tmp_path / "out")
     made_up.write_table(arrivals / "0.parquet", "test_users", users[:10])

@@ -24,6 +24,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def to_uri(spark: SparkSession, path: str) -> str:
+    """The full, percent-encoded URI that Spark takes ``path`` to mean."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
@@ -86,10 +92,14 @@ def publish_json(spark: SparkSession, path: str, document: Any) -> None:
         raise FileExistsError(path)
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    return json.loads(read_bytes(spark, path))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from landfall.runtime import scratch_path
 
@@ -45,5 +46,17 @@ def spare_name(frame: DataFrame, wish: str) -> str:
     return name
 
 
+def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
+    """``frame`` with each field of ``struct`` as a column, in place of any column of that name."""
+    holder = spare_name(frame, "fields")
+    held = frame.withColumn(holder, struct)
+    return held.withColumns({name: F.col(holder)[name] for name in held.schema[holder].dataType.names}).drop(holder)
+
+
+def valid_text() -> Column:
+    """The ``text`` column with null as empty and with U+FFFD in place of bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
+
+
 def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -2,20 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.embedding_dedup import EmbeddingDuplicates
 from landfall.llm.frames import settle
 from landfall.llm.mixing import Mix, cyclic_weights
 from landfall.llm.near_dedup import NearDuplicates
+from landfall.llm.pieces import PieceModel
+from landfall.llm.quality import QualityModel, describe
 from landfall.llm.substring_dedup import remove_repeats
+from landfall.llm.token_counts import TokenCounter
+from landfall.llm.token_shards import write_token_shards
 from landfall.llm.top_k import quantise, top_k
+from landfall.llm.toxicity import ToxicityModel
+from landfall.llm.training import in_fold
 from landfall.llm.words import single_spaced, word_count
+from landfall.runtime import scratch_path
 from landfall.sources import files
 
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
+TOXIC_FROM = 0.7
+GOOD_FROM = 0.3
+PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+CONTEXT_TOKENS = 512
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -51,3 +63,53 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's class of near duplicates, at a similarity of 0.8 between weighted five-word shingles."""
     return NearDuplicates().classes(read_table(spark, sf_dir, "documents"))
+
+
+def training_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all documents as shuffled sequences of 2,048 ids to shards in the shared folder, and give their index."""
+    docs = read_table(spark, sf_dir, "documents")
+    return write_token_shards(docs, PieceModel.load(spark, PIECE_MODEL), scratch_path(spark, "shards"))
+
+
+def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's number of pieces, digests of their ids and of their decoding, and the bytes that they span."""
+    encoded = PieceModel.load(spark, PIECE_MODEL).encode(read_table(spark, sf_dir, "documents"), round_trip=True)
+    spanned = F.try_element_at("ends", F.lit(-1)) - F.try_element_at("starts", F.lit(1))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.coalesce(spanned, F.lit(0)).cast("long").alias("spanned_bytes"),
+    )
+
+
+def toxicity_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
+    """The classifier that the labels outside the held-out third give."""
+    labels = read_table(spark, sf_dir, "labels").where(~in_fold(1, 3))
+    return ToxicityModel.fit(read_table(spark, sf_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is to be toxic. The labels of a third of the documents are held out."""
+    scored = toxicity_model(spark, sf_dir).transform(read_table(spark, sf_dir, "documents"))
+    return _verdicts(scored, in_fold(1, 3), TOXIC_FROM)
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is to be good, learned from good examples only. A fifth of them are held out."""
+    described, held_out = describe(read_table(spark, sf_dir, "documents")), in_fold(0, 5)
+    trusted = read_table(spark, sf_dir, "labels").where(~held_out & (F.col("quality") == 1))
+    model = QualityModel.fit(described.where(~held_out), trusted)
+    return _verdicts(described.withColumn("score", model.score(F.col("statistics"))), held_out, GOOD_FROM)
+
+
+def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's bytes and byte-level BPE tokens, and whether it overflows a context of 512 tokens."""
+    counted = TokenCounter.load(spark, BYTE_TOKENIZER).count(read_table(spark, sf_dir, "documents"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
+def _verdicts(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.batches import cut_bytes, cut_list, offsets_of, owners, ranges, sliced_udf, slices, struct_of
-from landfall.llm.frames import settle, spare_name
+from landfall.llm.frames import settle, spare_name, with_fields
 from landfall.llm.recompression import NO_ANCHOR, window_anchors
 from landfall.llm.words import Phrases, Words
 
@@ -48,8 +48,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     spans = repeated_spans(docs, window).select(F.struct("doc_id", "version", "spans").alias(found))
     same_row = (F.col("doc_id") == F.col(found)["doc_id"]) & (_version() == F.col(found)["version"])
     cut = sliced_udf(lambda: _cut, _CUT, F.col("text").cast("string"), F.col(found)["spans"])
-    results = {name: F.col(found)[name] for name in ("text", "n_words", "n_removed", "removed_spans")}
-    return docs.join(spans, same_row, "left").withColumn(found, cut).withColumns(results).drop(found)
+    return with_fields(docs.join(spans, same_row, "left"), cut).drop(found)
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:

@@ -86,8 +86,8 @@ class TokenCounter:
             F.count_if(is_first).alias("rows"),
         )
         running = sliced_udf(lambda: _Machine(self).running_tokens, "array<long>", F.col("maps"))
-        counted = gathered.withColumn("running_tokens", running).withColumn("row", F.explode(F.expr("sequence(1, rows)")))
-        return counted.select("doc_id", "n_bytes", F.element_at("running_tokens", -1).alias("n_tokens"), "running_tokens")
+        counted = gathered.withColumn("running_tokens", running).selectExpr("*", "explode(sequence(1, rows))")
+        return counted.selectExpr("doc_id", "n_bytes", "element_at(running_tokens, -1) AS n_tokens", "running_tokens")
 
 
 class _Machine:
@@ -96,15 +96,15 @@ class _Machine:
     def __init__(self, counter: TokenCounter) -> None:
         self._counter = counter
         self._memo = WordMemo(self._count_pre_tokens)
-        # A cut is certain once it is this far from both edges of its chunk.
+        # A cut is certain at either end of a text, and wherever it is this far from the neighbouring chunks.
         self._margin = (counter.splitter.memory + 1) * _LONGEST_CHARACTER + max(map(len, counter.specials), default=0)
 
     def state_maps(self, chunks: pa.Array, is_first: pa.Array, is_last: pa.Array) -> pa.Array:
         """The map of each chunk. One without a certain cut is all head, and has a null tail."""
         data, begins, cuts, restarts, emitted = self._run(*raw_bytes(chunks))
         ends = begins[1:] - 1
-        lowest = begins[:-1] + self._margin * ~is_first.to_numpy(zero_copy_only=False)
-        highest = ends - self._margin * ~is_last.to_numpy(zero_copy_only=False)
+        lowest = np.minimum(begins[:-1] + self._margin * ~is_first.to_numpy(zero_copy_only=False), ends)
+        highest = np.maximum(ends - self._margin * ~is_last.to_numpy(zero_copy_only=False), begins[:-1])
         cuts, emitted = cuts[restarts], emitted[restarts]
         first, last = np.searchsorted(cuts, lowest), np.searchsorted(cuts, highest, "right") - 1
         has_cut = first <= last

@@ -6,11 +6,15 @@ go negative, which a model would exploit, so it is held at zero (Kiryo et al., 2
 
 The prior comes from a first model that only tells trusted from unlabelled text. Its top scores go to good text alone,
 so there the unlabelled share divided by the trusted share is the prior (best-bin estimation; Garg et al., 2021).
+
+Only that first model is fitted on a sample. One aggregation then sorts all rows into a bounded number of cells, by
+its score and by their most unusual statistic. The prior and the risk come from the cells, so every row counts.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -30,9 +34,9 @@ _DOUBT = 0.1
 
 @dataclass(frozen=True)
 class QualitySettings:
-    """Weights are fitted on at most ``sample_rows`` trusted and as many unlabelled rows, drawn by a hash of the id.
+    """The first model sees at most ``sample_rows`` trusted and as many unlabelled rows, drawn by a hash of the id.
 
-    Unless it is given, the ``prior`` is estimated from the scores of all rows.
+    The ``prior`` is estimated unless it is given.
     """
 
     sample_rows: int = 20_000
@@ -48,6 +52,15 @@ def describe(docs: DataFrame) -> DataFrame:
     return settle(docs.select("doc_id", text_statistics().alias("statistics")))
 
 
+class _Cells(NamedTuple):
+    """Per cell: its bin of the first model's score, its numbers of trusted and of all rows, and their mean basis."""
+
+    bins: np.ndarray
+    trusted: np.ndarray
+    unlabelled: np.ndarray
+    basis: np.ndarray
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """Logistic in the standardised statistics, with one slope above each one's mean and another below it."""
@@ -58,7 +71,9 @@ class QualityModel:
     prior: float
 
     @classmethod
-    def fit(cls, described: DataFrame, trusted: DataFrame, settings: QualitySettings = QualitySettings()) -> QualityModel:
+    def fit(
+        cls, described: DataFrame, trusted: DataFrame, settings: QualitySettings = QualitySettings()
+    ) -> QualityModel:
         """Learn from the output of ``describe``, all of it unlabelled, and the ``doc_id``s known to be good.
 
         Trusted documents should be typical of the good ones. Null, repeated and unknown ids in ``trusted`` do no harm.
@@ -76,15 +91,14 @@ class QualityModel:
         positives, unlabelled = (_basis((rows - means) / spreads) for rows in (positives, unlabelled))
 
         ranker = cls(means, spreads, _tell_apart(positives, unlabelled, settings.shrinkage), 0.5)
-        prior = ranker._estimate_prior(marked) if settings.prior is None else settings.prior
-        return replace(ranker, weights=_minimise_risk(positives, unlabelled, prior, ranker.weights, settings), prior=prior)
+        cells = ranker._cells(marked)
+        prior = _estimate_prior(cells) if settings.prior is None else settings.prior
+        return cls(means, spreads, _minimise_risk(cells, prior, ranker.weights, settings), prior)
 
     def score(self, statistics: Column) -> Column:
         """From 0 to 1, as a plain column expression. A null, empty or blank text scores 0."""
         logit = F.lit(float(self.weights[-1]))
-        slopes = self.weights[:-1].reshape(2, -1).T.tolist()
-        for place, (mean, spread, (above, below)) in enumerate(zip(self.means.tolist(), self.spreads.tolist(), slopes)):
-            distance = (statistics[place] - mean) / spread
+        for distance, above, below in zip(self._distances(statistics), *self.weights[:-1].reshape(2, -1).tolist()):
             logit += F.least(F.abs(distance), F.lit(_FARTHEST)) * F.when(distance > 0, above).otherwise(below)
         return F.when(statistics[STATISTICS.index("log_words")] > 0, 1 / (1 + F.exp(-logit))).otherwise(0.0)
 
@@ -94,13 +108,29 @@ class QualityModel:
         described = docs.withColumn(measured, text_statistics())
         return described.withColumn("score", self.score(F.col(measured))).drop(measured)
 
-    def _estimate_prior(self, marked: DataFrame) -> float:
-        bins = marked.groupBy(F.floor(self.score(F.col("statistics")) * _SCORE_BINS))
-        counts = np.array(sorted(bins.agg(F.count("trusted"), F.count("*")).collect(), reverse=True))[:, 1:]
-        trusted, unlabelled = (counts.cumsum(axis=0) / counts.sum(axis=0))[counts[:, 0].cumsum() > 0].T
-        allowance = np.sqrt(np.log(4 / _DOUBT) / (2 * counts.sum(axis=0))).sum()
-        best = np.argmin((unlabelled + allowance) / trusted)
-        return float(unlabelled[best] / trusted[best])
+    def _distances(self, statistics: Column) -> list[Column]:
+        moments = zip(self.means.tolist(), self.spreads.tolist())
+        return [(statistics[place] - mean) / spread for place, (mean, spread) in enumerate(moments)]
+
+    def _cells(self, marked: DataFrame) -> _Cells:
+        statistics, basis = F.col("statistics"), F.col("basis")
+        sides = [sign * distance for sign in (1, -1) for distance in self._distances(statistics)]
+        clipped = F.transform(F.array(*sides), lambda side: F.least(F.greatest(side, F.lit(0.0)), F.lit(_FARTHEST)))
+        rows = marked.select("trusted", self.score(statistics).alias("score"), clipped.alias("basis"))
+        cells = rows.groupBy(F.floor(F.col("score") * _SCORE_BINS), F.array_position(basis, F.array_max(basis)))
+        summary = cells.agg(F.count("trusted"), F.count("*"), *(F.avg(basis[place]) for place in range(len(sides))))
+        table = np.column_stack(summary.toArrow().columns)
+        bins, _, trusted, unlabelled, *means = table[np.lexsort(table.T[:2])].T
+        return _Cells(bins.astype(int), trusted, unlabelled, np.column_stack([*means, np.ones(len(bins))]))
+
+
+def _estimate_prior(cells: _Cells) -> float:
+    """Among all top ranges of the score, take the one whose ratio has the lowest upper confidence bound."""
+    counts = np.array([np.bincount(cells.bins, side)[::-1].cumsum() for side in (cells.trusted, cells.unlabelled)])
+    trusted, unlabelled = (counts / counts[:, -1:])[:, counts[0] > 0]
+    allowance = np.sqrt(np.log(4 / _DOUBT) / (2 * counts[:, -1])).sum()
+    best = np.argmin((unlabelled + allowance) / trusted)
+    return float(unlabelled[best] / trusted[best])
 
 
 def _basis(distances: np.ndarray) -> np.ndarray:
@@ -119,17 +149,14 @@ def _tell_apart(positives: np.ndarray, unlabelled: np.ndarray, shrinkage: float)
     return weights
 
 
-def _minimise_risk(
-    positives: np.ndarray, unlabelled: np.ndarray, prior: float, start: np.ndarray, settings: QualitySettings
-) -> np.ndarray:
+def _minimise_risk(cells: _Cells, prior: float, start: np.ndarray, settings: QualitySettings) -> np.ndarray:
     """Adam on the non-negative risk with the sigmoid loss. While the risk on bad text is negative, it is raised."""
+    good = prior * cells.trusted / cells.trusted.sum()
+    bad = cells.unlabelled / cells.unlabelled.sum() - good
     weights, (drift, energy) = start.copy(), np.zeros((2, len(start)))
     for iteration in range(1, settings.iterations + 1):
-        on_trusted, on_unlabelled = sigmoid(positives @ weights), sigmoid(unlabelled @ weights)
-        trusted_slope = prior * (on_trusted * (1 - on_trusted)) @ positives / len(positives)
-        bad_slope = (on_unlabelled * (1 - on_unlabelled)) @ unlabelled / len(unlabelled) - trusted_slope
-        bad_risk = on_unlabelled.mean() - prior * on_trusted.mean()
-        slope = bad_slope - trusted_slope if bad_risk >= 0 else -bad_slope
+        scores = sigmoid(cells.basis @ weights)
+        slope = ((bad - good if bad @ scores >= 0 else -bad) * scores * (1 - scores)) @ cells.basis
         slope[:-1] += settings.shrinkage * weights[:-1]
         drift, energy = 0.9 * drift + 0.1 * slope, 0.99 * energy + 0.01 * slope**2
         rate = settings.learning_rate * (1 - iteration / (settings.iterations + 1))

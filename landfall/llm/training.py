@@ -13,8 +13,13 @@ def in_fold(fold: int, folds: int) -> Column:
 
 
 def draw_rows(rows: DataFrame, most: int, seed: int) -> DataFrame:
-    """At most ``most`` rows, chosen by a hash of their ``doc_id`` so that partitioning does not matter."""
-    return rows.orderBy(F.xxhash64(F.lit(seed), "doc_id"), *rows.columns).limit(most)
+    """At most ``most`` rows, chosen by a hash of their ``doc_id`` so that partitioning does not matter.
+
+    A filter first thins the table to about twice as many, or every partition would send ``most`` rows to one task.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / 2.0**53
+    thinned = rows.where(draw < (2 * most + 50) / max(rows.count(), 1))
+    return thinned.orderBy(draw, *rows.columns).limit(most)
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.frames import settle, spare_name
+from landfall.llm.frames import settle
 from landfall.llm.tape import bucket_starts, place_in_buckets
 from landfall.operators.ordering import number_rows
 from landfall.runtime import local_frame
@@ -117,8 +117,7 @@ class Mix:
     def rows(self) -> DataFrame:
         """The mix as whole input rows, each as often as it is taken. A row counts once more if half of it is."""
         copies = F.coalesce(F.round(F.try_divide(_taken(), F.col("size"))), F.lit(0)).cast("int")
-        copy = spare_name(self._laid_out, "copy")
-        return self._laid_out.withColumn(copy, F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")
+        return self._laid_out.withColumn("copy", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")
 
     def pieces(self) -> DataFrame:
         """What fills each block: ``length`` units from ``start`` of ``doc_id``, at ``block_offset`` of the block."""

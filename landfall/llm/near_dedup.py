@@ -122,8 +122,8 @@ class NearDuplicates:
         partners = F.when(in_core, rest_blocks).otherwise(rest_blocks + core_blocks)
         dealt = members.join(settle(mixed.where(rest_blocks > 0)), "bucket").join(texts, "node")
         dealt = dealt.withColumn("block", block).withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-        tile = F.struct("bucket", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"))
-        side = F.signum(F.col("block") - F.col("partner"))
+        low, high = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
+        tile, side = F.struct("bucket", low, high), F.signum(F.col("block") - F.col("partner"))
         tiles = dealt.select(tile.alias("tile"), side.alias("side"), "root", "text")
         spread = tiles.repartition(shuffle_partitions(tiles), "tile")
         return spread.groupBy("tile").applyInArrow(lambda rows: self._tile_links(rows), LINKS)

@@ -45,15 +45,19 @@ class CharacterMap:
         self._replacements = np.frombuffer(compiled, np.uint8, offset=4 + size)
         self._stops = np.flatnonzero(self._replacements == 0)
 
-    def rewrite(self, texts: Aligned) -> Aligned:
-        """From left to right, replace the longest prefix that has a rule. Its output all stems from its first byte."""
+    def rewrite(self, texts: Aligned) -> tuple[Aligned, np.ndarray]:
+        """From left to right, replace the longest prefix that has a rule. Its output all stems from its first byte.
+
+        Also gives the offsets of the prefixes that were replaced by nothing.
+        """
         starts, ends, values = self._matches(texts.data, texts.offsets)
         sources, lengths = np.arange(len(texts.data)), np.ones(len(texts.data), np.int64)
         lengths[ranges(starts, ends - starts)] = 0
         lengths[starts] = self._stops[np.searchsorted(self._stops, values)] - values
         sources[starts] = len(texts.data) + values
         data = np.concatenate([texts.data, self._replacements])[ranges(sources, lengths)]
-        return Aligned(data, offsets_of(lengths)[texts.offsets], np.repeat(texts.origins, lengths), texts.ends)
+        rewritten = Aligned(data, offsets_of(lengths)[texts.offsets], np.repeat(texts.origins, lengths), texts.ends)
+        return rewritten, starts[lengths[starts] == 0]
 
     def _matches(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Walk the trie from every byte at once, then drop the matches that begin inside an earlier one."""
@@ -90,8 +94,7 @@ class Normaliser:
         """Valid UTF-8 texts as the model sees them, but with plain spaces in place of the space mark."""
         character_starts = np.maximum.accumulate(np.arange(len(data), dtype=np.int32) * (data & 0xC0 != 0x80))
         texts = Aligned(data, offsets, character_starts, offsets[1:])
-        if self.rules:
-            texts = self.rules.rewrite(texts)
+        texts, deleted = self.rules.rewrite(texts) if self.rules else (texts, offsets[:0])
         if self.trims_spaces:
             texts = _without_trailing_spaces(_marks_as_spaces(_without_leading_or_double_spaces(texts)))
         else:
@@ -99,8 +102,11 @@ class Normaliser:
         if not self.adds_leading_space:
             return texts
         filled = np.diff(texts.offsets if self.trims_spaces else offsets) > 0
-        firsts = texts.offsets[:-1][filled]
-        origins = np.insert(texts.origins, firsts, texts.origins[firsts] if self.trims_spaces else offsets[:-1][filled])
+        firsts, begins = texts.offsets[:-1][filled], offsets[:-1][filled]
+        if self.trims_spaces:
+            # A text begins after its leading white space, even if with a character that is deleted.
+            begins = np.minimum(texts.origins[firsts], np.append(deleted, len(data))[np.searchsorted(deleted, begins)])
+        origins = np.insert(texts.origins, firsts, begins)
         return Aligned(np.insert(texts.data, firsts, SPACE), texts.offsets + offsets_of(filled), origins, texts.ends)
 
 

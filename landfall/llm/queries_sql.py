@@ -1,7 +1,7 @@
 """The results of ``queries`` that SQL can state, for DuckDB."""
 
 _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
-_FINITE = "len(list_filter(embedding, x -> isfinite(x))) = len(embedding)"
+_FINITE = "len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)"
 
 SUBSTRING_DEDUP = f"""
 WITH split AS (SELECT doc_id, {_WORDS} AS words FROM documents),
@@ -25,7 +25,7 @@ FROM split LEFT JOIN judged USING (doc_id) GROUP BY doc_id
 
 NEAREST_EMBEDDINGS = f"""
 WITH whole AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(64 * CAST(x AS DOUBLE))) AS steps
+    SELECT vec_id, list_transform(embedding, lambda x: floor(64 * CAST(x AS DOUBLE))) AS steps
     FROM embeddings WHERE {_FINITE}
 ),
 scored AS (

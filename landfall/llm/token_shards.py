@@ -163,6 +163,8 @@ def _write_shard(batches: Iterator[pa.RecordBatch], folder: str, layout: Layout)
         for place, first, end in zip(places.tolist(), offsets.tolist(), offsets[1:].tolist()):
             tokens[place : place + end - first] = ids[first:end]
         seen += zip(*(batch[name].to_pylist() for name in ("slot", "position", "doc_id")))
+    if not seen:
+        return
 
     seen.sort()
     shard = seen[0][0] // layout.shard_sequences

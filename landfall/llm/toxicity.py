@@ -152,8 +152,8 @@ def _telling_features(sample: DataFrame, n_toxic: int, n_clean: int, most: int)
     counts = sample.mapInArrow(document_counts, "name long, clean long, toxic long")
     totals = counts.groupBy("name").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     ratio = (F.col("toxic") / n_toxic) / ((F.col("clean") + 0.5) / n_clean)
-    best = totals.where((F.col("toxic") >= min(2, n_toxic)) & (ratio >= 2)).orderBy(-F.col("toxic") * F.log(ratio), "name")
-    return best.limit(most).toArrow()["name"].to_numpy()
+    telling = totals.where((F.col("toxic") >= min(2, n_toxic)) & (ratio >= 2))
+    return telling.orderBy(-F.col("toxic") * F.log(ratio), "name").limit(most).toArrow()["name"].to_numpy()
 
 
 def _sparse_rows(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, count: int) -> pa.RecordBatch:
@@ -164,7 +164,8 @@ def _sparse_rows(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, coun
 
 def _training_rows(batches: Iterator[pa.RecordBatch], features: np.ndarray) -> Iterator[pa.RecordBatch]:
     for part in slices(batches):
-        yield _sparse_rows(*_feature_values(part["text"], features), part.num_rows).append_column("toxic", part["toxic"])
+        rows = _sparse_rows(*_feature_values(part["text"], features), part.num_rows)
+        yield rows.append_column("toxic", part["toxic"])
 
 
 def counterfactuals(text: str, identity_terms: Sequence[Sequence[str]], swaps: int) -> Iterator[tuple[str, str]]:
@@ -214,7 +215,9 @@ class _SparseMatrix:
         return np.append(np.bincount(self._columns, sizes * per_row[self._rows], self._shape[1]), bias * per_row.sum())
 
 
-def _minimise(examples: pa.Table, changes: pa.Table, width: int, settings: ToxicitySettings) -> tuple[np.ndarray, float]:
+def _minimise(
+    examples: pa.Table, changes: pa.Table, width: int, settings: ToxicitySettings
+) -> tuple[np.ndarray, float]:
     """Accelerated projected gradient descent on class-balanced log loss, the pairing penalty and an L1 penalty."""
     toxic, counts = examples["toxic"].to_numpy(), changes["count"].to_numpy()
     matrix, swaps = _SparseMatrix(examples, width), _SparseMatrix(changes, width)

@@ -28,3 +28,20 @@ def constant(value: Any, data_type: DataType | str) -> Column:
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     """The quotient, or 0 where there is nothing to divide by."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
+
+
+def dense_array(cells: Column, width: int) -> Column:
+    """A map from places, counted from 0, to doubles as an array with null in the gaps. It is filled in one sweep."""
+    gap, places = F.lit(None).cast("double"), F.sort_array(F.array_prepend(F.map_keys(cells), -1))
+    stretches = F.zip_with(
+        F.sort_array(F.map_entries(cells)),
+        F.slice(places, 1, F.size(cells)),
+        lambda cell, previous: F.array_append(F.array_repeat(gap, cell["key"] - previous - 1), cell["value"]),
+    )
+    return F.concat(F.flatten(stretches), F.array_repeat(gap, width - 1 - F.array_max(places)))
+
+
+def sparse_map(values: Column) -> Column:
+    """The elements of an array other than null and NaN, as a map from their places."""
+    cells = F.transform(values, lambda value, place: F.struct(place.alias("key"), value.cast("double").alias("value")))
+    return F.map_from_entries(F.filter(cells, lambda cell: cell["value"].isNotNull() & ~F.isnan(cell["value"])))

@@ -17,16 +17,11 @@ from landfall.operators.columns import columns_of_type, safe_names
 from landfall.operators.vocabulary import Vocabulary, sorted_vocabulary
 from landfall.runtime import collect_bounded
 
-# Limits on what has to be held by one process. Passing one is an error; nothing is ever left out to meet it.
-MOST_CLASSES = 10_000
-MOST_MODEL_FEATURES = 2_000_000
-MOST_TABLE_COLUMNS = 50_000
-
 
 def class_sizes(frame: DataFrame, label: str) -> dict[str, int]:
     """Rows per non-null label, with the labels in code point order: the order of every score array."""
     sizes = frame.where(F.col(label).isNotNull()).groupBy(label).count()
-    return dict(sorted(collect_bounded(sizes, MOST_CLASSES, f"classes in {label}")))
+    return dict(sorted(collect_bounded(sizes, f"classes in {label}")))
 
 
 def assemble(columns: Sequence[str]) -> Column:
@@ -72,6 +67,7 @@ class Standardizer:
     """Scales columns to the fitted mean 0 and sample standard deviation 1; a constant column becomes 0."""
 
     moments: Mapping[str, tuple[float, float] | None]
+    fitted_rows: int
 
     @classmethod
     def fit(cls, frame: DataFrame, columns: Sequence[str]) -> Standardizer:
@@ -79,8 +75,8 @@ class Standardizer:
             varies = (F.min(value) < F.max(value)) & (F.stddev_samp(value) > 0)
             return F.when(varies, F.struct(F.avg(value), F.stddev_samp(value)))
 
-        found = frame.agg(*(moments(column(name).cast("double")) for name in columns)).first()
-        return cls({name: pair and tuple(pair) for name, pair in zip(columns, found)})
+        rows, *found = frame.agg(F.count("*"), *(moments(column(name).cast("double")) for name in columns)).first()
+        return cls({name: pair and tuple(pair) for name, pair in zip(columns, found)}, rows)
 
     def scaled(self, name: str) -> Column:
         if self.moments[name] is None:
@@ -113,19 +109,19 @@ class OneHot:
         """Add ``ones``, the ascending numbers of the row's indicators that are 1: the sparse form, for any width."""
         return self.vocabulary.gather(frame, self.columns, "ones")
 
-    def indicators(self, limit: int = MOST_MODEL_FEATURES) -> list[tuple[str, str]]:
+    def indicators(self) -> list[tuple[str, str]]:
         """Each indicator's column and value, in order."""
-        entries = collect_bounded(self.vocabulary.entries.select("code", "column_name", "value"), limit, "indicators")
+        entries = collect_bounded(self.vocabulary.entries.select("code", "column_name", "value"), "indicators")
         return [(name, value) for _, name, value in sorted(entries)]
 
     def to_columns(self, frame: DataFrame, names: Mapping[tuple[str, str], str] | None = None) -> DataFrame:
         """Replace the encoded columns by one column per indicator: the dense form, for tools that need it."""
-        indicators = self.indicators(MOST_TABLE_COLUMNS)
-        names = names or self.column_names()
+        indicators = self.indicators()
+        names = names or dict(zip(indicators, safe_names(indicators)))
         flags = [f"CAST(array_contains(ones, {no}) AS INT) AS {names[key]}" for no, key in enumerate(indicators)]
         return self.transform(frame).drop(*self.columns).selectExpr("*", *flags).drop("ones")
 
     def column_names(self) -> dict[tuple[str, str], str]:
         """A safe column name for each indicator."""
-        indicators = self.indicators(MOST_TABLE_COLUMNS)
+        indicators = self.indicators()
         return dict(zip(indicators, safe_names(indicators)))

@@ -7,34 +7,60 @@ from dataclasses import dataclass
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from landfall.functions.basics import column
 from landfall.operators.columns import columns_of_type
-from landfall.runtime import checkpoint, local_frame
+from landfall.runtime import local_frame, measure
 
 # A table is broadcast only after it has been measured to be within both bounds.
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 16 * 2**20
 
-# A key with more rows than this is split. Only the busiest keys are, which bounds their list; any other key then
-# holds less than 1 / MOST_HOT_KEYS of the table and goes the ordinary way.
+# A key with more rows than this is split.
 HOT_KEY_ROWS = 20_000
-MOST_HOT_KEYS = 100_000
 
 
-def hot_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The non-null keys with too many rows for one task and the ``_pieces`` to cut each into; None without any."""
-    sizes = frame.select(*keys).na.drop().groupBy(*keys).agg(F.count("*").alias("_rows"))
-    busiest = sizes.where(F.col("_rows") > HOT_KEY_ROWS).orderBy(F.desc("_rows"), *keys).limit(MOST_HOT_KEYS)
-    # Several pieces per shuffle partition even out the hashing; more than that would only add copies.
-    most_pieces = 4 * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = F.least(F.ceil(4 * F.col("_rows") / HOT_KEY_ROWS), F.lit(most_pieces)).cast("int")
-    hot = busiest.select(*keys, pieces.alias("_pieces"))
-    rows = hot.collect()
-    return F.broadcast(local_frame(frame.sparkSession, rows, hot.schema)) if rows else None
+def _most_pieces(frame: DataFrame) -> int:
+    """Several pieces per shuffle partition even out the hashing; more than that would only add copies."""
+    return 4 * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """Every non-null key with too many rows for one task, and the number of ``_pieces`` to cut it into."""
+
+    keys: list[str]
+    lookup: Lookup
+
+    @classmethod
+    def of(cls, frame: DataFrame, keys: Sequence[str]) -> HotKeys:
+        return cls.among(frame.select(*keys).na.drop().groupBy(*keys).agg(F.count("*").alias("_rows")), keys, "_rows")
+
+    @classmethod
+    def among(cls, sizes: DataFrame, keys: Sequence[str], rows: str) -> HotKeys:
+        """From a table that already has each key's number of ``rows``."""
+        pieces = F.least(F.ceil(4 * F.col(rows) / HOT_KEY_ROWS), F.lit(_most_pieces(sizes))).cast("int")
+        hot = sizes.where(F.col(rows) > HOT_KEY_ROWS).select(*keys, pieces.alias("_pieces"))
+        return cls(list(keys), Lookup.of(hot))
+
+    def is_empty(self) -> bool:
+        return self.lookup.local is not None and self.lookup.local.num_rows == 0
+
+    def mark(self, rows: DataFrame, spread: Column) -> DataFrame:
+        """Add ``_pieces``, which is null for ordinary keys. ``spread`` is a hash that varies among a key's rows.
+
+        Hot keys that are too many to broadcast are all copied to a fixed number of tasks. Each stands for so many rows
+        that its copies come to at most a quarter of them.
+        """
+        if self.lookup.local is not None:
+            return rows.join(self.lookup.hinted(), self.keys, "left")
+        copies = max(1, min(HOT_KEY_ROWS // 4, _most_pieces(rows)))
+        copied = self.lookup.frame.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+        dealt = rows.withColumn("_copy", F.pmod(spread, F.lit(copies)).cast("int"))
+        return dealt.join(copied, [*self.keys, "_copy"], "left").drop("_copy")
 
 
 def salted_join(
@@ -43,24 +69,25 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     spread_by: Sequence[str] | None = None,
-    counted_on: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join a table with any number of rows per key to one with few rows per key; ``how`` is inner, left or right.
 
     A hot key's rows are dealt out to several tasks by a hash of ``spread_by`` (by default all plain columns), and its
-    rows in ``few`` are copied to each of them. The hash makes a retried task deal the same way. Hot keys are found in
-    ``many``, or in ``counted_on`` if that has the same keys and is cheaper to compute.
+    rows in ``few`` are copied to each of them. The hash makes a retried task deal the same way. The ``hot`` keys are
+    counted in ``many`` unless they are known already.
     """
     if how not in ("inner", "left", "right"):
         raise ValueError(f"how must be 'inner', 'left' or 'right', not {how!r}")
     keys = list(keys)
-    hot = hot_keys(many if counted_on is None else counted_on, keys)
-    if hot is None:
+    hot = hot or HotKeys.of(many, keys)
+    if hot.is_empty():
         return many.join(few, keys, how)
     pieces = F.coalesce("_pieces", F.lit(1))
     spread = F.xxhash64(*map(column, spread_by or columns_of_type(many, AtomicType)))
-    dealt = many.join(hot, keys, "left").withColumns({"_salt": F.pmod(spread, pieces).cast("int"), "_met": F.lit(True)})
-    copied = few.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    dealt = hot.mark(many, spread).withColumns({"_salt": F.pmod(spread, pieces).cast("int"), "_met": F.lit(True)})
+    marked = few.join(hot.lookup.hinted(), keys, "left")
+    copied = marked.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     joined = dealt.drop("_pieces").join(copied, [*keys, "_salt"], how)
     if how == "right":
         # A hot key has partners by definition, so a copy that was dealt none is not an unmatched row.
@@ -83,10 +110,15 @@ class Lookup:
     @classmethod
     def of(cls, frame: DataFrame) -> Lookup:
         """Hold ``frame`` in memory if it is within the broadcast bounds, else in the shared folder."""
-        head = frame.limit(BROADCAST_ROWS + 1).toArrow()
-        if head.num_rows > BROADCAST_ROWS or head.nbytes > BROADCAST_BYTES:
-            return cls(checkpoint(frame), None)
-        return cls(local_frame(frame.sparkSession, head, frame.schema), head)
+        measured = measure(frame)
+        if measured.rows > BROADCAST_ROWS or measured.bytes > BROADCAST_BYTES:
+            return cls(measured.frame, None)
+        rows = measured.frame.toArrow()
+        return cls(local_frame(frame.sparkSession, rows, frame.schema), rows)
+
+    def hinted(self) -> DataFrame:
+        """The table for a join whose other side has no hot keys."""
+        return self.frame if self.local is None else F.broadcast(self.frame)
 
     def renamed(self, *names: str) -> Lookup:
         """The same table with these column names."""
@@ -100,5 +132,6 @@ class Lookup:
     ) -> DataFrame:
         """Join ``rows`` to this table: by broadcast if it is small, else by a salted shuffle."""
         if self.local is None:
-            return salted_join(rows, self.frame, keys, how, counted_on=counted_on)
-        return rows.join(F.broadcast(self.frame), list(keys), how)
+            hot = HotKeys.of(rows if counted_on is None else counted_on, keys)
+            return salted_join(rows, self.frame, keys, how, hot=hot)
+        return rows.join(self.hinted(), list(keys), how)

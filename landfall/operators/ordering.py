@@ -1,18 +1,15 @@
-"""Gapless row numbers in a global order, without a window that would put the table into one task."""
+"""Row numbers and running totals in a global order, without a window that would put the table into one task."""
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.runtime import checkpoint, collect_bounded, local_frame
-
-# Runs are partitions or file splits, so this allows for some hundred terabytes.
-MOST_RUNS = 5_000_000
+from landfall.operators.joins import Lookup
+from landfall.runtime import checkpoint
 
 
 class Numbered(NamedTuple):
@@ -26,19 +23,17 @@ def number_runs(
     """Number rows that already lie in order inside runs, such as file splits, without shuffling them.
 
     Rows that agree in the non-null columns ``within`` and ``run`` must be neighbours in one partition. Runs are
-    ordered by ``run``, and numbers restart for each value of ``within``. Only one length per run is collected.
+    ordered by ``run``, and numbers restart for each value of ``within``. Only one length per run is shuffled.
     """
     keys = [*within, *run]
     # The checkpoint fixes each row's place, so that the lengths stay true whatever is recomputed later.
     placed = checkpoint(frame.withColumn("_place", F.monotonically_increasing_id()))
-    lengths = placed.groupBy(*keys).agg(F.min("_place").alias("_shift"), F.count("*").alias("_rows"))
-    seen, shifts = Counter(), []
-    for *key, first_place, rows in sorted(collect_bounded(lengths, MOST_RUNS, "runs of rows")):
-        group = tuple(key[: len(within)])
-        shifts.append((*key, start + seen[group] - first_place))
-        seen[group] += rows
-    shifted = placed.join(F.broadcast(local_frame(frame.sparkSession, shifts, lengths.drop("_rows").schema)), keys)
-    return Numbered(shifted.select(*frame.columns, (F.col("_place") + F.col("_shift")).alias(name)), seen.total())
+    lengths = placed.groupBy(*keys).agg(F.max("_place").alias("_last"), F.count("*").alias("_rows"))
+    last_number = start - 1 + F.sum("_rows").over(Window.partitionBy(*within).orderBy(*run))
+    shifts = Lookup.of(lengths.select(*keys, "_rows", (last_number - F.col("_last")).alias("_shift")))
+    number = (F.col("_place") + F.col("_shift")).alias(name)
+    (rows,) = shifts.frame.agg(F.zeroifnull(F.sum("_rows"))).first()
+    return Numbered(shifts.attach_to(placed, keys, "inner").select(*frame.columns, number), rows)
 
 
 def number_rows(
@@ -52,3 +47,19 @@ def number_rows(
     in_order = frame.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_range", F.spark_partition_id())
     numbered, rows = number_runs(in_order, ["_range"], name, start, within)
     return Numbered(numbered.drop("_range"), rows)
+
+
+def with_running_totals(
+    frame: DataFrame, totals: Mapping[str, str], order_by: Sequence[str], within: Sequence[str]
+) -> DataFrame:
+    """Add each key of ``totals``: the sum of the column that it maps to, up to and including the row.
+
+    Sums follow the unique key ``order_by`` and restart for each non-null value of ``within``, of any group size.
+    """
+    keys = [*within, "_range"]
+    placed = checkpoint(frame.repartitionByRange(*within, *order_by).withColumn("_range", F.spark_partition_id()))
+    ranges = placed.groupBy(*keys).agg(*(F.sum(amount).alias(name) for name, amount in totals.items()))
+    up_to_range, up_to_row = Window.partitionBy(*within).orderBy("_range"), Window.partitionBy(*keys).orderBy(*order_by)
+    before = Lookup.of(ranges.withColumns({name: F.sum(name).over(up_to_range) - F.col(name) for name in totals}))
+    sums = {name: F.col(name) + F.sum(amount).over(up_to_row) for name, amount in totals.items()}
+    return before.attach_to(placed, keys, "inner").withColumns(sums).drop("_range")

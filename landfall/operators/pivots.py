@@ -8,8 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.functions.basics import dense_array
 from landfall.operators.columns import safe_names
-from landfall.operators.encoding import MOST_TABLE_COLUMNS
 from landfall.operators.joins import Lookup
 from landfall.runtime import collect_bounded, local_frame
 
@@ -27,7 +27,7 @@ def pivot_cells(cells: DataFrame, key: str, headings: DataFrame, suffixes: Mappi
     Only the cells that exist are shuffled; the empty ones appear in the final projection.
     """
     features = list(suffixes)
-    found = collect_bounded(headings.select("feature", "category"), MOST_TABLE_COLUMNS, "columns for one table")
+    found = collect_bounded(headings.select("feature", "category"), "names of the columns")
     found.sort(key=lambda heading: (features.index(heading.feature), heading.category))
     names = safe_names((feature, category, suffixes[feature]) for feature, category in found)
     catalogue = local_frame(
@@ -40,9 +40,10 @@ def pivot_cells(cells: DataFrame, key: str, headings: DataFrame, suffixes: Mappi
         .attach_to(cells, ["feature", "category"], "inner")
         .repartition(key)
         .groupBy(key)
-        .agg(F.map_from_entries(F.collect_list(F.struct("column_no", "value"))).alias("cells"))
+        .agg(F.map_from_entries(F.collect_list(F.struct(F.col("column_no") - 1, "value"))).alias("cells"))
+        .withColumn("cells", dense_array(F.col("cells"), len(names)))
     )
-    return Pivot(rows.selectExpr(key, *(f"cells[{no}] AS {name}" for no, name in enumerate(names, start=1))), catalogue)
+    return Pivot(rows.selectExpr(key, *(f"cells[{no}] AS {name}" for no, name in enumerate(names))), catalogue)
 
 
 def measure_columns(table: DataFrame, names: Sequence[str]) -> DataFrame:

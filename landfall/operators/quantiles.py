@@ -10,11 +10,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.basics import constant
-from landfall.operators.joins import Lookup, hot_keys
+from landfall.operators.joins import HotKeys, Lookup
+from landfall.runtime import stage
 
 # A bucket of at most this many stored rows is divided into its single values, and a fuller one into equal ranges.
 MOST_BUCKET_ROWS = 1_000_000
@@ -96,23 +97,28 @@ def exact_quantiles(
     return found.select(*(F.col("group")[key] for key in keys), quantiles).toDF(*keys, "quantiles")
 
 
-def aggregate_with_median(frame: DataFrame, key: str, value: str, name: str, *aggregates: Column) -> DataFrame:
+def aggregate_with_median(
+    frame: DataFrame, key: str, value: str, name: str, *aggregates: Column, hot: HotKeys | None = None
+) -> DataFrame:
     """Group by a non-null key with mostly small groups, giving ``aggregates`` and the exact median of ``value``.
 
-    The values of a group that is known to be small travel with its other aggregates, in the same shuffle. Hot groups
-    send none and go through ``exact_quantiles`` instead.
+    ``frame`` is read once, and once more to count its keys unless the ``hot`` ones are given. The values of a small
+    group travel with its other aggregates. A hot group is tallied by value in the same shuffle, and its median comes
+    from those tallies alone.
     """
 
-    def summarise(rows: DataFrame, values: Column) -> DataFrame:
+    def summarise(groups: GroupedData, values: Column, *more: Column) -> DataFrame:
         # Sorting a short list is several times faster than Spark's ``median``, which keeps a hash map per group.
-        groups = rows.groupBy(key).agg(*aggregates, F.sort_array(F.collect_list(values)).alias(name))
+        listed = groups.agg(*aggregates, *more, F.sort_array(F.collect_list(values)).alias(name))
         low, high = (F.get(name, F.shiftright(F.size(name) - back, 1)) for back in (1, 0))
-        return groups.withColumn(name, low / 2 + high / 2)
-
-    hot = hot_keys(frame, [key])
-    if hot is None:
-        return summarise(frame, F.col(value))
-    groups = summarise(frame.join(hot, key, "left"), F.when(F.col("_pieces").isNull(), F.col(value)))
-    hot_medians = Lookup.of(exact_quantiles(frame.join(hot, key, "semi"), [key], value, [0.5]))
-    merged = hot_medians.attach_to(groups, [key])
-    return merged.withColumn(name, F.coalesce(name, F.get("quantiles", 0))).drop("quantiles")
+        return listed.withColumn(name, low / 2 + high / 2)
+
+    hot, number, is_small = hot or HotKeys.of(frame, [key]), F.col(value), F.col("_pieces").isNull()
+    if hot.is_empty():
+        return summarise(frame.groupBy(key), number)
+    tallied = F.when(is_small | number.isNull(), F.array(F.lit(None))).otherwise(F.array(F.lit(None), number))
+    groups = hot.mark(frame, F.xxhash64(number)).withColumn("_tallied", F.explode(tallied)).groupBy(key, "_tallied")
+    both = stage(summarise(groups, F.when(is_small, number), F.count("*").alias("_rows")))
+    hot_medians = Lookup.of(exact_quantiles(both, [key], "_tallied", [0.5], "_rows"))
+    merged = both.where(F.col("_tallied").isNull()).join(hot_medians.hinted(), key, "left")
+    return merged.withColumn(name, F.coalesce(name, F.get("quantiles", 0))).drop("quantiles", "_tallied", "_rows")

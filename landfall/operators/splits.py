@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from landfall.operators.ordering import number_rows
 from landfall.operators.quantiles import values_at
+from landfall.runtime import checkpoint
 
 
 def _check_share(share: float) -> None:
@@ -25,26 +26,31 @@ def with_ordered_side(frame: DataFrame, order_by: Sequence[str], train_share: fl
     return numbered.withColumn("side", F.when(trains, "train").otherwise("test"))
 
 
-def in_first_part(frame: DataFrame, order_by: Sequence[str], share: float = 0.5) -> Column:
+def in_first_part(
+    frame: DataFrame, order_by: Sequence[str], share: float = 0.5, counted: DataFrame | None = None
+) -> Column:
     """A condition that holds for the first floor(n * share) rows by the unique numeric key ``order_by``.
 
     The key at the cut is found from histograms, so no row is sorted or shuffled. The condition compares with that
-    key and therefore reaches the scan.
+    key and therefore reaches the scan. A table that has ``counted`` the ``rows`` of each value of the leading key saves
+    all scans but one of the rows at the cut.
     """
     _check_share(share)
-    return _before_position(frame, order_by, F.floor(F.col("total") * share))
+    return _before_position(frame, order_by, F.floor(F.col("total") * share), counted)
 
 
-def _before_position(frame: DataFrame, order_by: Sequence[str], position: Column) -> Column:
+def _before_position(frame: DataFrame, order_by: Sequence[str], position: Column, counted: DataFrame | None) -> Column:
     leading, *further = order_by
-    found = values_at(frame, [], leading, F.array(position)).collect()
+    keys, weight = (frame, None) if counted is None else (counted, "rows")
+    found = values_at(keys, [], leading, F.array(position), weight).collect()
     if not found:
         return F.lit(True)
     (cut,) = found
     earlier, level = F.col(leading) < cut.value, F.col(leading) == cut.value
     if not further:
         return earlier
-    return earlier | (level & _before_position(frame.where(level), further, F.lit(cut.position - cut.before)))
+    at_cut = checkpoint(frame.where(level).select(*further))
+    return earlier | (level & _before_position(at_cut, further, F.lit(cut.position - cut.before), None))
 
 
 def ordered_split(frame: DataFrame, order_by: Sequence[str], share: float = 0.5) -> tuple[DataFrame, DataFrame]:

@@ -8,13 +8,14 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import Any, TypeVar
+from typing import Any, NamedTuple, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from landfall.sources import files
 
@@ -40,9 +41,19 @@ SESSION_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# The bytes that one part of a model, such as its classes or its bins, may take in the process that holds it.
+MEMORY_BUDGET = "spark.landfall.memoryBudget"
+_DEFAULT_MEMORY_BUDGET = 2**30
+
 
 class TooLargeError(RuntimeError):
-    """Something that has to fit in one process, such as a model's list of classes, does not."""
+    """Something that has to fit in one process is over the memory budget."""
+
+
+class Measured(NamedTuple):
+    frame: DataFrame
+    rows: int
+    bytes: int
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -58,7 +69,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="landfall-")
+        folder = files.join(tempfile.gettempdir(), f"landfall-{uuid.uuid4().hex}")
+        files.make_temporary_folder(spark, folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -77,9 +89,9 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def write_table(frame: DataFrame, path: str) -> DataFrame:
+def write_table(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write ``frame`` as Parquet in place of any earlier table at ``path`` and return the written table."""
-    files.replacing(frame, path).parquet(path)
+    files.replacing(frame, path, partition_by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -98,12 +110,35 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
-    """All rows of a summary that must be small. More than ``limit`` is an error, never a shortened result."""
-    rows = frame.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise TooLargeError(f"Found more than {limit:,} {what}")
-    return rows
+def _value_bytes(field: StructField) -> Column:
+    if isinstance(field.dataType, StringType | BinaryType):
+        return 8 + F.zeroifnull(F.octet_length(field.name))
+    if isinstance(field.dataType, ArrayType | MapType | StructType):
+        # As JSON, a number of eight bytes takes at least two characters.
+        return 8 + 4 * F.zeroifnull(F.octet_length(F.to_json(field.name))).cast("long")
+    return F.lit(8)
+
+
+def measure(frame: DataFrame) -> Measured:
+    """Compute ``frame`` once into the shared folder, and have the executors count its rows and bytes."""
+    stored = frame if frame.isLocal() else checkpoint(frame)
+    plain = stored.toDF(*(f"column_{place}" for place in range(len(frame.columns))))
+    row_bytes = sum(map(_value_bytes, plain.schema), F.lit(0).cast("long"))
+    return Measured(stored, *plain.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).collect()[0])
+
+
+def require_memory(spark: SparkSession, needed: int, what: str) -> None:
+    """Raise ``TooLargeError`` if ``needed`` bytes are more than the session's ``MEMORY_BUDGET`` setting allows."""
+    budget = int(spark.conf.get(MEMORY_BUDGET, str(_DEFAULT_MEMORY_BUDGET)))
+    if needed > budget:
+        raise TooLargeError(f"The {what} take {needed:,} bytes; raise {MEMORY_BUDGET}, which is {budget:,}")
+
+
+def collect_bounded(frame: DataFrame, what: str) -> list[Row]:
+    """All rows of a summary, once they are known to fit the memory budget. A result is never shortened to fit."""
+    measured = measure(frame)
+    require_memory(frame.sparkSession, measured.bytes, what)
+    return measured.frame.collect()
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence] | pa.Table, schema: StructType | str) -> DataFrame:

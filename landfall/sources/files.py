@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 # Has Spark leave the mark that ``is_finished`` looks for. Some clusters turn it off.
 MARK_WHEN_FINISHED = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 # The names that a finished or broken-off Spark write leaves in its folder.
-_WRITTEN_BY_SPARK = "{part-*,_*,.*.crc,.spark-staging-*}"
+_WRITTEN_BY_SPARK = ("part-*", "_*", ".*.crc", ".spark-staging-*")
 
 
 def join(folder: str, *names: str) -> str:
@@ -46,20 +46,28 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or below ``path``."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def is_finished(spark: SparkSession, table: str) -> bool:
     """Whether Spark completed a write to ``table``."""
     return exists(spark, join(table, "_SUCCESS"))
 
 
-def replacing(frame: DataFrame, path: str) -> DataFrameWriter:
+def replacing(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrameWriter:
     """A writer that takes the place of an earlier table at ``path``. Anything else that lies there is an error."""
     spark = frame.sparkSession
     system, location = _locate(spark, path)
     if system.exists(location):
-        written = system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(_WRITTEN_BY_SPARK))
+        names = [*_WRITTEN_BY_SPARK, f"{partition_by}=*"] if partition_by else _WRITTEN_BY_SPARK
+        written = system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter("{" + ",".join(names) + "}"))
         if system.isFile(location) or len(written) < len(system.listStatus(location)):
             raise FileExistsError(f"{path} holds files that are not part of a written table; choose another output")
-    return frame.write.mode("overwrite").option(MARK_WHEN_FINISHED, True)
+    writer = frame.write.mode("overwrite").option(MARK_WHEN_FINISHED, True)
+    return writer.partitionBy(partition_by).option("partitionOverwriteMode", "static") if partition_by else writer
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

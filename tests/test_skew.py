@@ -8,12 +8,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.operators import joins
-from landfall.operators.joins import Lookup, salted_join
-from landfall.operators.ordering import number_rows
+from landfall.operators.joins import HotKeys, Lookup, salted_join
+from landfall.operators.ordering import number_rows, with_running_totals
 from landfall.operators.profiling import profile_columns
 from landfall.operators.quantiles import aggregate_with_median, exact_quantiles
 from landfall.operators.splits import ordered_split, random_side, with_stratified_folds
@@ -46,10 +46,34 @@ def test_a_hot_key_whose_rows_all_hash_alike_gains_no_unmatched_rows(spark, as_i
     assert_same(salted_join(copies, names, ["key"], "right"), copies.join(names, "key", "right"))
 
 
-def test_hot_keys_beyond_the_listed_ones_are_still_joined(spark, as_if_huge, monkeypatch):
-    monkeypatch.setattr(joins, "MOST_HOT_KEYS", 2)
-    many, few = spark.range(500).selectExpr("id % 5 AS key", "id AS n"), spark.range(5).toDF("key")
-    assert_same(salted_join(many, few, ["key"]), many.join(few, "key"))
+def test_hot_keys_that_are_too_many_to_broadcast_are_all_split(spark, events, as_if_huge):
+    many, few = events.selectExpr("if(key = 7, 7, n % 40) AS key", "n", "x"), spark.range(50).toDF("key")
+    hot = HotKeys.of(many, ["key"])
+    assert hot.lookup.local is None and hot.mark(many, F.xxhash64("n")).where("_pieces > 1").count() == 3000
+    joined = salted_join(many, few, ["key"], "right")
+    assert_same(joined, many.join(few, "key", "right"))
+    assert largest_partition_share(joined) < 0.2
+    assert_same(aggregate_with_median(many, "key", "x", "m"), many.groupBy("key").agg(F.median("x").alias("m")))
+
+
+def test_a_large_table_is_computed_once_and_never_collected(spark, monkeypatch):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    wide = spark.range(20).selectExpr("repeat('x', 1000000) AS text").mapInArrow(count_rows, "text string")
+    monkeypatch.setattr(type(wide), "toArrow", None)
+    lookup = Lookup.of(wide)
+    assert lookup.local is None and lookup.count() == computed.value == 20
+
+
+def test_running_totals_equal_a_window_over_each_whole_group(events, as_if_huge):
+    known = events.where("key < 10")
+    expected = known.withColumn("so_far", F.sum("x").over(Window.partitionBy("key").orderBy("n")))
+    assert_same(with_running_totals(known, {"so_far": "x"}, ["n"], ["key"]).select(expected.columns), expected)
 
 
 def test_a_table_is_broadcast_only_within_both_bounds(spark, monkeypatch):

@@ -8,7 +8,20 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DoubleType, FloatType, NumericType, StringType
+from pyspark.sql.types import (
+    AnsiIntervalType,
+    BinaryType,
+    BooleanType,
+    DataType,
+    DateType,
+    DoubleType,
+    FloatType,
+    NumericType,
+    StringType,
+    TimestampNTZType,
+    TimestampType,
+    TimeType,
+)
 
 from landfall.functions.basics import column
 from landfall.functions.dates import epoch_seconds
@@ -17,7 +30,14 @@ from landfall.operators.columns import columns_of_type
 from landfall.schemas import NO_TEXT, UNKNOWN
 
 # What stands for a missing value of each type once a table is filled.
-FILL_VALUES = {StringType: NO_TEXT, DateType: "1970-01-01", NumericType: -1}
+FILL_VALUES = {
+    (StringType, BinaryType): NO_TEXT,
+    (DateType, TimestampNTZType): "1970-01-01",
+    TimestampType: "1970-01-01T00:00:00Z",
+    TimeType: "00:00:00",
+    BooleanType: False,
+    (NumericType, AnsiIntervalType): -1,
+}
 
 
 def nans_to_null(frame: DataFrame) -> DataFrame:
@@ -52,10 +72,9 @@ def replace_marker(
 
 
 def fill_value(data_type: DataType) -> Column:
-    for kind, value in FILL_VALUES.items():
-        if isinstance(data_type, kind):
-            return F.lit(value).cast(data_type)
-    raise TypeError(f"There is no fill value for {data_type.simpleString()}")
+    """Null for a type that has none: arrays, maps, structs, and decimals with no digit before the point."""
+    value = next((value for kind, value in FILL_VALUES.items() if isinstance(data_type, kind)), None)
+    return F.lit(value).try_cast(data_type)
 
 
 def fill_by_type(frame: DataFrame, keep: Collection[str] = ()) -> DataFrame:

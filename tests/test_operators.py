@@ -8,9 +8,11 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from landfall.operators import cleaning, columns
 from landfall.operators.encoding import MeanFlags, OneHot, Standardizer
+from landfall.operators.profiling import profile_columns
 from landfall.operators.vocabulary import (
     empty_dictionary,
     extend_dictionary,
@@ -18,7 +20,7 @@ from landfall.operators.vocabulary import (
     open_dictionary,
     sorted_vocabulary,
 )
-from landfall.runtime import TooLargeError, collect_bounded, local_frame, write_table
+from landfall.runtime import MEMORY_BUDGET, TooLargeError, collect_bounded, local_frame, write_table
 from tests.compare import tuples
 from tests.made_up import ODD_TEXTS
 
@@ -132,7 +134,29 @@ def test_a_vocabulary_with_a_value_per_row_is_applied_whole(spark, as_if_huge):
     assert tuples(coded, "n") == [(n, codes[x], codes[y]) for n, x, y in rows]
 
 
-def test_too_many_rows_to_collect_is_an_error_and_not_a_shorter_result(spark):
-    assert len(collect_bounded(spark.range(5), 5, "things")) == 5
-    with pytest.raises(TooLargeError, match="more than 4 things"):
-        collect_bounded(spark.range(5), 4, "things")
+def test_passing_the_memory_budget_is_an_error_and_not_a_shorter_result(spark):
+    session = spark.newSession()
+    session.conf.set(MEMORY_BUDGET, 40)
+    assert len(collect_bounded(session.range(5), "things")) == 5
+    with pytest.raises(TooLargeError, match=f"The things take 48 bytes; raise {MEMORY_BUDGET}"):
+        collect_bounded(session.range(6), "things")
+
+
+def test_every_atomic_type_is_filled_and_any_type_is_profiled(spark):
+    values = {
+        "flag": "true",
+        "moment": "timestamp_seconds(5)",
+        "wall_clock": "TIMESTAMP_NTZ '2014-01-05 10:30:00'",
+        "bytes": "X'41'",
+        "pause": "INTERVAL 3 SECONDS",
+        "amount": "1.5BD",
+        "nested": "map('a', array(1))",
+    }
+    frame = spark.range(2).selectExpr(*(f"if(id = 0, {value}, NULL) AS {name}" for name, value in values.items()))
+    filled = cleaning.fill_by_type(frame)
+    expected = (False, 0, datetime.datetime(1970, 1, 1), b"-NONE-", datetime.timedelta(seconds=-1), -1, None)
+    assert tuples(filled.withColumn("moment", F.unix_seconds("moment")), "flag")[0] == expected
+    before, after = ({row.column_name: row for row in profile_columns(own).collect()} for own in (frame, filled))
+    assert {(row.missing, row.filled) for row in before.values()} == {(1, 0)}
+    assert {name: row.filled for name, row in after.items()} == dict.fromkeys(values, 1) | {"nested": 0}
+    assert (after["flag"].kind, after["flag"].min_text, after["moment"].kind) == ("boolean", "false", "timestamp")

@@ -8,17 +8,18 @@ the busiest account to a few rows per task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions import durations
 from landfall.operators.columns import ORIGIN, rename_columns
-from landfall.operators.joins import Lookup
+from landfall.operators.joins import HotKeys, Lookup
 from landfall.operators.pivots import Pivot, measure_columns, pivot_cells
 from landfall.operators.quantiles import aggregate_with_median, exact_quantiles
 from landfall.operators.vocabulary import column_name, column_values, first_seen_vocabulary
-from landfall.runtime import checkpoint, scratch_path, write_table
+from landfall.runtime import checkpoint, scratch_path, stage, write_table
 from landfall.schemas import LABEL, LOG_CATEGORIES, ROW_NO
 from landfall.sources import files
 from landfall.sources.inputs import Inputs
@@ -63,10 +64,30 @@ def category_cells(log: DataFrame, columns: Sequence[str] = LOG_CATEGORIES) -> D
     )
 
 
-def duration_statistics(log: DataFrame) -> DataFrame:
-    """One row per user with all ``DURATION_STATISTICS``."""
-    running = durations.named(durations.running_statistics(F.col(SECS)))
-    return aggregate_with_median(log.select("id", SECS), "id", SECS, f"{SECS}_median", *running)
+@dataclass(frozen=True)
+class LogSummary:
+    """What one scan of the log gives, stored: its category ``cells``, and its ``users`` with their ``log_rows``."""
+
+    log: DataFrame
+    cells: DataFrame
+    users: DataFrame
+
+    @classmethod
+    def of(cls, log: DataFrame, columns: Sequence[str] = LOG_CATEGORIES) -> LogSummary:
+        # A category that every row has counts each user's rows in the same aggregation.
+        stored = stage(category_cells(log.withColumn("every_row", F.lit("")), [*columns, "every_row"]))
+        is_total = F.col("feature") == "every_row"
+        return cls(log, stored.where(~is_total), stored.where(is_total).selectExpr("id", "bigint(value) AS log_rows"))
+
+    def headings(self) -> DataFrame:
+        """Each ``feature`` and ``category`` that occurs."""
+        return self.cells.select("feature", "category").distinct()
+
+    def duration_statistics(self) -> DataFrame:
+        """One row per user with all ``DURATION_STATISTICS``, from a second scan that knows the busy accounts."""
+        running = durations.named(durations.running_statistics(F.col(SECS)))
+        busy = HotKeys.among(self.users, ["id"], "log_rows")
+        return aggregate_with_median(self.log.select("id", SECS), "id", SECS, f"{SECS}_median", *running, hot=busy)
 
 
 def per_user(cells: DataFrame) -> GroupedData:
@@ -75,14 +96,14 @@ def per_user(cells: DataFrame) -> GroupedData:
     return cells.repartition("id").groupBy("id")
 
 
-def session_profile(log: DataFrame) -> DataFrame:
+def session_profile(log: LogSummary) -> DataFrame:
     """One row per user: a map of cells for each category column, ``most_used_device`` and ``DURATION_STATISTICS``."""
     cell = F.struct("category", "value")
     maps = [
         F.map_from_entries(F.sort_array(F.collect_list(F.when(F.col("feature") == name, cell)))).alias(name)
         for name in LOG_CATEGORIES
     ]
-    profile = duration_statistics(log).join(per_user(category_cells(log)).agg(*maps), "id", "left")
+    profile = log.duration_statistics().join(per_user(log.cells).agg(*maps), "id", "left")
     device = F.array_max(F.map_keys("device_type")).alias("most_used_device")
     return profile.select("id", *LOG_CATEGORIES, device, *DURATION_STATISTICS)
 
@@ -97,16 +118,15 @@ def profile_cells(profile: DataFrame) -> DataFrame:
 
 def pivot_log(log: DataFrame, columns: Sequence[str] = LOG_CATEGORIES) -> Pivot:
     """One row per user of the log and one column per value of ``columns``; null where the user has no such row."""
-    values = column_values(log, columns).distinct()
-    headings = values.select(column_name(columns).alias("feature"), F.col("value").alias("category"))
+    summary = LogSummary.of(log, columns)
     suffixes = {name: "sum" if name == TIMED_CATEGORY else "count" for name in columns}
-    table, catalogue = pivot_cells(category_cells(log, columns), "id", headings, suffixes)
-    return Pivot(log.select("id").distinct().join(table, "id", "left"), catalogue)
+    table, catalogue = pivot_cells(summary.cells, "id", summary.headings(), suffixes)
+    return Pivot(summary.users.select("id").join(table, "id", "left"), catalogue)
 
 
 def run_session_features(inputs: Inputs, output: str) -> DataFrame:
     """Summarise the action log into the table ``profile``, with one row per user."""
-    return write_table(session_profile(read_user_log(inputs)), files.join(output, "profile"))
+    return write_table(session_profile(LogSummary.of(read_user_log(inputs))), files.join(output, "profile"))
 
 
 def session_features(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,14 +23,18 @@ CALENDAR_NUMBERS = (
 )
 
 
-def with_calendar_features(users: DataFrame) -> DataFrame:
-    """Replace the two raw time columns by ``first_active``, the ``WEEKDAYS`` and the ``CALENDAR_NUMBERS``."""
+def with_calendar_features(users: DataFrame, nanoseconds: bool = False) -> DataFrame:
+    """Replace the two raw time columns by ``first_active``, the ``WEEKDAYS`` and the ``CALENDAR_NUMBERS``.
+
+    The first activity is read as the digits of a time or, on request, as ``nanoseconds`` since 1970.
+    """
+    parsed = dates.parse_numeric_timestamp(F.col("timestamp_first_active"), "ns" if nanoseconds else "digits")
     created, first_active = F.col("date_account_created"), F.col("first_active")
     features = {}
     for event, day in {"account_created": created, "first_active": dates.utc_date(first_active)}.items():
         features |= {f"weekday_{event}": dates.weekday_code(day)} | dates.calendar_parts(day, event)
     return (
-        users.withColumn("first_active", dates.parse_numeric_timestamp(F.col("timestamp_first_active")))
+        users.withColumn("first_active", parsed)
         .withColumns(features | {"time_lag": dates.day_lag(created, first_active)})
         .drop("date_account_created", "timestamp_first_active")
     )

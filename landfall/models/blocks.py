@@ -12,18 +12,20 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from functools import reduce
 from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
+from pyspark.serializers import BatchedSerializer, CPickleSerializer
 from pyspark.sql import DataFrame, SparkSession
 
 Sum = TypeVar("Sum")
 
 MOST_ROWS_PER_TASK = 500_000
-# The most partial sums that one task, or the application itself, has to merge.
-FAN_IN = 32
+# About how many partial sums one task, or the application itself, has to merge.
+FAN_IN = 16
 _MOST_TRACKED_OBJECTS = 20_000
 
 
@@ -48,6 +50,11 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def keep(blocks: RDD) -> RDD:
+    """Cache the blocks, pickled one by one. ``RDD.zip`` would otherwise unpack and repack both sides on every pass."""
+    return blocks._reserialize(BatchedSerializer(CPickleSerializer(), 1)).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 @contextmanager
 def cached_blocks(frame: DataFrame, rows: int, key: str, pack: Callable[[pa.RecordBatch], Any]) -> Iterator[RDD]:
     """Spread ``frame`` evenly by its ``key`` column and keep ``pack`` of each batch for the length of a block."""
@@ -57,7 +64,7 @@ def cached_blocks(frame: DataFrame, rows: int, key: str, pack: Callable[[pa.Reco
             yield pa.record_batch({"block": [pickle.dumps(pack(batch))]})
 
     packed = frame.repartition(task_count(frame.sparkSession, rows), key).mapInArrow(pack_batches, "block binary")
-    blocks = packed.rdd.map(lambda row: pickle.loads(row.block)).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = keep(packed.rdd.map(lambda row: pickle.loads(row.block)))
     try:
         yield blocks
     finally:
@@ -70,27 +77,20 @@ def _freeze_imports() -> None:
         gc.freeze()
 
 
-def sum_over(blocks: RDD, measure: Callable[[Any], Sum], merge: Callable[[list[Sum]], Sum], large: bool = False) -> Sum:
-    """One pass: ``measure`` every block and ``merge`` the results, first inside each task and then up a tree.
+def sum_over(blocks: RDD, measure: Callable[[Any], Sum], merge: Callable[[list[Sum]], Sum]) -> Sum:
+    """One pass: ``measure`` every block and ``merge`` the results, first inside each task and then up a tree."""
+    depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), FAN_IN)))
+    # Sparse sums merge faster many at a time, but those that are left waiting have to travel up the tree.
+    most_waiting = FAN_IN if depth == 1 else 2
 
-    The last few partial sums are collected, unless they are ``large``: then one more stage merges them into one.
-    """
+    def merged(parts: list[Sum]) -> list[Sum]:
+        return [merge(parts)] if len(parts) > 1 else parts
 
-    def merge_all(parts: Iterable[Sum]) -> list[Sum]:
-        waiting = []
-        for part in parts:
-            waiting.append(part)
-            if len(waiting) == FAN_IN:
-                waiting = [merge(waiting)]
-        return [merge(waiting)] if len(waiting) > 1 else waiting
+    def gather(waiting: list[Sum], more: list[Sum]) -> list[Sum]:
+        return waiting + more if len(waiting + more) <= most_waiting else merged(waiting + more)
 
-    def measure_all(own: Iterable[Any]) -> list[Sum]:
+    def measure_all(own: Iterable[Any]) -> Iterator[list[Sum]]:
         _freeze_imports()
-        return merge_all(map(measure, own))
-
-    partial, tasks = blocks.mapPartitions(measure_all), blocks.getNumPartitions()
-    while tasks > (1 if large else FAN_IN):
-        tasks = math.ceil(tasks / FAN_IN)
-        addressed = partial.mapPartitionsWithIndex(lambda task, own: ((task // FAN_IN, part) for part in own))
-        partial = addressed.partitionBy(tasks, int).values().mapPartitions(merge_all)
-    return merge_all(partial.collect())[0]
+        yield merged(reduce(gather, ([measure(block)] for block in own), []))
+
+    return merged(blocks.mapPartitions(measure_all).treeAggregate([], gather, gather, depth))[0]

@@ -1,7 +1,7 @@
 """The two classifiers that Spark ML lacks, as stages for its ``Pipeline``, ``CrossValidator`` and evaluators.
 
-Like Spark ML's own, they take a feature vector and a class index, and can be saved and loaded. They also need a unique
-``keyCol``, from which all random draws are made.
+Like Spark ML's own, they take a feature vector (or an array of numbers) and a class index, and can be saved and loaded.
+They also need a unique ``keyCol``, from which all random draws are made.
 """
 
 from __future__ import annotations
@@ -17,7 +17,9 @@ from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasPredictionCo
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from landfall.functions.basics import sparse_map
 from landfall.functions.ranking import best_label, score_of
 from landfall.models.base import PROBABILITIES
 from landfall.models.boosting import BoostedTrees, BoostingSettings
@@ -38,14 +40,13 @@ class _Stage(HasFeaturesCol, HasPredictionCol, DefaultParamsReadable, DefaultPar
         super().__init__()
         self._set(**params)
 
-    def _values(self) -> Column:
-        return vector_to_array(F.col(self.getFeaturesCol()))
+    def _values(self, dataset: DataFrame) -> Column:
+        name = self.getFeaturesCol()
+        is_array = isinstance(dataset.schema[name].dataType, ArrayType)
+        return F.col(name).cast("array<double>") if is_array else vector_to_array(F.col(name))
 
-    def _value_map(self) -> Column:
-        return F.map_from_entries(F.transform(self._values(), lambda value, place: F.struct(place, value)))
-
-    def _value_columns(self, width: int) -> dict[str, Column]:
-        return {f"_value_{place}": self._values()[place] for place in range(width)}
+    def _value_columns(self, dataset: DataFrame, width: int) -> dict[str, Column]:
+        return {f"_value_{place}": self._values(dataset)[place] for place in range(width)}
 
 
 class _Classifier(_Stage, HasLabelCol, Estimator):
@@ -87,12 +88,12 @@ class BoostedTreesModel(_Fitted, HasProbabilityCol):
             self.getProbabilityCol(): array_to_vector(by_index),
             self.getPredictionCol(): best_label(scores, model.labels).cast("double"),
         }
-        scored = dataset.withColumn(PROBABILITIES, model.probabilities(self._value_map()))
+        scored = dataset.withColumn(PROBABILITIES, model.probabilities(sparse_map(self._values(dataset))))
         return scored.withColumns(outputs).drop(*{PROBABILITIES} - outputs.keys())
 
 
 class BoostedTreesClassifier(_Classifier, HasProbabilityCol):
-    """Gradient-boosted trees for any number of classes. NaN in the vector is a missing value."""
+    """Gradient-boosted trees for any number of classes. NaN or null among the features is a missing value."""
 
     _defaults = BoostingSettings()
     rounds = _param("rounds", "number of trees per class", TypeConverters.toInt)
@@ -102,9 +103,10 @@ class BoostedTreesClassifier(_Classifier, HasProbabilityCol):
     feature_share = _param("feature_share", "share of the features that each tree may use")
     l2_penalty = _param("l2_penalty", "penalty on squared leaf values")
     min_child_weight = _param("min_child_weight", "least summed Hessian of a node")
+    max_bins = _param("max_bins", "most bins into which a feature's values are sorted", TypeConverters.toInt)
 
     def _fit(self, dataset: DataFrame) -> BoostedTreesModel:
-        rows = self._training_rows(dataset, {"features": self._value_map()})
+        rows = self._training_rows(dataset, {"features": sparse_map(self._values(dataset))})
         model = BoostedTrees.fit(rows, "key", "label", self._settings())
         return self._copyValues(BoostedTreesModel(fitted=json.dumps(model.to_document())))
 
@@ -114,7 +116,7 @@ class KernelSvmModel(_Fitted):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         model = KernelSvm.from_document(self._document())
-        values = self._value_columns(len(model.scaler.moments))
+        values = self._value_columns(dataset, len(model.scaler.moments))
         predicted = model.prediction().cast("double")
         return dataset.withColumns(values).withColumn(self.getPredictionCol(), predicted).drop(*values)
 
@@ -127,8 +129,9 @@ class KernelSvmClassifier(_Classifier):
     gamma = _param("gamma", "the kernel's inverse squared width; by default 1 / features")
     landmarks = _param("landmarks", "number of rows through which the kernel is approximated", TypeConverters.toInt)
     max_passes = _param("max_passes", "most passes over the rows", TypeConverters.toInt)
+    tolerance = _param("tolerance", "share of its objective by which a finished pair of classes may still improve")
 
     def _fit(self, dataset: DataFrame) -> KernelSvmModel:
-        values = self._value_columns(dataset.agg(F.max(F.size(self._values()))).first()[0] or 1)
+        values = self._value_columns(dataset, dataset.agg(F.max(F.size(self._values(dataset)))).first()[0] or 1)
         model = KernelSvm.fit(self._training_rows(dataset, values), list(values), "label", ["key"], self._settings())
         return self._copyValues(KernelSvmModel(fitted=json.dumps(model.to_document())))

@@ -39,6 +39,7 @@ def test_a_saved_boosting_pipeline_gives_the_plain_models_probabilities_by_class
     assert all(row.probability[int(row.prediction)] == max(row.probability) for row in rows)
 
 
+@pytest.mark.filterwarnings("ignore::landfall.models.svm.ConvergenceWarning")
 def test_cross_validation_finds_a_kernel_that_separates_rings(spark, tmp_path):
     (frame, assembler), (unseen, _) = (as_columns(spark, *rings(300, seed, noise=0.1)) for seed in (4, 5))
     svm = KernelSvmClassifier(landmarks=40, max_passes=15, predictionCol="ring")
@@ -52,6 +53,17 @@ def test_cross_validation_finds_a_kernel_that_separates_rings(spark, tmp_path):
     assert accuracy.evaluate(KernelSvmModel.load(str(tmp_path / "model")).transform(assembler.transform(unseen))) > 0.95
 
 
+def test_arrays_with_nulls_are_taken_as_they_are(spark):
+    x, y = planted(200)
+    vectors = np.where(np.isnan(x), None, x).tolist()
+    frame = local_frame(spark, zip(range(200), y, vectors), "id long, label_code int, features array<double>")
+    scored = BoostedTreesClassifier(labelCol="label_code", rounds=2, max_depth=2).fit(frame).transform(frame)
+    plain = BoostedTrees.fit(as_frame(spark, x, y), "id", "y", BoostingSettings(rounds=2, max_depth=2))
+    expected = probabilities(plain, as_frame(spark, x, y))
+    assert np.array([row.probability.toArray() for row in scored.orderBy("id").collect()]) == pytest.approx(expected)
+    assert np.array_equal(probabilities(plain, frame), expected)
+
+
 def test_a_label_that_is_no_class_index_is_refused(spark):
     frame, assembler = as_columns(spark, np.ones((2, 1)), np.array([0, 1.5]))
     with pytest.raises(SparkRuntimeException, match="Labels must be whole numbers"):

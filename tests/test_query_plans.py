@@ -8,7 +8,20 @@ import pytest
 from pyspark.sql import DataFrame
 
 from landfall.models.naive_bayes import NaiveBayes
-from landfall.plans import attribute_models, clustering, evaluation, features, sessions, submissions, user_actions
+from landfall.models.svm import SvmSettings
+from landfall.operators import joins
+from landfall.plans import (
+    attribute_models,
+    clustering,
+    evaluation,
+    features,
+    sessions,
+    submissions,
+    support_vectors,
+    user_actions,
+)
+from landfall.plans.steps import sessions as session_steps
+from landfall.runtime import stage
 from landfall.sources.inputs import Inputs
 
 
@@ -34,8 +47,9 @@ def test_scans_read_only_the_needed_columns_and_get_the_filters(spark, inputs, p
 
 
 def test_feature_plans_stay_in_the_jvm_and_out_of_single_tasks(spark, inputs, plan):
-    users, log = inputs.all_users(features.USER_COLUMNS), sessions.read_user_log(inputs)
+    users, log = inputs.all_users(features.USER_COLUMNS), sessions.LogSummary.of(sessions.read_user_log(inputs))
     frames = [
+        sessions.category_cells(log.log),
         features.FeatureLayout.fit(users, log).pack(users, log),
         user_actions.user_action_rows(spark, inputs.folder),
         user_actions.ordered_holdout(spark, inputs.folder),
@@ -49,3 +63,46 @@ def test_scoring_and_ranking_need_no_shuffle_join_or_python(inputs, plan):
     model = attribute_models.AttributeModel.fit(attribute_models.training_users(inputs), NaiveBayes)
     ranked = submissions.rank_destinations(model, attribute_models.users_to_score(inputs))
     assert not re.search("Exchange|Join|Python", plan(ranked))
+
+
+@pytest.fixture
+def counting_scans(spark, monkeypatch):
+    """A way to wrap a table so that each scan of it adds 1 to the accumulator. Some accounts count as busy."""
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 200)
+    scans = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        scans.add(1)
+        yield from batches
+
+    return lambda frame: frame.coalesce(1).mapInArrow(counted, frame.schema), scans
+
+
+@pytest.mark.parametrize(
+    ("query", "expected"),
+    [
+        (sessions.session_features, 2),
+        (features.user_features, 2),
+        (session_steps.duration_medians, 2),
+        (sessions.session_wide_table, 1),
+        (session_steps.action_type_counts, 1),
+        (user_actions.random_holdout, 2),
+    ],
+)
+def test_the_log_is_scanned_at_most_twice(spark, sample_folder, counting_scans, monkeypatch, query, expected):
+    (wrap, scans), read = counting_scans, Inputs.read
+
+    def read_counted(inputs, table, *arguments):
+        frame = read(inputs, table, *arguments)
+        return wrap(frame) if table == "session_log" else frame
+
+    monkeypatch.setattr(Inputs, "read", read_counted)
+    query(spark, sample_folder).collect()
+    assert scans.value == expected
+
+
+def test_the_staged_pairs_are_scanned_six_times(inputs, counting_scans, monkeypatch, tmp_path):
+    wrap, scans = counting_scans
+    monkeypatch.setattr(user_actions, "stage", lambda frame: wrap(stage(frame)))
+    support_vectors.run_svm_holdout(inputs, str(tmp_path), settings=SvmSettings(landmarks=8, tolerance=0.1))
+    assert scans.value == 6

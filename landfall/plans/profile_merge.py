@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions import durations
-from landfall.operators.joins import Lookup
 from landfall.plans.sessions import SECS, most_used_device, read_user_log
-from landfall.runtime import local_frame, scratch_path, write_table
+from landfall.runtime import local_frame, scratch_path, stage, write_table
 from landfall.sources import files
 from landfall.sources.deliveries import SESSION_FILES, load_files
 from landfall.sources.inputs import Inputs
@@ -50,10 +49,10 @@ def add_partial_profiles(new: DataFrame, stored: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class StoredProfile:
-    """The table ``profile`` under ``folder``, and for each of its steps the files merged up to then.
+    """The table ``profile`` under ``folder``, and for each of its steps the lines that it merged.
 
-    A step's list of files is written first and counts only once the step itself is stored. So a stop at any moment
-    leaves a file either merged and listed or neither.
+    A step's list of lines is written first and counts only once the step itself is stored. So a stop at any moment
+    leaves a line either merged and listed or neither.
     """
 
     spark: SparkSession
@@ -69,22 +68,26 @@ class StoredProfile:
     def start(self, log: DataFrame) -> None:
         self.table.upsert(partial_profile(log), 0)
 
-    def merged_files(self) -> DataFrame:
-        last_step = self.table.next_step() - 1
-        if last_step < 1:
-            return local_frame(self.spark, [], "file_name string")
-        return self.spark.read.parquet(files.join(self._merge_folder(last_step), "files"))
+    def merged_lines(self) -> DataFrame:
+        """Per ``file_name`` and ``block`` of 64 line numbers, the ``bits`` of the lines that one step merged."""
+        lists = [files.join(self._merge_folder(step), "lines") for step in range(1, self.table.next_step())]
+        schema = "file_name string, block long, bits long"
+        return self.spark.read.schema(schema).parquet(*lists) if lists else local_frame(self.spark, [], schema)
 
     def merge(self, lines: DataFrame) -> None:
-        """Merge the whole files among ``lines`` that are not merged yet. Their bad lines go to a quarantine."""
-        step, known = self.table.next_step(), self.merged_files()
+        """Merge the ``lines`` that are not merged yet, also late ones of a known file. Bad lines go to a quarantine."""
+        step = self.table.next_step()
         if step == 0:
             raise ValueError(f"There is no profile to merge into at {self.folder}")
-        fresh = Lookup.of(lines.select("file_name").distinct().join(known, "file_name", "anti"))
-        if not fresh.count():
+        block, bit = F.shiftright("line_no", 6), F.expr("shiftleft(1L, int(line_no & 63))")
+        known = self.merged_lines().withColumnRenamed("file_name", "known_file")
+        is_known = (F.col("file_name") == F.col("known_file")) & (block == F.col("block"))
+        fresh = stage(lines.join(known, is_known & (F.col("bits").bitwiseAND(bit) != 0), "anti"))
+        if fresh.isEmpty():
             return
-        load = load_files(fresh.attach_to(lines, ["file_name"], "inner"), SESSION_FILES, self._merge_folder(step))
-        write_table(known.unionByName(fresh.frame), files.join(self._merge_folder(step), "files"))
+        load = load_files(fresh, SESSION_FILES, self._merge_folder(step))
+        listed = fresh.groupBy("file_name", block.alias("block")).agg(F.bit_or(bit).alias("bits"))
+        write_table(listed, files.join(self._merge_folder(step), "lines"))
         log = load.accepted.withColumnRenamed("user_id", "id").where(F.col("id").isNotNull())
         self.table.upsert(add_partial_profiles(partial_profile(log), self.table.read()), step)
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from urllib.parse import urlsplit
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DoubleType, LongType, StringType, StructField, StructType
@@ -50,10 +53,11 @@ def read_csv(
 
     ``skip_spaces`` drops the spaces after each comma. ``multi_line`` allows line breaks inside quotes, at the price of
     one task per file. If the files have no column called ``order_column``, it numbers the records from 1, by file
-    name and place in the file. A value that does not fit its declared type fails the job; files that may hold such
-    values belong in ``landfall.sources.deliveries``.
+    name and place in the file. A record with too few or too many fields, or a value that does not fit its declared
+    type, fails the job; files that may hold such records belong in ``landfall.sources.deliveries``.
     """
-    raw = spark.read.csv(
+    # A parser that skips unwanted columns cannot tell how many fields a record has.
+    raw = spark.read.options(mode="FAILFAST", columnPruning=False).csv(
         path, header=True, enforceSchema=False, escape='"', ignoreLeadingWhiteSpace=skip_spaces, multiLine=multi_line
     )
     derive_order = order_column is not None and order_column not in raw.columns
@@ -69,11 +73,24 @@ def read_csv(
     return numbered.select(*map(column, dict.fromkeys([*types.names, order_column])))
 
 
+def _name_below(spark: SparkSession, path: str, file: Column) -> Column:
+    """What follows, in the URI ``file``, the deepest folder that ``path`` names without wildcards."""
+    fixed = re.match(r"[^*?\[{]*", path)[0]
+    if fixed != path or files.is_file(spark, path):
+        fixed = fixed[: fixed.rfind("/") + 1] or "."
+    depth = urlsplit(files.to_uri(spark, fixed)).path.rstrip("/").count("/")
+    below = F.regexp_replace(file, rf"^[^/]*:(?://[^/]*)?+/(?:[^/]+/){{{depth}}}", "")
+    return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name``, ``line_no`` from 1 and ``line_text`` of text files. Large files are read in splits."""
-    lines = spark.read.text(path).select("_metadata.file_name", F.col("value").alias("line_text"), *_file_place())
+    """``file_name``, ``line_no`` from 1 and ``line_text`` of text files. Large files are read in splits.
+
+    A file is named by its path below the input's folder, so that equal names in different subfolders stay apart.
+    """
+    lines = spark.read.text(path, recursiveFileLookup=True).select(F.col("value").alias("line_text"), *_file_place())
     numbered = number_runs(lines, ["_split"], "line_no", start=1, within=["_file"]).frame
-    return numbered.select("file_name", "line_no", "line_text")
+    return numbered.select(_name_below(spark, path, F.col("_file")).alias("file_name"), "line_no", "line_text")
 
 
 def write_csv(frame: DataFrame, path: str) -> None:

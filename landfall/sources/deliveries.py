@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from landfall.functions.csv_fields import null_if_token, parse_strictly, split_fields
-from landfall.runtime import write_table
+from landfall.runtime import stage, write_table
 from landfall.schemas import LOG_RECORD, USER_RECORD
 from landfall.sources import files
 from landfall.sources.csv_files import INFERRED_TYPES, fits
@@ -94,9 +94,12 @@ def sort_out(checked: DataFrame, layout: FileLayout) -> Load:
 def load_files(lines: DataFrame, layout: FileLayout, output: str) -> Load:
     """Write ``accepted`` and ``quarantine`` under ``output``, in place of earlier ones, and return both tables.
 
-    Copies of a line share its fate, so each table drops its own. Every line is then shuffled once and none is cached.
+    Every line is parsed once, into a scratch table in which an accepted line no longer has its text. Copies of a line
+    share its fate, so each table drops its own.
     """
-    accepted, rejected = map(distinct_lines, sort_out(check_lines(lines, layout), layout))
+    text_if_rejected = F.when(F.col("status") != ACCEPTED, F.col("line_text"))
+    checked = check_lines(lines, layout).withColumn("line_text", text_if_rejected)
+    accepted, rejected = map(distinct_lines, sort_out(stage(checked), layout))
     quarantine = write_table(rejected, files.join(output, "quarantine"))
     return Load(write_table(accepted, files.join(output, "accepted")), quarantine)
 

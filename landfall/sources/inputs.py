@@ -21,12 +21,16 @@ FORMATS = ("parquet", "csv")
 
 @dataclass(frozen=True)
 class Inputs:
-    """Tables at ``<folder>/<table>.<format>``, each a file or a folder, unless ``paths`` puts one elsewhere."""
+    """Tables at ``<folder>/<table>.<format>``, each a file or a folder, unless ``paths`` puts one elsewhere.
+
+    ``multi_line`` lets quoted CSV fields hold line breaks, at the price of one task per file.
+    """
 
     spark: SparkSession
     folder: str
     format: str = "parquet"
     paths: Mapping[str, str] = field(default_factory=dict)
+    multi_line: bool = False
 
     def __post_init__(self) -> None:
         if self.format not in FORMATS:
@@ -56,7 +60,8 @@ class Inputs:
             frame = read_lines(self.spark, path).select(*schema.names)
         else:
             order_column = ROW_NO if ROW_NO in schema.names else None
-            frame = stage(read_csv(self.spark, path, schema, skip_spaces=skip_spaces, order_column=order_column))
+            dialect = {"skip_spaces": skip_spaces, "multi_line": self.multi_line}
+            frame = stage(read_csv(self.spark, path, schema, order_column=order_column, **dialect))
         return nans_to_null(frame)
 
     def all_users(self, columns: Sequence[str]) -> DataFrame:

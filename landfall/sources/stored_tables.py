@@ -7,9 +7,11 @@ one writer per table. Nothing is ever deleted here: ``superseded`` lists the fol
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,29 +26,55 @@ def _step_name(step: int) -> str:
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A table to which each step adds rows."""
+    """A table to which each step adds rows.
+
+    Every ``fan_in`` steps are folded into one folder, every ``fan_in`` of those into a larger one, and so on. Both
+    the folders that a reader opens and the times that a row is written grow only with the logarithm of the steps.
+    """
 
     spark: SparkSession
     path: str
+    fan_in: int = 16
+
+    def _live_steps(self) -> dict[int, str]:
+        """The finished folders that no later one has taken in, by the last step that each holds."""
+        live, taken_from = {}, math.inf
+        for name in reversed(files.list_names(self.spark, self.path)):
+            match, folder = re.fullmatch(r"step-(\d+)(?:-from-(\d+))?", name), files.join(self.path, name)
+            if match and int(match[1]) < taken_from and files.is_finished(self.spark, folder):
+                live[int(match[1])], taken_from = folder, int(match[2] or match[1])
+        return live
 
     def append(self, rows: DataFrame, step: int) -> None:
-        folder = files.join(self.path, _step_name(step))
-        if not files.is_finished(self.spark, folder):
-            write_table(rows, folder)
+        live, span = self._live_steps(), 1
+        if step <= max(live, default=-1):
+            return
+        while (step + 1) % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        name, taken = _step_name(step), [folder for last, folder in live.items() if last > step - span]
+        if taken:
+            name, rows = f"{name}-from-{step + 1 - span}", rows.unionByName(self.spark.read.parquet(*taken))
+        write_table(rows, files.join(self.path, name))
 
     def read(self) -> DataFrame | None:
         """All rows of the finished steps; None before the first."""
-        folders = [files.join(self.path, name) for name in files.list_names(self.spark, self.path)]
-        finished = [folder for folder in folders if files.is_finished(self.spark, folder)]
-        return self.spark.read.parquet(*finished) if finished else None
+        live = self._live_steps()
+        return self.spark.read.parquet(*live.values()) if live else None
+
+    def superseded(self) -> list[str]:
+        """Folders that a later one has taken in, which only readers that started before it can still need."""
+        live = set(self._live_steps().values())
+        folders = (files.join(self.path, name) for name in files.list_names(self.spark, self.path) if name > "step-")
+        return [folder for folder in folders if folder not in live and folder < max(live, default="")]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per non-null key, in which each step replaces or adds rows.
 
-    A step writes only its changed rows, so its cost does not grow with the table. Every ``snapshot_every`` steps the
-    whole table is written instead, which bounds the number of folders that a reader has to combine.
+    A step writes only its changed rows, so its cost does not grow with the table. Once a reader would have to
+    combine ``snapshot_every`` folders, the changes are folded into one. Only if they have grown to half the size of
+    the last snapshot is the whole table written instead.
     """
 
     spark: SparkSession
@@ -55,14 +83,16 @@ class KeyedTable:
     snapshot_every: int = 16
 
     def _live_steps(self) -> list[tuple[int, str]]:
-        """The newest finished snapshot and the finished steps after it, oldest first."""
-        live = []
+        """The newest finished snapshot and the finished steps after it that are not folded yet, oldest first."""
+        live, kinds = [], "snapshot|folded|changes"
         for name in reversed(files.list_names(self.spark, self.path)):
-            match, folder = re.fullmatch(r"step-(\d+)-(snapshot|changes)", name), files.join(self.path, name)
+            match, folder = re.fullmatch(rf"step-(\d+)-({kinds})", name), files.join(self.path, name)
             if match and files.is_finished(self.spark, folder):
                 live.insert(0, (int(match[1]), folder))
                 if match[2] == "snapshot":
                     break
+                if match[2] == "folded":
+                    kinds = "snapshot"
         return live
 
     def next_step(self) -> int:
@@ -77,18 +107,19 @@ class KeyedTable:
         snapshot = self.spark.read.parquet(folders[0])
         if len(folders) == 1:
             return snapshot
-        values = [name for name in snapshot.columns if name not in self.keys]
-        changes = self.spark.read.parquet(*folders[1:])
-        newest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "_step").alias("row"))
-        return self._overlay(snapshot, newest.select(*self.keys, "row.*"))
+        return self._overlay(snapshot, self._newest(self.spark.read.parquet(*folders[1:])).drop("_step"))
 
     def upsert(self, rows: DataFrame, step: int) -> None:
         """Store ``rows``, at most one per key, as step number ``step``, unless that step is already stored."""
         live = self._live_steps()
         if live and step <= live[-1][0]:
             return
+        folders, changes = [folder for _, folder in live], rows.withColumn("_step", F.lit(step).cast("long"))
+        size = partial(files.size, self.spark)
         if live and len(live) < self.snapshot_every:
-            kind, content = "changes", rows.withColumn("_step", F.lit(step).cast("long"))
+            kind, content = "changes", changes
+        elif folders[1:] and 2 * sum(map(size, folders[1:])) < size(folders[0]):
+            kind, content = "folded", self._newest(changes.unionByName(self.spark.read.parquet(*folders[1:])))
         else:
             kind, content = "snapshot", self._overlay(self.read(), rows) if live else rows
         write_table(content, files.join(self.path, f"{_step_name(step)}-{kind}"))
@@ -106,5 +137,9 @@ class KeyedTable:
         names = files.list_names(self.spark, self.path) if live else []
         return [files.join(self.path, name) for name in names if "step-" < name < _step_name(live[0][0])]
 
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        values = F.struct(*(name for name in changes.columns if name not in self.keys))
+        return changes.groupBy(*self.keys).agg(F.max_by(values, "_step").alias("row")).select(*self.keys, "row.*")
+
     def _overlay(self, old: DataFrame, new: DataFrame) -> DataFrame:
         return old.join(new.select(*self.keys), list(self.keys), "anti").unionByName(new).select(*old.columns)

@@ -11,7 +11,7 @@ from landfall.functions import durations
 from landfall.operators.cleaning import fill_unknowns
 from landfall.operators.columns import ORIGIN, stack
 from landfall.plans.sessions import SECS, category_cells
-from landfall.runtime import scratch_path
+from landfall.runtime import cached, scratch_path
 from landfall.schemas import FILE_LINES, LABEL, LOG_CATEGORIES, ROW_NO
 from landfall.sources import files
 from landfall.sources.deliveries import SESSION_FILES, check_lines, distinct_lines, sort_out
@@ -65,6 +65,8 @@ def run_stream_destination_activity(inputs: Inputs, output: str, *, pace: Pace =
     """Keep the stored table ``destination_activity`` current: log totals per destination and action type."""
     table = KeyedTable(inputs.spark, files.join(output, "destination_activity"), ["country", "action_type"])
     users = inputs.read("train_users", ["id", LABEL]).withColumnRenamed(LABEL, "country")
+    # Cached in the order of the join, the users are read, shuffled and sorted once and not for every batch.
+    users = users.repartition("id").sortWithinPartitions("id")
 
     def store(log: DataFrame, step: int) -> None:
         # Summing per user first leaves the join a few rows per user, however busy the account is.
@@ -76,7 +78,8 @@ def run_stream_destination_activity(inputs: Inputs, output: str, *, pace: Pace =
         matched = fill_unknowns(per_user, keep=["id"]).join(users, "id").drop("id")
         table.accumulate(matched, step, {"log_rows": F.sum, "total_secs": F.sum, "last_row_no": F.max})
 
-    run_stream(_user_log(inputs, [ROW_NO, "action_type", SECS], pace), output, pace, store)
+    with cached(users):
+        run_stream(_user_log(inputs, [ROW_NO, "action_type", SECS], pace), output, pace, store)
     return table.read()
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from landfall.operators.cleaning import nans_to_null
+from landfall.operators.columns import require_columns
 from landfall.runtime import cached
 from landfall.schemas import TABLES
 from landfall.sources import files
@@ -25,10 +27,17 @@ class Pace:
 
 
 def read_stream(inputs: Inputs, table: str, columns: Sequence[str], pace: Pace) -> DataFrame:
-    """The Parquet files of ``table`` as they arrive, with their declared schema and with NaN as null."""
+    """The Parquet files of ``table`` as they arrive, with their declared schema and with NaN as null.
+
+    Spark would read a column that the files lack as null, so the first file must show that all are there.
+    """
     if inputs.format != "parquet":
         raise ValueError("Streams read Parquet inputs only")
     path = inputs.path(table)
+    while (is_empty := inputs.spark.read.load(path, "binaryFile").isEmpty()) and pace.poll_seconds:
+        time.sleep(pace.poll_seconds)
+    if not is_empty:
+        require_columns(inputs.spark.read.parquet(path), columns, path)
     if files.is_file(inputs.spark, path):
         # A file source wants a folder or a pattern, so a single file is named by a pattern that only it matches.
         path = re.sub(r"[^/]+$", lambda name: "{" + name[0] + "}", path)

@@ -50,6 +50,15 @@ def test_log_files_are_merged_once_across_repeats_and_a_stop(spark, awkward_fold
     assert_same(offer("everything", (".csv",)), run_sql(profile_merge_sql.SESSION_PROFILE_MERGE, awkward_folder))
 
 
+def test_late_lines_of_a_known_file_are_merged_once(spark, awkward_folder, tmp_path):
+    lines = made_up.read_table(awkward_folder, "session_csv_lines")
+    for no, offered in enumerate([lines[::3], lines[::2], lines]):
+        made_up.write_table(tmp_path / f"{no}.parquet", "session_csv_lines", offered)
+        inputs = Inputs(spark, awkward_folder, paths={"session_csv_lines": str(tmp_path / f"{no}.parquet")})
+        merged = profile_merge.run_session_profile_merge(inputs, str(tmp_path / "output"))
+    assert_same(merged, run_sql(profile_merge_sql.SESSION_PROFILE_MERGE, awkward_folder))
+
+
 def test_a_restart_reuses_finished_stages_until_the_inputs_change(spark, tmp_path):
     tables, output = made_up.awkward_tables(), tmp_path / "output"
     inputs = Inputs(spark, made_up.write_tables(tmp_path / "tables", tables))

@@ -6,6 +6,7 @@ import datetime
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import NumberFormatException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -45,7 +46,7 @@ def test_declared_columns_are_found_by_name(spark, tmp_path):
     with pytest.raises(MissingColumnsError, match="a, b"):
         read_csv(spark, str(path), schema)
     with pytest.raises(NumberFormatException):
-        read_csv(spark, str(path), StructType.fromDDL("extra int")).collect()
+        read_csv(spark, str(path), StructType.fromDDL("extra int"), skip_spaces=True).collect()
 
 
 def test_records_and_lines_are_numbered_in_file_order_across_splits(spark, tmp_path, tiny_splits):
@@ -57,6 +58,29 @@ def test_records_and_lines_are_numbered_in_file_order_across_splits(spark, tmp_p
     assert tuples(lines, "line_no") == list(enumerate(["n", *map(str, range(300, 500))], start=1))
 
 
+@pytest.mark.parametrize("pattern", ["", "/*/log.csv", "/*"])
+def test_files_of_the_same_name_in_different_folders_stay_apart(spark, tmp_path, pattern):
+    for folder in ("a", "b+c 5%"):
+        (tmp_path / "in put" / folder).mkdir(parents=True)
+        (tmp_path / "in put" / folder / "log.csv").write_text(f"{SESSION_FILES.header}\nu,a,t,d,P,1\nu,a,t,d,P,2\n")
+    load = load_files(read_lines(spark, f"{tmp_path}/in put{pattern}"), SESSION_FILES, str(tmp_path / "output"))
+    assert sorted(row.file_name for row in load.accepted.collect()) == ["a/log.csv"] * 2 + ["b+c 5%/log.csv"] * 2
+    assert read_lines(spark, f"{tmp_path}/in put/a/log.csv").first().file_name == "log.csv"
+
+
+@pytest.mark.parametrize("record", ['u1,"two\nlines",t,d,P,5', "u1,a,t,d,P,5,extra", "u1,a,t"])
+def test_a_record_of_the_wrong_width_fails_the_read(spark, tmp_path, record):
+    (tmp_path / "session_log.csv").write_text(f"{SESSION_FILES.header}\n{record}\n")
+    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
+        Inputs(spark, str(tmp_path), "csv").read("session_log", ["user_id", "action"])
+
+
+def test_quoted_line_breaks_are_read_on_request(spark, tmp_path):
+    (tmp_path / "session_log.csv").write_text(f'{SESSION_FILES.header}\nu1,"two\nlines",t,d,P,5\n')
+    log = Inputs(spark, str(tmp_path), "csv", multi_line=True).read("session_log")
+    assert tuples(log) == [(1, "u1", "two\nlines", "t", "d", "P", 5)]
+
+
 @pytest.mark.parametrize("single_file", [False, True])
 def test_a_submission_keeps_order_and_every_character(spark, tmp_path, as_if_huge, single_file):
     ids = [*made_up.ODD_IDS, *(f"u{no}" for no in range(40))]
@@ -106,6 +130,23 @@ def test_a_keyed_table_shows_the_newest_row_through_changes_and_snapshots(spark,
     assert [Path(folder).name[-9:] for folder in table.superseded()] == ["-snapshot", "1-changes", "2-changes"]
 
 
+def test_small_changes_are_folded_without_writing_the_table_again(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=3)
+    table.upsert(spark.range(20_000).selectExpr("id AS key", "0 AS value"), 0)
+    for step in range(1, 7):
+        table.upsert(local_frame(spark, [(0, step), (step, step)], "key long, value int").coalesce(1), step)
+    assert dict(table.read().where("value > 0").collect()) == {0: 6} | {step: step for step in range(1, 7)}
+    assert table.read().count() == 20_000 and len(list(tmp_path.glob("*-snapshot"))) == 1
+
+
+def test_appended_steps_are_folded_into_few_folders(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), fan_in=2)
+    for step in (0, 1, 2, 3, 2, 3, 4):
+        table.append(spark.range(step, step + 1, numPartitions=1), step)
+    assert tuples(table.read(), "id") == [(step,) for step in range(5)]
+    assert len(list(tmp_path.iterdir())) - len(table.superseded()) == 2
+
+
 def test_unfinished_steps_are_invisible_and_finished_ones_are_not_repeated(spark, tmp_path):
     def count(value: int):
         return local_frame(spark, [("a", value)], "key string, n long")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from landfall.operators.columns import MissingColumnsError
 from landfall.plans import attribute_models_sql
 from landfall.sources.inputs import Inputs
 from landfall.sources.stored_tables import AppendTable, KeyedTable
@@ -62,6 +63,14 @@ def test_a_stream_may_be_started_before_its_first_file(spark, awkward_folder, tm
     assert_same(statistics, run_sql(streams_sql.DURATION_STATS, awkward_folder))
 
 
+def test_an_absent_column_stops_a_stream_before_it_writes(spark, awkward_folder, tmp_path):
+    path, output = str(tmp_path / "log"), tmp_path / "output"
+    Inputs(spark, awkward_folder).read("session_log").drop("secs_elapsed").write.parquet(path)
+    with pytest.raises(MissingColumnsError, match="secs_elapsed"):
+        log_streams.run_stream_duration_stats(Inputs(spark, awkward_folder, paths={"session_log": path}), str(output))
+    assert not output.exists()
+
+
 def test_a_restart_scores_with_the_first_runs_model(spark, awkward_folder, tmp_path):
     users, arrivals, output = made_up.read_table(awkward_folder, "test_users"), tmp_path / "new", str(tmp_path / "out")
     made_up.write_table(arrivals / "0.parquet", "test_users", users[:10])

@@ -41,6 +41,7 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     sessions.run_session_features,
     sessions.run_session_wide_table,
     features.run_user_features,
+    features.run_user_feature_vectors,
     user_actions.run_user_action_matrix,
     user_actions.run_random_holdout,
     encodings.run_align_encoded_columns,
@@ -49,6 +50,7 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     attribute_models.run_naive_bayes_top5,
     attribute_models.run_logistic_top5,
     attribute_models.run_fit_naive_bayes,
+    boosted.run_fit_boosted,
     stored_models.run_score_saved_model,
     deliveries.run_files_to_top5,
     submissions.run_submission_export,
@@ -56,6 +58,7 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     support_vectors.run_svm_refit_and_score,
     boosted.run_boosted_loss_curve,
     evaluation.run_model_comparison,
+    evaluation.run_model_class_reports,
     tuning.run_logistic_grid_search,
     tuning.run_boosted_random_search,
     clustering.run_cluster_users,
@@ -112,6 +115,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--input", required=True, help="folder with the tables as <table>.<format>")
         command.add_argument("--output", required=True, help="folder under which the job writes")
         command.add_argument("--format", choices=FORMATS, default=FORMATS[0], help="default: %(default)s")
+        command.add_argument("--multi-line", action="store_true", help="quoted CSV fields may hold line breaks")
         command.add_argument(
             "--table", type=_table_path, action="append", default=[], metavar="TABLE=PATH", help="a table elsewhere"
         )
@@ -124,7 +128,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = build_parser().parse_args(argv)
     options = {name: _option_value(arguments, name, default) for name, default in _defaults(arguments.job).items()}
     spark = SparkSession.getActiveSession() or build_session()
-    inputs = Inputs(spark, arguments.input, arguments.format, dict(arguments.table))
+    inputs = Inputs(spark, arguments.input, arguments.format, dict(arguments.table), arguments.multi_line)
     try:
         arguments.job(inputs, arguments.output, **options).show()
     except (MissingColumnsError, TooLargeError, FileNotFoundError, FileExistsError) as error:

@@ -50,7 +50,11 @@ def confusion_matrix(frame: DataFrame, actual: Column, predicted: Column) -> Dat
 
 
 def classification_report(frame: DataFrame, actual: Column, predicted: Column) -> DataFrame:
-    """Support, precision, recall and F1 per ``label`` (scope 'class'), then as macro, weighted and micro averages."""
+    """Precision, recall and F1 per ``label`` (scope 'class'), then as macro, weighted and micro averages.
+
+    They follow from the rows that have the label (``support``), are predicted to (``guesses``), or both (``right``).
+    """
+    counts = ("support", "guesses", "right")
     label, rows, right, support = F.col("label"), F.col("rows"), F.col("right"), F.col("support")
     is_actual, is_predicted = label == F.col("actual"), label == F.col("predicted")
     classes = (
@@ -77,13 +81,13 @@ def classification_report(frame: DataFrame, actual: Column, predicted: Column) -
         F.struct(
             F.lit(scope).alias("scope"),
             F.lit("").alias("label"),
-            F.coalesce(F.sum(support), F.lit(0)).alias("support"),
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in counts),
             *(average(measure).alias(name) for name, measure in measures.items()),
         )
         for scope, average in averages.items()
     ]
     per_class = classes.select(
-        F.lit("class").alias("scope"), label, support, *(measure.alias(name) for name, measure in measures.items())
+        F.lit("class").alias("scope"), label, *counts, *(measure.alias(name) for name, measure in measures.items())
     )
     return per_class.unionByName(classes.agg(F.array(*overall).alias("rows")).select(F.inline("rows")))
 

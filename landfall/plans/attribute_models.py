@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,6 +70,10 @@ class AttributeModel:
     def transform(self, users: DataFrame) -> DataFrame:
         return self.classifier.transform(self._prepare(users, self.flags))
 
+    def with_means_of(self, users: DataFrame) -> AttributeModel:
+        """The same classifier, flagging the numbers at the means of the ``users`` that it is to score."""
+        return replace(self, flags=MeanFlags.fit(users, list(self.flags.thresholds)))
+
 
 def save_naive_bayes(model: AttributeModel, path: str) -> None:
     """Store the means, vocabularies, labels and counts as one table."""
@@ -90,19 +94,37 @@ def fit_logistic(users: DataFrame, c: float = 1.0, max_iter: int = DEFAULT_MAX_I
 
 
 def run_naive_bayes_top5(
-    inputs: Inputs, output: str, *, features: Sequence[str] = ATTRIBUTE_FEATURES, single_file: bool = False
+    inputs: Inputs,
+    output: str,
+    *,
+    features: Sequence[str] = ATTRIBUTE_FEATURES,
+    own_means: bool = False,
+    single_file: bool = False,
 ) -> DataFrame:
-    """Write each test user's five likeliest destinations by Gaussian naive Bayes, as ``ranked`` and ``submission``."""
+    """Write each test user's five likeliest destinations by Gaussian naive Bayes, as ``ranked`` and ``submission``.
+
+    With ``own_means``, the test users' numbers are flagged at their own means and not at the training users'.
+    """
     test, train = users_to_score(inputs, features), training_users(inputs, features)
-    return deliver_top5(AttributeModel.fit(train, NaiveBayes, features), test, output, single_file)
+    model = AttributeModel.fit(train, NaiveBayes, features)
+    return deliver_top5(model.with_means_of(test) if own_means else model, test, output, single_file)
 
 
 def run_tree_top5(
-    inputs: Inputs, output: str, *, features: Sequence[str] = ATTRIBUTE_FEATURES, single_file: bool = False
+    inputs: Inputs,
+    output: str,
+    *,
+    features: Sequence[str] = ATTRIBUTE_FEATURES,
+    own_means: bool = False,
+    single_file: bool = False,
 ) -> DataFrame:
-    """Write each test user's five likeliest destinations by a full decision tree, as ``ranked`` and ``submission``."""
+    """Write each test user's five likeliest destinations by a full decision tree, as ``ranked`` and ``submission``.
+
+    With ``own_means``, the test users' numbers are flagged at their own means and not at the training users'.
+    """
     test, train = users_to_score(inputs, features), training_users(inputs, features)
-    return deliver_top5(AttributeModel.fit(train, DecisionTree, features), test, output, single_file)
+    model = AttributeModel.fit(train, DecisionTree, features)
+    return deliver_top5(model.with_means_of(test) if own_means else model, test, output, single_file)
 
 
 def run_logistic_top5(

@@ -59,7 +59,31 @@ def classification_report(spark: SparkSession, folder: str) -> DataFrame:
     """Precision, recall and F1 of the segment model on held-out users, per destination and on average."""
     scored, probabilities, labels = _scored_by_segment(Inputs(spark, folder))
     report = metrics.classification_report(scored, F.col(LABEL), best_label(probabilities, labels))
-    return report.withColumnRenamed("label", "country")
+    return report.withColumnRenamed("label", "country").drop("guesses", "right")
+
+
+def run_model_class_reports(inputs: Inputs, output: str, *, own_means: bool = False) -> DataFrame:
+    """Write ``reports``: precision, recall and F1 per destination of the tree and of naive Bayes on held-out users.
+
+    With ``own_means``, the held-out users' numbers are flagged at their own means and not at the fitting users'.
+    """
+    fitting, held_out = halves(inputs, ATTRIBUTE_FEATURES)
+    kinds = {"tree": DecisionTree, "naive_bayes": NaiveBayes}
+
+    def report(name: str) -> DataFrame:
+        model = AttributeModel.fit(fitting, kinds[name])
+        scored = (model.with_means_of(held_out) if own_means else model).transform(held_out)
+        rows = metrics.classification_report(scored, F.col(LABEL), best_label(F.col(PROBABILITIES), model.labels))
+        return rows.select(F.lit(name).alias("model"), "*").where(F.lit(bool(model.labels)))
+
+    reports = reduce(DataFrame.unionByName, in_parallel(inputs.spark, report, kinds))
+    named = reports.withColumnsRenamed({"label": "country", "guesses": "predicted_users", "right": "correct_users"})
+    return write_table(named, files.join(output, "reports"))
+
+
+def model_class_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision, recall and F1 of the trained tree and naive Bayes on held-out users, per destination and overall."""
+    return run_model_class_reports(Inputs(spark, folder), scratch_path(spark, "model_class_reports"))
 
 
 def multiclass_log_loss(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,8 +6,11 @@ classes are the connected components of all such links, found without listing th
 1. Exact copies are reduced to their first document.
 2. Every member of a bucket is verified against the bucket's first member. This is linear, and joins up groups of near
    copies of any size.
-3. Where a bucket still holds several classes, the pairs across them are examined in tiles of bounded size, which
-   report only the links that join two classes. Pairs inside the bucket's largest class are never formed.
+3. Buckets with the same first member are taken together, so that texts which agree in many bands meet only once.
+   Where such a group still holds several classes, its largest is the *core*. The rest meet each other and the core in
+   tiles of bounded size, which report only links that join two classes. Pairs inside the core are never formed.
+4. In a group of many tiles, each block of the rest first meets one block of the core. That is linear and absorbs
+   most of a cloud of near copies. Only those that stay outside are then held against the whole group.
 """
 
 from __future__ import annotations
@@ -61,13 +64,18 @@ class NearDuplicates:
         copied = worded.join(_firsts(worded, "digest"), "digest", "left")
         is_copy = F.coalesce(F.col("node") != F.col("first"), F.lit(False))
         entries = copied.where(~is_copy).select("node", F.explode("buckets").alias("bucket"))
-        members = settle(entries.join(_firsts(entries, "bucket"), "bucket"))
+        members = settle(entries.join(_firsts(entries, "bucket"), "bucket").select("node", "first").distinct())
         needed = settle(texts.join(members, "node", "semi").distinct())
 
         followers = members.where(F.col("node") != F.col("first"))
-        stars = connected_components(self._links_to_firsts(followers, needed))
-        links = stars.union(self._links_across_classes(followers, stars, needed))
-        roots = connected_components(links.union(copied.where(is_copy).select("node", "first")))
+        roots = connected_components(self._links_to_firsts(followers, needed))
+        mixed = _mixed_groups(followers, roots, needed)
+        links = self._links_across_classes(mixed, needed, all_blocks=False)
+        unfinished = mixed.where(F.col("core_blocks") + F.col("rest_blocks") > 2).select("node", "first")
+        if not unfinished.isEmpty():
+            roots = connected_components(roots.union(links))
+            links = self._links_across_classes(_mixed_groups(unfinished, roots, needed), needed, all_blocks=True)
+        roots = connected_components(roots.union(links).union(copied.where(is_copy).select("node", "first")))
         labelled = signed.select("node").distinct().join(roots, "node", "left")
         return labelled.select(
             F.col("node").alias("doc_id"), F.coalesce("root", "node").alias("class_id"), F.isnull("root").alias("kept")
@@ -94,8 +102,7 @@ class NearDuplicates:
         return cut_list(keys.view(np.int64), offsets_of(worded * self.bands))
 
     def _links_to_firsts(self, followers: DataFrame, texts: DataFrame) -> DataFrame:
-        pairs = followers.select("node", "first").distinct().join(texts, "node")
-        pairs = pairs.join(texts.toDF("first", "first_text"), "first")
+        pairs = followers.join(texts, "node").join(texts.toDF("first", "first_text"), "first")
         similar = sliced_udf(lambda: self._are_similar, "boolean", F.col("text"), F.col("first_text"))
         return pairs.where(similar).select("node", "first")
 
@@ -104,26 +111,18 @@ class NearDuplicates:
         scores = np.array([similarity(left.bag(row), right.bag(row)) for row in range(len(texts))])
         return pa.array(scores >= self.threshold - _ROUNDING)
 
-    def _links_across_classes(self, followers: DataFrame, roots: DataFrame, texts: DataFrame) -> DataFrame:
-        load = F.greatest(F.octet_length("text"), F.lit(_LEAST_TEXT_BYTES))
-        loads = texts.groupBy("node").agg(F.sum(load).alias("load")).join(roots, "node", "left")
-        members = settle(followers.join(loads, "node").withColumn("root", F.coalesce("root", "node")))
-        classes = members.groupBy("bucket", "root").agg(F.sum("load").alias("load"))
-        mixed = classes.groupBy("bucket").agg(
-            F.max(F.struct("load", "root"))["root"].alias("core"),
-            F.ceil(F.max("load") / BLOCK_BYTES).alias("core_blocks"),
-            F.ceil((F.sum("load") - F.max("load")) / BLOCK_BYTES).alias("rest_blocks"),
-        )
-
-        # The blocks of the largest class are numbered after those of the rest, and meet only those.
-        in_core, core_blocks, rest_blocks = F.col("root") == F.col("core"), F.col("core_blocks"), F.col("rest_blocks")
-        draw = F.xxhash64("node")
-        block = F.when(in_core, rest_blocks + F.pmod(draw, core_blocks)).otherwise(F.pmod(draw, rest_blocks))
-        partners = F.when(in_core, rest_blocks).otherwise(rest_blocks + core_blocks)
-        dealt = members.join(settle(mixed.where(rest_blocks > 0)), "bucket").join(texts, "node")
-        dealt = dealt.withColumn("block", block).withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+    def _links_across_classes(self, mixed: DataFrame, texts: DataFrame, all_blocks: bool) -> DataFrame:
+        block, core_blocks, rest_blocks = F.col("block"), F.col("core_blocks"), F.col("rest_blocks")
+        if all_blocks:
+            of_rest = F.sequence(F.lit(0), rest_blocks + core_blocks - 1)
+            of_core = F.sequence(F.lit(0), rest_blocks - 1)
+        else:
+            of_rest = F.array(block, rest_blocks + block % core_blocks)
+            of_core = F.when(block < 2 * rest_blocks, F.sequence(block - rest_blocks, rest_blocks - 1, core_blocks))
+        partner = F.explode(F.when(block < rest_blocks, of_rest).otherwise(of_core))
+        dealt = mixed.join(texts, "node").withColumn("partner", partner)
         low, high = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
-        tile, side = F.struct("bucket", low, high), F.signum(F.col("block") - F.col("partner"))
+        tile, side = F.struct("first", low, high), F.signum(block - F.col("partner"))
         tiles = dealt.select(tile.alias("tile"), side.alias("side"), "root", "text")
         spread = tiles.repartition(shuffle_partitions(tiles), "tile")
         return spread.groupBy("tile").applyInArrow(lambda rows: self._tile_links(rows), LINKS)
@@ -147,6 +146,26 @@ class NearDuplicates:
         return pa.table({"node": roots[each], "root": joined[each]}).filter(roots[each] != joined[each])
 
 
+def _mixed_groups(followers: DataFrame, roots: DataFrame, texts: DataFrame) -> DataFrame:
+    """The followers of each ``first`` whose followers lie in several classes, each dealt to a ``block``.
+
+    The ``core_blocks`` of the largest class are numbered after the ``rest_blocks`` of all others.
+    """
+    load = F.greatest(F.octet_length("text"), F.lit(_LEAST_TEXT_BYTES))
+    loads = texts.groupBy("node").agg(F.sum(load).alias("load")).join(roots, "node", "left")
+    members = settle(followers.join(loads, "node").withColumn("root", F.coalesce("root", "node")))
+    classes = members.groupBy("first", "root").agg(F.sum("load").alias("load"))
+    groups = classes.groupBy("first").agg(
+        F.max(F.struct("load", "root"))["root"].alias("core"),
+        F.ceil(F.max("load") / BLOCK_BYTES).alias("core_blocks"),
+        F.ceil((F.sum("load") - F.max("load")) / BLOCK_BYTES).alias("rest_blocks"),
+    )
+    draw, rest_blocks = F.xxhash64("node"), F.col("rest_blocks")
+    core_block = F.when(F.col("root") == F.col("core"), rest_blocks + F.pmod(draw, "core_blocks"))
+    mixed = members.join(settle(groups.where(rest_blocks > 0)), "first")
+    return mixed.withColumn("block", F.coalesce(core_block, F.pmod(draw, rest_blocks)))
+
+
 def _firsts(rows: DataFrame, key: str) -> DataFrame:
     """The values of ``key`` that several nodes have, each with the ``first`` of them."""
     seen = rows.groupBy(key).agg(F.min("node").alias("first"), F.max("node").alias("last"))

@@ -93,5 +93,10 @@ def sliced_udf(start_task: Callable[[], Callable[..., pa.Array]], returns: str,
         for part in slices(map(pa.RecordBatch.from_struct_array, batches)):
             work = work or start_task()
             yield work(*part.columns)
+        # An idle worker would otherwise hold on to the most that any of its tasks needed.
+        del work
+        pa.default_memory_pool().release_unused()
 
-    return apply(F.struct(*(argument.alias(f"_{place}") for place, argument in enumerate(arguments))))
+    # Marked so that a filter on the result is not pushed below it, which would run it twice, in two workers at once.
+    once = apply.asNondeterministic()
+    return once(F.struct(*(argument.alias(f"_{place}") for place, argument in enumerate(arguments))))

@@ -80,6 +80,11 @@ def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(made_up.documents(spark, [])).collect() == []
 
 
+def test_filtering_on_the_result_does_not_cut_the_texts_twice(spark, capsys):
+    remove_repeats(made_up.documents(spark, [(1, "a b")])).where("n_removed < n_words").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_the_query_equals_its_sql(spark, sample_folder):
     expected = made_up.run_sql(queries_sql.SUBSTRING_DEDUP, sample_folder)
     assert_same(queries.substring_dedup(spark, sample_folder), expected)

@@ -76,8 +76,9 @@ class Mix:
 
         The plan depends on the rows and the seed, not on their order or partitioning; equal bids go to the smaller
         source name. A null source is a source of its own. A null or negative size or weight counts as 0, and such rows
-        and sources are never taken. Repeated rows and rows with a null ``doc_id`` count like any other. If the sources
-        cannot fill the budget, the mix is smaller; without rows it is empty.
+        and sources are never taken. Repeated rows and rows with a null ``doc_id`` count like any other, but rows that
+        agree in source, id and size may swap places. If the sources cannot fill the budget, the mix is smaller;
+        without rows it is empty.
         """
         if share < 0 or min(max_epochs, shard_blocks, 1 if block_size is None else block_size) < 1:
             raise ValueError("share must not be negative; max_epochs, block_size and shard_blocks must be at least 1")

@@ -23,15 +23,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 Sum = TypeVar("Sum")
 
+# With fewer rows than this, starting a task costs more than its share of a pass.
+LEAST_ROWS_PER_TASK = 4000
 MOST_ROWS_PER_TASK = 500_000
 # About how many partial sums one task, or the application itself, has to merge.
 FAN_IN = 16
 _MOST_TRACKED_OBJECTS = 20_000
 
 
-def task_count(spark: SparkSession, rows: int, least_rows: int = 1000) -> int:
+def task_count(spark: SparkSession, rows: int) -> int:
     """Enough tasks to use every core and to bound each task's rows, but none that is not worth starting."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / least_rows))
+    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / LEAST_ROWS_PER_TASK))
     return max(1, worthwhile, math.ceil(rows / MOST_ROWS_PER_TASK))
 
 

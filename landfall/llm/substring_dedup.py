@@ -96,9 +96,11 @@ def _stretches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Re
         per_text = np.maximum(np.diff(words.text_words) - window + 1, 0)
         starts = ranges(words.text_words[:-1], per_text)
         anchors = window_anchors(names, window)[starts]
-        # A window that holds no high-level symbol, as inside a periodic passage, is its own anchor.
-        bare = np.flatnonzero(anchors == NO_ANCHOR)
-        anchors[bare] = phrases.names(starts[bare], window)
+        # A window that holds no high-level symbol takes the smallest name among its phrases of half its length.
+        # Such windows mostly lie in periodic passages, along which that name stays the same.
+        bare, half = np.flatnonzero(anchors == NO_ANCHOR), (window + 1) // 2
+        for shift in range(window - half + 1):
+            anchors[bare] = np.minimum(anchors[bare], phrases.names(starts[bare] + shift, half))
 
         opens = np.ones(len(starts) + 1, bool)
         opens[1:-1] = anchors[1:] != anchors[:-1]

@@ -13,7 +13,7 @@ from pyspark.sql.types import AtomicType
 
 from landfall.functions.basics import column
 from landfall.operators.columns import columns_of_type
-from landfall.runtime import local_frame, measure
+from landfall.runtime import Measured, local_frame, measure
 
 # A table is broadcast only after it has been measured to be within both bounds.
 BROADCAST_ROWS = 100_000
@@ -28,6 +28,10 @@ def _most_pieces(frame: DataFrame) -> int:
     return 4 * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _may_be_broadcast(table: Measured) -> bool:
+    return table.rows <= BROADCAST_ROWS and table.bytes <= BROADCAST_BYTES
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """Every non-null key with too many rows for one task, and the number of ``_pieces`` to cut it into."""
@@ -95,6 +99,13 @@ def salted_join(
     return joined.drop("_salt", "_met", "_pieces")
 
 
+def join_measured(many: DataFrame, few: Measured, keys: Sequence[str]) -> DataFrame:
+    """An inner join to a table that stays a DataFrame: by broadcast if it is small, else by a salted shuffle."""
+    if _may_be_broadcast(few):
+        return many.join(F.broadcast(few.frame), list(keys))
+    return salted_join(many, few.frame, keys)
+
+
 def join_blocks(blocks: Sequence[DataFrame], key: str) -> DataFrame:
     """Put tables with one row per key side by side, keeping every key of any of them."""
     return reduce(lambda left, right: left.join(right, key, "full"), blocks)
@@ -111,7 +122,7 @@ class Lookup:
     def of(cls, frame: DataFrame) -> Lookup:
         """Hold ``frame`` in memory if it is within the broadcast bounds, else in the shared folder."""
         measured = measure(frame)
-        if measured.rows > BROADCAST_ROWS or measured.bytes > BROADCAST_BYTES:
+        if not _may_be_broadcast(measured):
             return cls(measured.frame, None)
         rows = measured.frame.toArrow()
         return cls(local_frame(frame.sparkSession, rows, frame.schema), rows)

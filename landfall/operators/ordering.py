@@ -8,8 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.operators.joins import Lookup
-from landfall.runtime import checkpoint
+from landfall.operators.joins import join_measured
+from landfall.runtime import checkpoint, measure
 
 
 class Numbered(NamedTuple):
@@ -30,10 +30,10 @@ def number_runs(
     placed = checkpoint(frame.withColumn("_place", F.monotonically_increasing_id()))
     lengths = placed.groupBy(*keys).agg(F.max("_place").alias("_last"), F.count("*").alias("_rows"))
     last_number = start - 1 + F.sum("_rows").over(Window.partitionBy(*within).orderBy(*run))
-    shifts = Lookup.of(lengths.select(*keys, "_rows", (last_number - F.col("_last")).alias("_shift")))
+    shifts = measure(lengths.select(*keys, "_rows", (last_number - F.col("_last")).alias("_shift")))
     number = (F.col("_place") + F.col("_shift")).alias(name)
     (rows,) = shifts.frame.agg(F.zeroifnull(F.sum("_rows"))).first()
-    return Numbered(shifts.attach_to(placed, keys, "inner").select(*frame.columns, number), rows)
+    return Numbered(join_measured(placed, shifts, keys).select(*frame.columns, number), rows)
 
 
 def number_rows(
@@ -60,6 +60,6 @@ def with_running_totals(
     placed = checkpoint(frame.repartitionByRange(*within, *order_by).withColumn("_range", F.spark_partition_id()))
     ranges = placed.groupBy(*keys).agg(*(F.sum(amount).alias(name) for name, amount in totals.items()))
     up_to_range, up_to_row = Window.partitionBy(*within).orderBy("_range"), Window.partitionBy(*keys).orderBy(*order_by)
-    before = Lookup.of(ranges.withColumns({name: F.sum(name).over(up_to_range) - F.col(name) for name in totals}))
+    before = measure(ranges.withColumns({name: F.sum(name).over(up_to_range) - F.col(name) for name in totals}))
     sums = {name: F.col(name) + F.sum(amount).over(up_to_row) for name, amount in totals.items()}
-    return before.attach_to(placed, keys, "inner").withColumns(sums).drop("_range")
+    return join_measured(placed, before, keys).withColumns(sums).drop("_range")

@@ -7,8 +7,9 @@ import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from landfall.operators.cleaning import nans_to_null
 from landfall.operators.columns import require_columns
@@ -17,6 +18,15 @@ from landfall.schemas import TABLES
 from landfall.sources import files
 from landfall.sources.inputs import Inputs
 
+# Per type, a value that no table holds. Spark reads it in place of a column that a file lacks.
+_ABSENT = {
+    "string": "'absent column 5f0c1e7a9b3d4c68'",
+    "bigint": "-9223372036854770001L",
+    "int": "-2147480001",
+    "double": "-1.7976931348620001E308D",
+    "date": "DATE '9999-07-13'",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -26,10 +36,21 @@ class Pace:
     poll_seconds: int = 0
 
 
+def _marked_if_absent(field: StructField) -> StructField:
+    return StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": _ABSENT[field.dataType.simpleString()]})
+
+
+def _required(field: StructField) -> Column:
+    value, error = F.col(field.name), F.concat("_metadata.file_path", F.lit(f" lacks the column {field.name}"))
+    is_absent = value == F.expr(_ABSENT[field.dataType.simpleString()])
+    return F.when(is_absent, F.raise_error(error)).otherwise(value).alias(field.name)
+
+
 def read_stream(inputs: Inputs, table: str, columns: Sequence[str], pace: Pace) -> DataFrame:
     """The Parquet files of ``table`` as they arrive, with their declared schema and with NaN as null.
 
-    Spark would read a column that the files lack as null, so the first file must show that all are there.
+    Spark would read a column that a file lacks as null. Here the first file must show that all are there, and a later
+    one that lacks any fails its batch before anything is stored. Once that file is mended, the stream can go on.
     """
     if inputs.format != "parquet":
         raise ValueError("Streams read Parquet inputs only")
@@ -41,10 +62,10 @@ def read_stream(inputs: Inputs, table: str, columns: Sequence[str], pace: Pace)
     if files.is_file(inputs.spark, path):
         # A file source wants a folder or a pattern, so a single file is named by a pattern that only it matches.
         path = re.sub(r"[^/]+$", lambda name: "{" + name[0] + "}", path)
-    schema = StructType([TABLES[table][name] for name in columns])
+    schema = StructType([_marked_if_absent(TABLES[table][name]) for name in columns])
     reader = inputs.spark.readStream.schema(schema).option("maxFilesPerTrigger", pace.files_per_batch)
     # Without this, a file whose modification time is a week behind the newest would be passed over.
-    return nans_to_null(reader.option("maxFileAge", "36500d").parquet(path))
+    return nans_to_null(reader.option("maxFileAge", "36500d").parquet(path).select(*map(_required, schema)))
 
 
 def run_stream(

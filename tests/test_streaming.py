@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -71,6 +72,29 @@ def test_an_absent_column_stops_a_stream_before_it_writes(spark, awkward_folder,
     assert not output.exists()
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "sql", "column"),
+    [
+        (*STREAMS[0], "line_no"),
+        (*STREAMS[1], "user_id"),
+        (*STREAMS[2], "secs_elapsed"),
+        (*STREAMS[4], "date_first_booking"),
+    ],
+    ids=["bigint", "string", "double", "date"],
+)
+def test_a_later_file_without_a_column_waits_to_be_mended(spark, awkward_folder, tmp_path, job, table, sql, column):
+    rows, arrivals, output = made_up.read_table(awkward_folder, table), tmp_path / "arrivals", str(tmp_path / "output")
+    inputs, later = Inputs(spark, awkward_folder, paths={table: str(arrivals)}), arrivals / "1.parquet"
+    made_up.write_table(arrivals / "0.parquet", table, rows[::2])
+    made_up.write_table(later, table, rows[1::2])
+    whole = pq.read_table(later)
+    pq.write_table(whole.drop_columns(column), later)
+    with pytest.raises(StreamingQueryException, match=f"1.parquet lacks the column {column}"):
+        job(inputs, output)
+    pq.write_table(whole, later)
+    assert_same(job(inputs, output), run_sql(sql, awkward_folder))
+
+
 def test_a_restart_scores_with_the_first_runs_model(spark, awkward_folder, tmp_path):
     users, arrivals, output = made_up.read_table(awkward_folder, "test_users"), tmp_path / "new", str(tmp_path / "out")
     made_up.write_table(arrivals / "0.parquet", "test_users", users[:10])

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from landfall.llm.frames import settle
 from landfall.llm.tape import bucket_starts, place_in_buckets
 from landfall.operators.ordering import number_rows
-from landfall.runtime import local_frame
 
 # Unless a size is given, blocks are this large, or smaller if the mix would have too few to meet its targets closely.
 BLOCK_SIZE = 512
@@ -34,8 +33,10 @@ def named_weights(weights: Mapping[str | None, float]) -> Weigher:
     """Weights by source name, where None names the null source. Sources that are not named get nothing."""
 
     def weigh(sources: DataFrame) -> DataFrame:
-        given = local_frame(sources.sparkSession, weights.items(), "name string, weight double")
-        return sources.join(given, F.col("source").eqNullSafe(F.col("name")), "left").drop("name")
+        named = {name: float(weight) for name, weight in weights.items() if name is not None}
+        names, values = F.lit(list(named)).cast("array<string>"), F.lit(list(named.values())).cast("array<double>")
+        by_name = F.try_element_at(F.map_from_arrays(names, values), F.col("source"))
+        return sources.withColumn("weight", F.when(F.isnull("source"), float(weights.get(None, 0))).otherwise(by_name))
 
     return weigh
 

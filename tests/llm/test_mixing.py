@@ -99,6 +99,19 @@ def test_unnamed_sources_get_nothing_and_odd_rows_count(spark):
     assert Counter((row.doc_id, row.taken) for row in found) == {(1, 20): 2, (None, 20): 1, (2, 0): 1, (3, 0): 1}
 
 
+@pytest.mark.parametrize(
+    ("weigh", "expected"),
+    [(cyclic_weights([1, 3]), [20, 60]), (named_weights({"web": 1, None: 3}), [20, 60]), (named_weights({}), [0, 0])],
+)
+def test_planning_moves_no_table_through_python(spark, monkeypatch, weigh, expected):
+    docs = made_up.documents(spark, [(1, "web", 40), (2, None, 40)], SIZED)
+    for method in ("toArrow", "toPandas", "mapInArrow", "rdd"):
+        monkeypatch.setattr(type(docs), method, None)
+    monkeypatch.setattr(type(spark), "createDataFrame", None)
+    mixed = Mix.plan(docs, F.col("words"), weigh).documents()
+    assert [row.taken for row in mixed.orderBy("doc_id").collect()] == expected
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     empty = plan(made_up.documents(spark, [], SIZED))
     assert empty.documents().collect() == empty.pieces().collect() == []

@@ -12,12 +12,12 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from functools import reduce
+from functools import partial, reduce
 from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, SparkContext, StorageLevel, cloudpickle
 from pyspark.serializers import BatchedSerializer, CPickleSerializer
 from pyspark.sql import DataFrame, SparkSession
 
@@ -73,6 +73,30 @@ def cached_blocks(frame: DataFrame, rows: int, key: str, pack: Callable[[pa.Reco
         blocks.unpersist()
 
 
+class _WithCode:
+    """Pickles a value together with its functions and classes, which a broadcast would only name."""
+
+    def __init__(self, value: Any):
+        self.value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
+@contextmanager
+def shipped(context: SparkContext, *functions: Callable) -> Iterator[list[Callable]]:
+    """Stand-ins for ``functions``, whose code and bound arguments are broadcast once and not sent with every pass."""
+    shared = context.broadcast(_WithCode(functions))
+
+    def call(place: int, *arguments: Any, **named: Any) -> Any:
+        return shared.value[place](*arguments, **named)
+
+    try:
+        yield [partial(call, place) for place in range(len(functions))]
+    finally:
+        shared.destroy()
+
+
 def _freeze_imports() -> None:
     """A Python worker collects garbage after every task, and walking all its imports takes longer than a short pass."""
     if len(gc.get_objects()) > _MOST_TRACKED_OBJECTS:

@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 import argparse
-import dataclasses
-import inspect
 import sys
 from collections.abc import Callable, Sequence
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.operators.columns import MissingColumnsError
+from landfall.options import add_jobs, job_options
 from landfall.plans import (
     attribute_models,
     boosted,
@@ -73,31 +71,6 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
 )
 
 
-def _defaults(job: Callable) -> dict[str, Any]:
-    """A job's options are its keyword-only arguments."""
-    return job.__kwdefaults__ or {}
-
-
-def _add_option(parser: argparse.ArgumentParser, name: str, default: Any) -> None:
-    flag = "--" + name.replace("_", "-")
-    if dataclasses.is_dataclass(default):
-        for field, value in dataclasses.asdict(default).items():
-            _add_option(parser, field, value)
-    elif isinstance(default, bool):
-        parser.add_argument(flag, action="store_true")
-    elif isinstance(default, tuple):
-        parser.add_argument(flag, type=type(default[0]), nargs="+", default=default, help="default: %(default)s")
-    else:
-        kind = float if default is None else type(default)
-        parser.add_argument(flag, type=kind, default=default, help="default: %(default)s")
-
-
-def _option_value(arguments: argparse.Namespace, name: str, default: Any) -> Any:
-    if dataclasses.is_dataclass(default):
-        return type(default)(**{field: getattr(arguments, field) for field in dataclasses.asdict(default)})
-    return getattr(arguments, name)
-
-
 def _table_path(text: str) -> tuple[str, str]:
     table, _, path = text.partition("=")
     if table not in TABLES or not path:
@@ -106,27 +79,22 @@ def _table_path(text: str) -> tuple[str, str]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    common = argparse.ArgumentParser(add_help=False)
+    common.add_argument("--input", required=True, help="folder with the tables as <table>.<format>")
+    common.add_argument("--output", required=True, help="folder under which the job writes")
+    common.add_argument("--format", choices=FORMATS, default=FORMATS[0], help="default: %(default)s")
+    common.add_argument("--multi-line", action="store_true", help="quoted CSV fields may hold line breaks")
+    common.add_argument(
+        "--table", type=_table_path, action="append", default=[], metavar="TABLE=PATH", help="a table elsewhere"
+    )
     parser = argparse.ArgumentParser(prog="landfall", description="Destination prediction jobs on Spark.")
-    commands = parser.add_subparsers(metavar="JOB", required=True)
-    for job in JOBS:
-        name, text = job.__name__.removeprefix("run_").replace("_", "-"), inspect.getdoc(job).replace("``", "'")
-        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
-        command.set_defaults(job=job)
-        command.add_argument("--input", required=True, help="folder with the tables as <table>.<format>")
-        command.add_argument("--output", required=True, help="folder under which the job writes")
-        command.add_argument("--format", choices=FORMATS, default=FORMATS[0], help="default: %(default)s")
-        command.add_argument("--multi-line", action="store_true", help="quoted CSV fields may hold line breaks")
-        command.add_argument(
-            "--table", type=_table_path, action="append", default=[], metavar="TABLE=PATH", help="a table elsewhere"
-        )
-        for option, default in _defaults(job).items():
-            _add_option(command, option, default)
+    add_jobs(parser, JOBS, common)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     arguments = build_parser().parse_args(argv)
-    options = {name: _option_value(arguments, name, default) for name, default in _defaults(arguments.job).items()}
+    options = job_options(arguments)
     spark = SparkSession.getActiveSession() or build_session()
     inputs = Inputs(spark, arguments.input, arguments.format, dict(arguments.table), arguments.multi_line)
     try:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.runtime import scratch_path
+from landfall.sources import files
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -24,19 +25,32 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
-def settle(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into a table in the shared folder, which outlives any executor.
+def settle(frame: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute ``frame`` once into a new table, by default in the shared folder, which outlives any executor.
 
     Settling an aggregate before joining it back to its rows also matters for skew: Spark then knows its size, and can
     broadcast it or split the hot keys of the join. It cannot split a join that sits directly on an aggregation.
     """
     spark = frame.sparkSession
-    path = scratch_path(spark, "settled")
+    path = path or scratch_path(spark, "settled")
     with releasing_shuffles(spark):
-        frame.write.parquet(path, compression="zstd")
+        frame.write.option(files.MARK_WHEN_FINISHED, True).parquet(path, compression="zstd")
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def settle_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The table that an earlier run finished below ``folder``, or else what ``compute`` gives, written there now.
+
+    Every attempt has a folder of its own, so one that was broken off is neither read nor written over.
+    """
+    numbers = (name.removeprefix("attempt-") for name in files.list_names(spark, folder))
+    attempts = max(map(int, filter(str.isdecimal, numbers)), default=0)
+    last = files.join(folder, f"attempt-{attempts}")
+    if files.is_finished(spark, last):
+        return spark.read.parquet(last)
+    return settle(compute(), files.join(folder, f"attempt-{attempts + 1}"))
+
+
 def spare_name(frame: DataFrame, wish: str) -> str:
     """A name like ``wish`` that no column of ``frame`` has."""
     taken = {name.lower() for name in frame.columns}

@@ -1,20 +1,27 @@
 """From raw documents to a tokenised training mix.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input tables.
+Run it as ``python corpus_pipeline.py --input FOLDER --output FOLDER``.
 """
 
 from __future__ import annotations
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm.frames import settle
+from landfall.llm.frames import settle, settle_once
 from landfall.llm.mixing import Mix, cyclic_weights
 from landfall.llm.near_dedup import NearDuplicates
 from landfall.llm.pieces import PieceModel
 from landfall.llm.queries import MIX_SHARE, PIECE_MODEL, SOURCE_WEIGHTS, TOXIC_FROM, read_table, toxicity_model
 from landfall.llm.substring_dedup import remove_repeats
 from landfall.llm.words import word_count
+from landfall.runtime import build_session
+from landfall.sources import files
+from landfall.sources.inputs import Inputs
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,3 +78,23 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = settle(apply(spark, docs, sf_dir))
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Like ``run``, but keep every stage's result under ``output``, so that a restart skips the finished stages.
+
+    Results lie in a folder named after the input files. If those change, all stages run again into another one.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    folder = files.join(output, f"inputs-{Inputs(spark, sf_dir).fingerprint('documents', 'labels')}")
+    for place, (name, apply) in enumerate(STAGES, 1):
+        docs = settle_once(spark, files.join(folder, f"{place}-{name}"), partial(apply, spark, docs, sf_dir))
+    return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="folder under which the stages write")
+    arguments = parser.parse_args()
+    run_into(build_session(), arguments.input, arguments.output).show()

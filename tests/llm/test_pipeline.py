@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from landfall.llm.frames import settle
 from landfall.llm.queries import read_table
@@ -50,3 +53,24 @@ def test_empty_tables_give_an_empty_corpus(spark, sample_folder, tmp_path):
     for table in ("documents", "labels"):
         read_table(spark, sample_folder, table).limit(0).write.parquet(str(tmp_path / f"{table}.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_restart_skips_finished_stages_until_the_inputs_change(spark, tmp_path, monkeypatch):
+    folder, output, started = str(tmp_path / "tables"), str(tmp_path / "output"), []
+    for table in ("documents", "labels"):
+        spark.range(4).toDF("doc_id").write.parquet(f"{folder}/{table}.parquet")
+
+    def run(**conditions) -> list[int]:
+        def stage(name):
+            return lambda spark, docs, sf_dir: started.append(name) or docs.where(conditions[name])
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, stage(name)) for name in conditions])
+        return sorted(row.doc_id for row in corpus_pipeline.run_into(spark, folder, output).collect())
+
+    with pytest.raises(Exception, match="stopped for the test"):
+        run(first="doc_id > 0", second=F.assert_true(F.col("doc_id") < 0, "stopped for the test").isNull())
+    assert run(first="doc_id > 0", second="doc_id != 3") == run(first="doc_id > 0", second="doc_id != 3") == [1, 2]
+    assert started == ["first", "second", "second"]
+
+    spark.range(4, 5).toDF("doc_id").write.parquet(f"{folder}/documents.parquet", mode="append")
+    assert run(first="doc_id > 0", second="doc_id != 3") == [1, 2, 4]

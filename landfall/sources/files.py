@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 # Has Spark leave the mark that ``is_finished`` looks for. Some clusters turn it off.
 MARK_WHEN_FINISHED = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-# The names that a finished or broken-off Spark write leaves in its folder.
-_WRITTEN_BY_SPARK = ("part-*", "_*", ".*.crc", ".spark-staging-*")
+# The names of this library's data files start like this, which tells its tables from those of other Spark jobs.
+PART_PREFIX = "part-landfall"
+# The names that one of its writes, finished or broken off, leaves in a folder.
+_OWN_NAMES = (f"{PART_PREFIX}-*", "_SUCCESS", "_FINISHED-*", "_temporary", ".*.crc", ".spark-staging-*")
 
 
 def join(folder: str, *names: str) -> str:
@@ -57,16 +59,29 @@ def is_finished(spark: SparkSession, table: str) -> bool:
     return exists(spark, join(table, "_SUCCESS"))
 
 
+def _is_own_table(spark: SparkSession, path: str, partition_by: str | None = None) -> bool:
+    """Whether ``path`` is a folder with nothing but what ``replacing`` writes, in its partitions too."""
+    system, location = _locate(spark, path)
+
+    def named(*patterns: str):
+        return system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter("{" + ",".join(patterns) + "}"))
+
+    partitions = named(f"{partition_by}=*") if partition_by else []
+    if system.isFile(location) or len(named(*_OWN_NAMES)) + len(partitions) < len(system.listStatus(location)):
+        return False
+    return all(_is_own_table(spark, join(path, partition.getPath().getName())) for partition in partitions)
+
+
 def replacing(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrameWriter:
-    """A writer that takes the place of an earlier table at ``path``. Anything else that lies there is an error."""
+    """A writer that takes the place of a table that such a writer left at ``path``.
+
+    Anything else that lies there, such as another program's table, is an error and stays as it is.
+    """
     spark = frame.sparkSession
-    system, location = _locate(spark, path)
-    if system.exists(location):
-        names = [*_WRITTEN_BY_SPARK, f"{partition_by}=*"] if partition_by else _WRITTEN_BY_SPARK
-        written = system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter("{" + ",".join(names) + "}"))
-        if system.isFile(location) or len(written) < len(system.listStatus(location)):
-            raise FileExistsError(f"{path} holds files that are not part of a written table; choose another output")
-    writer = frame.write.mode("overwrite").option(MARK_WHEN_FINISHED, True)
+    if exists(spark, path) and not _is_own_table(spark, path, partition_by):
+        raise FileExistsError(f"{path} holds files that are not part of a written table of ours; choose another output")
+    options = {MARK_WHEN_FINISHED: True, "mapreduce.output.basename": PART_PREFIX}
+    writer = frame.write.mode("overwrite").options(**options)
     return writer.partitionBy(partition_by).option("partitionOverwriteMode", "static") if partition_by else writer
 
 

@@ -188,6 +188,17 @@ def test_a_write_replaces_only_what_an_earlier_write_left(spark, tmp_path):
     assert notes.read_text() == "not a table"
 
 
+@pytest.mark.parametrize("partition_by", [None, "side"])
+def test_a_table_that_another_spark_job_wrote_is_not_replaced(spark, tmp_path, partition_by):
+    rows, own, foreign = spark.range(5).withColumn("side", F.lit("train")), str(tmp_path / "a"), str(tmp_path / "b")
+    write_table(rows, own, partition_by)
+    assert write_table(rows.where("id < 2"), own, partition_by).count() == 2
+    rows.write.parquet(foreign, partitionBy=partition_by)
+    with pytest.raises(FileExistsError):
+        write_table(rows.where("id < 2"), foreign, partition_by)
+    assert spark.read.parquet(foreign).count() == 5
+
+
 def test_a_fingerprint_changes_with_the_files(spark, tmp_path):
     inputs = Inputs(spark, made_up.write_tables(tmp_path, {}))
     before = inputs.fingerprint("train_users", "test_users")

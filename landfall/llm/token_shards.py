@@ -5,8 +5,8 @@ sequences of one length. A keyed Feistel permutation gives each sequence its *sl
 holds nothing but their ids, so slot s starts at byte ``s % shard_sequences * stride`` of shard
 ``s // shard_sequences``: a trainer reads straight through and resumes from a single number.
 
-The folder holds ``layout.json``, ``shard-<number>.bin`` and a Parquet ``index``. Executors write the shards through
-``pyarrow.fs``, so it has to be a location that both Spark and PyArrow can reach.
+The folder holds ``layout.json``, ``shard-<number>.bin`` and, below ``index``, a Parquet table per wave of shards.
+Executors write the shards through ``pyarrow.fs``, so it has to be a location that both Spark and PyArrow can reach.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from landfall.llm.batches import cut_list, offsets_of, raw_bytes
 from landfall.llm.feistel import permute
-from landfall.llm.frames import releasing_shuffles, settle
+from landfall.llm.frames import settle, settle_once
 from landfall.llm.pieces import PieceModel
 from landfall.llm.tape import bucket_starts, place_in_buckets
 from landfall.sources import files
@@ -103,15 +103,14 @@ def write_token_shards(
     fragments = _fragments(placed.join(settle(bucket_starts(placed)), "bucket"), layout)
     write = partial(_write_shard, folder=files.to_uri(spark, folder), layout=layout)
     per_wave = max(1, math.ceil(layout.shards / waves))
-    firsts = range(0, max(layout.shards, 1), per_wave)
-    indexes = [files.join(folder, "index", f"shards-{first}-{first + per_wave - 1}") for first in firsts]
-    for first, index in zip(firsts, indexes):
-        if not files.is_finished(spark, index):
-            task = (F.expr(f"slot div {shard_sequences}") - first).cast("int")
-            dealt = fragments.where(task.between(0, per_wave - 1)).repartitionById(per_wave, task)
-            with releasing_shuffles(spark):
-                files.replacing(dealt.mapInArrow(write, _INDEX), index).parquet(index)
-    return spark.read.schema(_INDEX).parquet(*indexes)
+
+    def write_wave(first: int) -> DataFrame:
+        task = (F.expr(f"slot div {shard_sequences}") - first).cast("int")
+        dealt = fragments.where(task.between(0, per_wave - 1)).repartitionById(per_wave, task)
+        index = files.join(folder, "index", f"shards-{first}-{first + per_wave - 1}")
+        return settle_once(spark, index, lambda: dealt.mapInArrow(write, _INDEX))
+
+    return reduce(DataFrame.union, map(write_wave, range(0, max(layout.shards, 1), per_wave)))
 
 
 def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:

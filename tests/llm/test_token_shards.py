@@ -11,11 +11,11 @@ import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+from landfall.llm import frames
 from landfall.llm.feistel import permute
 from landfall.llm.pieces import PieceModel
 from landfall.llm.queries import PIECE_MODEL
 from landfall.llm.token_shards import read_sequences, write_token_shards
-from landfall.sources import files
 from tests.llm import made_up
 
 SHAPE = {"sequence_length": 64, "shard_sequences": 50}
@@ -82,19 +82,22 @@ def test_slots_lie_at_a_fixed_stride_and_reading_resumes_anywhere(written):
 
 
 def test_a_stopped_job_goes_on_and_partitioning_does_not_matter(spark, model, written, tmp_path, monkeypatch):
-    docs, replacing, waves = made_up.documents(spark, corpus()[::-1]).repartition(3), files.replacing, []
+    docs, settle, waves = made_up.documents(spark, corpus()[::-1]).repartition(3), frames.settle, []
 
     def stop_once(frame, path):
-        waves.append(path)
+        waves.append(Path(path))
         if len(waves) == 2:
+            waves[1].mkdir(parents=True)
+            (waves[1] / "part-0.parquet").write_text("half a file, made up for the test")
             raise KeyboardInterrupt
-        return replacing(frame, path)
+        return settle(frame, path)
 
-    monkeypatch.setattr(files, "replacing", stop_once)
+    monkeypatch.setattr(frames, "settle", stop_once)
     with pytest.raises(KeyboardInterrupt):
         write_token_shards(docs, model, str(tmp_path), **SHAPE)
     assert sorted(write_token_shards(docs, model, str(tmp_path), **SHAPE).collect()) == written[1]
-    assert waves[1:] == [waves[1]] * 2 and shard_bytes(tmp_path) == shard_bytes(written[0])
+    assert [wave.parent for wave in waves[1:]] == [waves[1].parent] * 2 and (waves[1] / "part-0.parquet").exists()
+    assert shard_bytes(tmp_path) == shard_bytes(written[0])
     with pytest.raises(FileExistsError):
         write_token_shards(docs, model, str(tmp_path), key=1, **SHAPE)
 

@@ -76,16 +76,17 @@ class ToxicityModel:
     def fit(cls, docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
         """Learn from the ``docs`` that ``labels`` marks by ``doc_id`` and ``toxic`` (0 or 1). Both classes weigh alike.
 
-        Other labels and null ids are ignored, and copies of a text count once. Without toxic examples every text
-        scores near 0; without clean ones nothing can be learned and every text scores 0.5.
+        Other labels and null ids are ignored, and copies of a text count once. Of texts that share an id the greatest
+        is used, so the sample is bounded however often an id repeats. Without toxic examples every text scores near 0;
+        without clean ones nothing can be learned and every text scores 0.5.
         """
         drawn = [
             draw_rows(labels.where(F.col("toxic") == toxic).select("doc_id"), settings.rows_per_class, settings.seed)
             .withColumn("toxic", F.lit(bool(toxic)))
             for toxic in (0, 1)
         ]
-        texts = docs.select("doc_id", valid_text().alias("text"))
-        sample = settle(texts.join(F.broadcast(drawn[0].union(drawn[1])), "doc_id").select("text", "toxic").distinct())
+        texts = docs.select("doc_id", valid_text().alias("text")).join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")
+        sample = settle(texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")).drop("doc_id").distinct())
         n_toxic, n_clean = sample.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
         if not (n_toxic and n_clean):
             return cls(np.empty(0, np.int64), np.empty(0), 0.0 if n_toxic else -10.0)

@@ -51,6 +51,15 @@ def test_the_penalty_clears_neutral_mentions_and_keeps_finding_insults(spark):
     assert fair[3] == fair[4] < 0.1 and fair[5] < 0.5
 
 
+def test_an_id_with_many_texts_adds_only_one_to_the_sample(spark):
+    rows = [(0, "you idiot"), (1, "good day"), (2, "fine weather")]
+    labels = local_frame(spark, [(0, 1), (1, 0), (2, 0)], "doc_id long, toxic int")
+    crowded = [*rows, *((0, f"another text {no}") for no in range(500))]
+    plain, model = (ToxicityModel.fit(made_up.documents(spark, own), labels) for own in (rows, crowded))
+    assert len(plain.features) and np.array_equal(model.features, plain.features)
+    assert np.array_equal(model.weights, plain.weights)
+
+
 def test_without_labels_or_rows_the_classifiers_still_score(spark):
     nothing, no_labels = made_up.documents(spark, []), local_frame(spark, [], "doc_id long, toxic int")
     toxicity, quality = ToxicityModel.fit(nothing, no_labels), QualityModel.fit(describe(nothing), no_labels)

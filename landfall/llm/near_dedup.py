@@ -86,13 +86,14 @@ class NearDuplicates:
 
         Of rows that agree in id and text one stays. Rows with a null id are not compared and all stay.
         """
-        dropped, place = spare_name(docs, "dropped"), spare_name(docs, "place")
-        later = self.classes(docs).where(~F.col("kept")).select(F.col("doc_id").alias(dropped))
-        firsts = docs.where(F.col("doc_id").isNotNull()).join(later, F.col("doc_id") == F.col(dropped), "anti")
-        others = F.to_json(F.struct(F.lit(0).alias(place), "*").dropFields("text"))
-        same_row = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(others)
-        once = firsts.withColumn(place, F.row_number().over(same_row)).where(F.col(place) == 1).drop(place)
-        return once.union(docs.where(F.col("doc_id").isNull()))
+        named = docs.where(F.col("doc_id").isNotNull())
+        later = settle(self.classes(docs).where(~F.col("kept")).select("doc_id"))
+        firsts = _by_id(named, later, "anti")
+        # Only the rows of ids that repeat have to be sorted, and most corpora have none.
+        repeated = settle(named.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+        if not repeated.isEmpty():
+            firsts = _by_id(firsts, repeated, "anti").union(_once_per_text(_by_id(firsts, repeated, "semi")))
+        return firsts.union(docs.where(F.col("doc_id").isNull()))
 
     def _buckets(self, texts: pa.Array) -> pa.Array:
         bags = Bags.of(texts, self.shingle_words)
@@ -146,6 +147,20 @@ class NearDuplicates:
         return pa.table({"node": roots[each], "root": joined[each]}).filter(roots[each] != joined[each])
 
 
+def _by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on ``doc_id`` that leaves the columns of ``docs`` in their order."""
+    other = spare_name(docs, "other")
+    return docs.join(ids.toDF(other), F.col("doc_id") == F.col(other), how)
+
+
+def _once_per_text(docs: DataFrame) -> DataFrame:
+    """Of rows that agree in id and text, the first by their other columns."""
+    place = spare_name(docs, "place")
+    others = F.to_json(F.struct(F.lit(0).alias(place), "*").dropFields("text"))
+    same_row = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(others)
+    return docs.withColumn(place, F.row_number().over(same_row)).where(F.col(place) == 1).drop(place)
+
+
 def _mixed_groups(followers: DataFrame, roots: DataFrame, texts: DataFrame) -> DataFrame:
     """The followers of each ``first`` whose followers lie in several classes, each dealt to a ``block``.
 

@@ -108,5 +108,13 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     assert made_up.keeps_own_columns(kept, found)
 
 
+def test_texts_are_not_shuffled_to_drop_a_few_documents_with_unique_ids(spark, capsys):
+    kept = NearDuplicates().keep_one_per_class(made_up.documents(spark, enumerate(["a b", "c d", "a b"])))
+    kept.explain()
+    plan = capsys.readouterr().out
+    assert "LeftAnti" in plan and "hashpartitioning" not in plan and "Window" not in plan
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert NearDuplicates().keep_one_per_class(made_up.documents(spark, [])).collect() == []

@@ -16,7 +16,11 @@ from landfall.runtime import local_frame
 
 DOCUMENTS = "doc_id long, text string"
 # Names that the operators use for their own working columns, and one that needs quoting.
-CLASHING = ("size", "row", "node", "root", "version", "bucket", "draw", "toxic", "_found", "_fields", "_place", "a.b")
+CLASHING = (
+    *("size", "row", "node", "root", "version", "bucket", "draw", "toxic", "first", "count", "digest", "anchor"),
+    *("spans", "tape", "weight", "offset", "block", "bytes", "place", "map", "statistics", "trusted"),
+    *("_found", "_fields", "_place", "_other", "_statistics", "a.b"),
+)
 # Bits of text on which tokenizers tend to go wrong.
 AWKWARD = (
     *("'", "s", "re", "ll", "l", "v", "e", "t", "the", "a", "A", "1", "23", "!", "-", "."),

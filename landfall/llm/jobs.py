@@ -21,6 +21,7 @@ from landfall.llm.token_counts import TokenCounter
 from landfall.llm.token_shards import write_token_shards
 from landfall.llm.top_k import quantise, top_k
 from landfall.llm.toxicity import ToxicityModel, ToxicitySettings
+from landfall.llm.training import in_fold, threshold_report
 from landfall.llm.words import word_count
 from landfall.operators.columns import MissingColumnsError, require_columns
 from landfall.options import add_jobs, job_options
@@ -39,22 +40,79 @@ def _documents(inputs: Inputs, *columns: str) -> DataFrame:
     return _read(inputs, "documents", "doc_id", "text", *columns)
 
 
+def _labels(inputs: Inputs, label: str) -> DataFrame:
+    return _read(inputs, "labels", "doc_id", label)
+
+
+def _fit_quality(docs: DataFrame, labels: DataFrame, settings: QualitySettings) -> QualityModel:
+    return QualityModel.fit(describe(docs), labels.where(F.col("quality") == 1), settings)
+
+
+def _publish(
+    model: ToxicityModel | QualityModel, docs: DataFrame, held_out: DataFrame, label: str, output: str
+) -> DataFrame:
+    """Store the model, and beside it a ``report`` on the ``held_out`` labels."""
+    model.save(docs.sparkSession, output)
+    scored = model.transform(docs.join(held_out, "doc_id", "semi"))
+    return settle(threshold_report(scored, held_out, label), files.join(output, "report")).orderBy("threshold")
+
+
+def run_fit_toxicity(
+    inputs: Inputs, output: str, *, folds: int = 5, rows_per_class: int = ToxicitySettings.rows_per_class
+) -> DataFrame:
+    """Store a toxicity model, with its precision and recall per threshold on one held-out part in ``folds``."""
+    docs, labels, held_out = _documents(inputs), _labels(inputs, "toxic"), in_fold(0, folds)
+    model = ToxicityModel.fit(docs, labels.where(~held_out), ToxicitySettings(rows_per_class))
+    return _publish(model, docs.where(held_out), labels.where(held_out), "toxic", output)
+
+
+def run_fit_quality(
+    inputs: Inputs, output: str, *, folds: int = 5, settings: QualitySettings = QualitySettings()
+) -> DataFrame:
+    """Store a quality model, with its precision and recall per threshold on one held-out part in ``folds``."""
+    docs, labels, held_out = _documents(inputs), _labels(inputs, "quality"), in_fold(0, folds)
+    model = _fit_quality(docs.where(~held_out), labels, settings)
+    return _publish(model, docs.where(held_out), labels.where(held_out), "quality", output)
+
+
 def run_score_toxicity(
-    inputs: Inputs, output: str, *, threshold: float = TOXIC_FROM, rows_per_class: int = ToxicitySettings.rows_per_class
+    inputs: Inputs,
+    output: str,
+    *,
+    model: str = "",
+    threshold: float = TOXIC_FROM,
+    rows_per_class: int = ToxicitySettings.rows_per_class,
 ) -> DataFrame:
-    """Write the documents with their toxicity ``score`` and whether they are ``kept``, as learned from ``labels``."""
-    docs, labels = _documents(inputs), _read(inputs, "labels", "doc_id", "toxic")
-    scored = ToxicityModel.fit(docs, labels, ToxicitySettings(rows_per_class)).transform(docs)
-    return settle(scored.withColumn("kept", F.col("score") < threshold), output)
+    """Write the documents with their toxicity ``score`` and whether they are ``kept``.
+
+    The ``model`` is a folder that fit-toxicity wrote. Without it, one is learned from ``labels``.
+    """
+    docs = _documents(inputs)
+    if model:
+        classifier = ToxicityModel.load(inputs.spark, model)
+    else:
+        classifier = ToxicityModel.fit(docs, _labels(inputs, "toxic"), ToxicitySettings(rows_per_class))
+    return settle(classifier.transform(docs).withColumn("kept", F.col("score") < threshold), output)
 
 
 def run_score_quality(
-    inputs: Inputs, output: str, *, threshold: float = GOOD_FROM, settings: QualitySettings = QualitySettings()
+    inputs: Inputs,
+    output: str,
+    *,
+    model: str = "",
+    threshold: float = GOOD_FROM,
+    settings: QualitySettings = QualitySettings(),
 ) -> DataFrame:
-    """Write the documents with their quality ``score`` and whether they are ``kept``, as learned from the good ones."""
-    docs, trusted = _documents(inputs), _read(inputs, "labels", "doc_id", "quality").where(F.col("quality") == 1)
-    scored = QualityModel.fit(describe(docs), trusted, settings).transform(docs)
-    return settle(scored.withColumn("kept", F.col("score") >= threshold), output)
+    """Write the documents with their quality ``score`` and whether they are ``kept``.
+
+    The ``model`` is a folder that fit-quality wrote. Without it, one is learned from the good ones in ``labels``.
+    """
+    docs = _documents(inputs)
+    if model:
+        classifier = QualityModel.load(inputs.spark, model)
+    else:
+        classifier = _fit_quality(docs, _labels(inputs, "quality"), settings)
+    return settle(classifier.transform(docs).withColumn("kept", F.col("score") >= threshold), output)
 
 
 def run_drop_near_duplicates(inputs: Inputs, output: str, *, finder: NearDuplicates = NearDuplicates()) -> DataFrame:
@@ -127,6 +185,8 @@ def run_search_embeddings(
 
 
 JOBS: tuple[Callable[..., DataFrame], ...] = (
+    run_fit_toxicity,
+    run_fit_quality,
     run_score_toxicity,
     run_score_quality,
     run_drop_near_duplicates,

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from landfall.llm.frames import settle, spare_name
 from landfall.llm.text_statistics import STATISTICS, text_statistics
-from landfall.llm.training import draw_rows, sigmoid
+from landfall.llm.training import Storable, draw_rows, sigmoid
 from landfall.llm.vectors import to_matrix
 
 # A statistic counts up to this many standard deviations from its mean.
@@ -62,7 +62,7 @@ class _Cells(NamedTuple):
 
 
 @dataclass(frozen=True)
-class QualityModel:
+class QualityModel(Storable):
     """Logistic in the standardised statistics, with one slope above each one's mean and another below it."""
 
     means: np.ndarray

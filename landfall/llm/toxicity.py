@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from landfall.llm.batches import cut_bytes, cut_list, offsets_of, owners, raw_bytes, sliced_udf, slices
 from landfall.llm.frames import settle, valid_text
-from landfall.llm.training import draw_rows, sigmoid
+from landfall.llm.training import Storable, draw_rows, sigmoid
 from landfall.llm.words import Words, byte_names
 
 # Names of groups of people. Those in one row can stand for each other without changing whether a sentence is abusive.
@@ -67,7 +67,7 @@ class ToxicitySettings:
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
+class ToxicityModel(Storable):
     features: np.ndarray
     weights: np.ndarray
     bias: float

@@ -2,10 +2,37 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.sources import files
+
+_MODEL_FILE = "model.json"
+
+
+class Storable:
+    """Lets a dataclass of numbers and NumPy arrays be fitted once and applied to later corpora."""
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model into ``folder``, exact to the last bit. One that is already there is not replaced."""
+        fields = {name: np.asarray(value).tolist() for name, value in asdict(self).items()}
+        types = {name: value.dtype.name for name, value in asdict(self).items() if isinstance(value, np.ndarray)}
+        document = {"kind": type(self).__name__, "fields": fields, "array_types": types}
+        files.publish_json(spark, files.join(folder, _MODEL_FILE), document)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str):
+        """The model that ``save`` wrote into ``folder``, which must be of this class."""
+        path = files.join(folder, _MODEL_FILE)
+        document = files.read_json(spark, path) if files.exists(spark, path) else {}
+        if document.get("kind") != cls.__name__:
+            raise FileNotFoundError(f"There is no {cls.__name__} in {folder}")
+        fields = document["fields"]
+        return cls(**fields | {name: np.array(fields[name], kind) for name, kind in document["array_types"].items()})
+
 
 def in_fold(fold: int, folds: int) -> Column:
     """Whether a ``doc_id`` is in one of ``folds`` stable parts, by the CRC-32 of its digits. False for a null id."""
@@ -22,5 +49,24 @@ def draw_rows(rows: DataFrame, most: int, seed: int) -> DataFrame:
     return thinned.orderBy(draw, *rows.columns).limit(most)
 
 
+def threshold_report(scored: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+    """For thresholds from 0.1 to 0.9, how well a ``score`` that reaches one finds the documents whose ``label`` is 1.
+
+    Gives the labelled ``documents``, the ``positives`` among them, those ``flagged``, ``precision`` and ``recall``.
+    An id counts once, with its highest score and label. A ratio without cases is null; no labels give no rows.
+    """
+    truth = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg((F.max(label) == 1).alias("positive"))
+    judged = scored.groupBy("doc_id").agg(F.max("score").alias("score")).join(truth, "doc_id")
+    flagged, positive = F.col("score") >= F.col("threshold"), F.col("positive")
+    tried = judged.withColumn("threshold", F.explode(F.lit([tenths / 10 for tenths in range(1, 10)])))
+    return tried.groupBy("threshold").agg(
+        F.count("*").alias("documents"),
+        F.count_if(positive).alias("positives"),
+        F.count_if(flagged).alias("flagged"),
+        F.try_divide(F.count_if(flagged & positive), F.count_if(flagged)).alias("precision"),
+        F.try_divide(F.count_if(flagged & positive), F.count_if(positive)).alias("recall"),
+    )
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from landfall.llm import queries
 from landfall.llm.quality import QualityModel, QualitySettings, describe
 from landfall.llm.toxicity import ToxicityModel, ToxicitySettings, counterfactuals
-from landfall.llm.training import draw_rows, in_fold
+from landfall.llm.training import draw_rows, in_fold, threshold_report
 from landfall.runtime import local_frame
 from tests.compare import assert_same, tuples
 from tests.llm import made_up
@@ -86,6 +86,26 @@ def test_the_prior_and_the_classes_are_recovered_from_good_examples_alone(spark,
     assert 0 <= scores(spark, model, [prose(draw, 200_000)])[0] <= 1
 
 
+@pytest.mark.parametrize("features", [[], [-(2**63), 2**63 - 1]])
+def test_a_stored_model_comes_back_to_the_last_bit_and_is_not_replaced(spark, tmp_path, features):
+    model = ToxicityModel(np.array(features, np.int64), np.full(len(features), 1 / 3), -0.1)
+    model.save(spark, str(tmp_path))
+    loaded = ToxicityModel.load(spark, str(tmp_path))
+    assert loaded.features.dtype == np.int64 and loaded.features.tolist() == features
+    assert np.array_equal(loaded.weights, model.weights) and loaded.bias == model.bias
+    with pytest.raises(FileExistsError):
+        model.save(spark, str(tmp_path))
+
+
+def test_the_threshold_report_matches_a_case_worked_by_hand(spark):
+    scored = [(1, 0.8), (1, 0.8), (2, 0.5), (3, 0.5), (4, 0.0), (5, 0.8), (None, 0.8)]
+    marks = [(1, 1), (1, 1), (2, 1), (3, 0), (4, 0), (5, None), (None, 1)]
+    frames = local_frame(spark, scored, "doc_id long, score double"), local_frame(spark, marks, "doc_id long, bad int")
+    report = {row[0]: row[1:] for row in threshold_report(*frames, "bad").collect()}
+    assert report[0.5] == (4, 2, 3, 2 / 3, 1.0) and report[0.6] == (4, 2, 1, 1.0, 0.5)
+    assert report[0.9] == (4, 2, 0, None, 0.0)
+
+
 def test_a_draw_is_bounded_and_ignores_the_partitioning(spark):
     rows = spark.range(5000).toDF("doc_id")
     drawn = tuples(draw_rows(rows, 40, seed=0))

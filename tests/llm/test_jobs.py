@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import zlib
 from collections import Counter
 
 import pyarrow as pa
@@ -61,6 +62,22 @@ def test_a_job_writes_its_result(folder, tmp_path, command, column, expected):
     assert written(tmp_path / "result", column) == expected
 
 
+@pytest.mark.parametrize(
+    ("kind", "options", "other"), [("toxicity", "", "quality"), ("quality", "--prior 0.75", "toxicity")]
+)
+def test_a_stored_model_scores_a_corpus_that_has_no_labels(folder, tmp_path, capsys, kind, options, other):
+    # With this many folds, just the first document is held out.
+    model, later, folds = tmp_path / "model", tmp_path / "later", zlib.crc32(b"0")
+    assert run(folder, model, f"fit-{kind} --folds {folds} {options}") == 0
+    assert written(model / "report", "documents") == [1] * 9
+    later.mkdir()
+    (later / "documents.parquet").symlink_to(folder / "documents.parquet")
+    assert run(later, tmp_path / "scores", f"score-{kind} --model {model}") == 0
+    assert written(tmp_path / "scores", "kept") == [True, True, True, False]
+    assert run(later, tmp_path / "wrong", f"score-{other} --model {model}") == 1
+    assert f"no {other.title()}Model" in capsys.readouterr().err
+
+
 def test_the_token_jobs_agree_with_the_libraries(folder, tmp_path):
     for command in ("encode-pieces", "count-tokens", "write-shards --sequence-length 16"):
         assert run(folder, tmp_path / command.split()[0], command) == 0

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 MARK_WHEN_FINISHED = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 # The names of this library's data files start like this, which tells its tables from those of other Spark jobs.
 PART_PREFIX = "part-landfall"
-# The names that one of its writes, finished or broken off, leaves in a folder.
-_OWN_NAMES = (f"{PART_PREFIX}-*", "_SUCCESS", "_FINISHED-*", "_temporary", ".*.crc", ".spark-staging-*")
+# The names that one of its writes, finished or broken off, leaves in a folder. Marks and side files start with "_".
+_OWN_NAMES = (f"{PART_PREFIX}-*", "_*", ".*.crc", ".spark-staging-*")
 
 
 def join(folder: str, *names: str) -> str:

@@ -1,12 +1,13 @@
 """Summaries of the action log per user.
 
 Category counts are kept as long ``(id, feature, category, value)`` cells or as maps, so their cost follows the cells
-that exist and not the size of the vocabulary. Every grouping is partly done before its shuffle, which reduces even
-the busiest account to a few rows per task.
+that exist and not the size of the vocabulary. Cells are counted after the log has been dealt out by user to tasks of a
+fixed size, with the busy accounts cut into pieces, so a task's memory does not grow with the log.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -27,6 +28,8 @@ from landfall.sources.inputs import Inputs
 SECS = "secs_elapsed"
 # A device's cell holds the seconds spent on it; the other categories' cells hold row counts.
 TIMED_CATEGORY = "device_type"
+# About how many log rows one task turns into cells.
+LOG_ROWS_PER_TASK = 500_000
 DURATION_STATISTICS = (
     *(f"{SECS}_{statistic}" for statistic in ("sum", "mean", "min", "max", "median", "std", "var")),
     "day_pauses",
@@ -51,33 +54,55 @@ def most_used_device() -> Column:
     return F.max("device_type").alias("most_used_device")
 
 
-def category_cells(log: DataFrame, columns: Sequence[str] = LOG_CATEGORIES) -> DataFrame:
-    """One cell per user, category column and non-null value that occur together. Works on a stream too."""
+def category_cells(log: DataFrame, columns: Sequence[str] = LOG_CATEGORIES, keys: Sequence[str] = ("id",)) -> DataFrame:
+    """One cell per user (or other ``keys``), category column and non-null value that occur together."""
     feature = column_name(columns)
     return (
-        column_values(log, columns, ["id", SECS])
-        .groupBy("id", "column_no", F.col("value").alias("category"))
+        column_values(log, columns, [*keys, SECS])
+        .groupBy(*keys, "column_no", F.col("value").alias("category"))
         .agg(F.count("*").alias("rows"), durations.total(F.col(SECS)).alias("secs"))
         .withColumn("feature", feature)
         .withColumn("value", F.when(F.col("feature") == TIMED_CATEGORY, F.col("secs")).otherwise(F.col("rows")))
-        .select("id", "feature", "category", "value")
+        .select(*keys, "feature", "category", "value")
     )
 
 
+def cells_in_pieces(
+    log: DataFrame, busy: HotKeys, spread: Column, columns: Sequence[str] = LOG_CATEGORIES
+) -> DataFrame:
+    """The category cells of a stored or cached log, from one shuffle of its rows and none of its more numerous cells.
+
+    The hash ``spread`` deals a ``busy`` account's rows out to several values of ``piece``, whose cells have yet to be
+    added up. Other users have a null ``piece`` and whole cells.
+    """
+    keys, tasks = ["id", "piece"], math.ceil(log.count() / LOG_ROWS_PER_TASK)
+    marked = busy.mark(log.withColumn("_spread", spread), F.col("_spread"))
+    rows = marked.select("id", F.pmod("_spread", "_pieces").alias("piece"), *columns, SECS)
+    dealt = rows.repartition(max(tasks, log.sparkSession.sparkContext.defaultParallelism), *keys)
+    # In this order a user's cells come out side by side, and so compress far better in files and later shuffles.
+    return category_cells(dealt.sortWithinPartitions("id"), columns, keys)
+
+
 @dataclass(frozen=True)
 class LogSummary:
-    """What one scan of the log gives, stored: its category ``cells``, and its ``users`` with their ``log_rows``."""
+    """What one scan of the log gives, stored: category ``cells``, ``users`` with ``log_rows``, and ``busy`` ones."""
 
     log: DataFrame
     cells: DataFrame
     users: DataFrame
+    busy: HotKeys
 
     @classmethod
     def of(cls, log: DataFrame, columns: Sequence[str] = LOG_CATEGORIES) -> LogSummary:
-        # A category that every row has counts each user's rows in the same aggregation.
-        stored = stage(category_cells(log.withColumn("every_row", F.lit("")), [*columns, "every_row"]))
-        is_total = F.col("feature") == "every_row"
-        return cls(log, stored.where(~is_total), stored.where(is_total).selectExpr("id", "bigint(value) AS log_rows"))
+        rows = stage(log.select("id", *columns, SECS))
+        users = stage(rows_per_user(rows))
+        busy = HotKeys.among(users, ["id"], "log_rows")
+        pieces = stage(cells_in_pieces(rows, busy, F.xxhash64("_metadata.row_index"), columns))
+        cells = pieces.where(F.col("piece").isNull()).drop("piece")
+        if not busy.is_empty():
+            split = pieces.where(F.col("piece").isNotNull()).groupBy("id", "feature", "category")
+            cells = cells.unionByName(stage(split.agg(F.sum("value").alias("value"))))
+        return cls(log, cells, users, busy)
 
     def headings(self) -> DataFrame:
         """Each ``feature`` and ``category`` that occurs."""
@@ -86,8 +111,8 @@ class LogSummary:
     def duration_statistics(self) -> DataFrame:
         """One row per user with all ``DURATION_STATISTICS``, from a second scan that knows the busy accounts."""
         running = durations.named(durations.running_statistics(F.col(SECS)))
-        busy = HotKeys.among(self.users, ["id"], "log_rows")
-        return aggregate_with_median(self.log.select("id", SECS), "id", SECS, f"{SECS}_median", *running, hot=busy)
+        seconds = self.log.select("id", SECS)
+        return aggregate_with_median(seconds, "id", SECS, f"{SECS}_median", *running, hot=self.busy)
 
 
 def per_user(cells: DataFrame) -> GroupedData:

@@ -17,6 +17,7 @@ from landfall.operators.ordering import number_rows, with_running_totals
 from landfall.operators.profiling import profile_columns
 from landfall.operators.quantiles import aggregate_with_median, exact_quantiles
 from landfall.operators.splits import ordered_split, random_side, with_stratified_folds
+from landfall.plans import sessions
 from landfall.runtime import local_frame
 from tests.compare import assert_same, tuples
 
@@ -163,3 +164,25 @@ def test_hot_and_ordinary_groups_get_the_same_median_as_spark_gives(events, as_i
         aggregate_with_median(known, "key", "x", "median", total),
         known.groupBy("key").agg(total, F.median("x").alias("median")),
     )
+
+
+@pytest.fixture
+def log(events) -> DataFrame:
+    columns = "string(key) AS id", "string(nullif(n % 5, 0)) AS action", "string(n % 2) AS device_type"
+    return events.where("key IS NOT NULL").selectExpr(*columns, "if(n % 7 = 0, null, x) AS secs_elapsed")
+
+
+def test_cells_are_counted_in_tasks_of_a_fixed_size_and_never_shuffled(log, as_if_huge, monkeypatch, capsys):
+    monkeypatch.setattr(sessions, "LOG_ROWS_PER_TASK", 30)
+    cells = sessions.cells_in_pieces(log, HotKeys.of(log, ["id"]), F.xxhash64("secs_elapsed"), ["action"])
+    cells.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert cells.rdd.getNumPartitions() >= log.count() / 30
+    assert cells.where("id = '7'").select("piece").distinct().count() == 32
+
+
+def test_the_pieces_of_a_busy_account_add_up_to_its_cells(log, as_if_huge):
+    columns = ["action", "device_type"]
+    summary = sessions.LogSummary.of(log, columns)
+    assert not summary.busy.is_empty()
+    assert_same(summary.cells, sessions.category_cells(log, columns))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from landfall.functions import durations
 from landfall.operators.cleaning import fill_unknowns
 from landfall.operators.columns import ORIGIN, stack
-from landfall.plans.sessions import SECS, category_cells
+from landfall.operators.joins import HotKeys
+from landfall.plans.sessions import SECS, cells_in_pieces
 from landfall.runtime import cached, scratch_path
 from landfall.schemas import FILE_LINES, LABEL, LOG_CATEGORIES, ROW_NO
 from landfall.sources import files
@@ -47,9 +48,19 @@ def run_stream_session_files(inputs: Inputs, output: str, *, pace: Pace = Pace()
 
 
 def run_stream_action_counts(inputs: Inputs, output: str, *, pace: Pace = Pace()) -> DataFrame:
-    """Keep the stored table ``action_counts`` current: each user's category counts and seconds per device."""
+    """Keep the stored table ``action_counts`` current: each user's category counts and seconds per device.
+
+    The cells are about as many as the log's rows and never expire. So they are kept in that table alone, to which
+    each batch is added, and not a second time as the stream's state.
+    """
     table = KeyedTable(inputs.spark, files.join(output, "action_counts"), ["id", "feature", "category"])
-    run_stream(category_cells(_user_log(inputs, [*LOG_CATEGORIES, SECS], pace)), output, pace, table.upsert, "update")
+    columns = [*LOG_CATEGORIES, SECS]
+
+    def store(log: DataFrame, step: int) -> None:
+        cells = cells_in_pieces(log, HotKeys.of(log, ["id"]), F.xxhash64(*columns))
+        table.accumulate(cells.drop("piece"), step, {"value": F.sum})
+
+    run_stream(_user_log(inputs, columns, pace), output, pace, store)
     return table.read()
 
 

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from landfall.operators import joins
 from landfall.operators.columns import MissingColumnsError
 from landfall.plans import attribute_models_sql
 from landfall.sources.inputs import Inputs
@@ -53,6 +54,13 @@ def test_no_row_is_lost_or_doubled(spark, awkward_folder, tmp_path, job, table,
     assert_same(job(inputs, output, pace=pace), run_sql(sql, awkward_folder))
 
 
+def test_action_counts_are_kept_in_their_table_alone_also_for_busy_users(spark, awkward_folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
+    counts = log_streams.run_stream_action_counts(Inputs(spark, awkward_folder), str(tmp_path))
+    assert_same(counts, run_sql(streams_sql.ACTION_COUNTS, awkward_folder))
+    assert not (tmp_path / "checkpoint" / "state").exists()
+
+
 def test_a_stream_may_be_started_before_its_first_file(spark, awkward_folder, tmp_path):
     arrivals, output = tmp_path / "arrivals", str(tmp_path / "output")
     arrivals.mkdir()

@@ -186,7 +186,7 @@ def session_counts_first_name_wins(spark: SparkSession, folder: str) -> DataFram
         .agg(F.min("column_no").alias("column_no"))
         .select(column_name(LOG_CATEGORIES).alias("feature"), "category")
     )
-    kept = Lookup.of(owners).attach_to(category_cells(log), ["feature", "category"], "inner")
+    kept = Lookup.of(owners).attach_to(LogSummary.of(log).cells, ["feature", "category"], "inner")
     return kept.selectExpr("id", "category || '_count' AS column_name", "feature AS source", "value")
 
 

@@ -59,6 +59,10 @@ def test_feature_plans_stay_in_the_jvm_and_out_of_single_tasks(spark, inputs, pl
         assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop|SinglePartition", plan(frame))
 
 
+def test_short_named_counts_come_from_stored_cells_without_a_further_aggregation(spark, sample_folder, plan):
+    assert "Aggregate" not in plan(sessions.session_counts_first_name_wins(spark, sample_folder))
+
+
 def test_scoring_and_ranking_need_no_shuffle_join_or_python(inputs, plan):
     model = attribute_models.AttributeModel.fit(attribute_models.training_users(inputs), NaiveBayes)
     ranked = submissions.rank_destinations(model, attribute_models.users_to_score(inputs))

@@ -88,3 +88,18 @@ def test_the_grid_search_finds_the_exact_losses_and_refits_the_best(spark, awkwa
     exact = fit_exactly(kept_users, best)
     stored = weight_matrix(exact, LogisticModel.load(spark, str(tmp_path / "model")).coefficients())
     assert exact.objective(stored) == pytest.approx(exact.objective(exact.weights), rel=1e-5)
+
+
+def test_the_grid_search_scores_equal_users_once_and_counts_them_all(spark, kept_users, tmp_path, monkeypatch):
+    users = [kept_users[0] | {"id": str(no), "row_no": no, LABEL: "US" if no % 4 else "FR"} for no in range(40)]
+    folder = made_up.write_tables(tmp_path / "tables", {"train_users": users})
+    transform, scored = LogisticModel.transform, []
+
+    def counted(model, frame):
+        scored.append(frame.count())
+        return transform(model, frame)
+
+    monkeypatch.setattr(LogisticModel, "transform", counted)
+    found = tuning.run_logistic_grid_search(Inputs(spark, folder), str(tmp_path), grid=[1], folds=2).first()
+    assert scored == [2, 2] and found.users == 40
+    assert found.log_loss == pytest.approx(-0.75 * math.log(0.75) - 0.25 * math.log(0.25))

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from landfall.functions import durations
 from landfall.operators import joins
 from landfall.operators.joins import HotKeys, Lookup, salted_join
 from landfall.operators.ordering import number_rows, with_running_totals
@@ -186,3 +187,20 @@ def test_the_pieces_of_a_busy_account_add_up_to_its_cells(log, as_if_huge):
     summary = sessions.LogSummary.of(log, columns)
     assert not summary.busy.is_empty()
     assert_same(summary.cells, sessions.category_cells(log, columns))
+
+
+def test_one_shuffle_of_coded_rows_gives_every_users_cells_and_statistics(log, as_if_huge, monkeypatch, capsys):
+    stage, plans = sessions.stage, []
+
+    def explained(frame):
+        frame.explain()
+        plans.append(capsys.readouterr().out)
+        return stage(frame)
+
+    monkeypatch.setattr(sessions, "stage", explained)
+    monkeypatch.setattr(sessions, "LOG_ROWS_PER_PIECE", 50)
+    summary = sessions.LogSummary.of(log, ["action", "device_type"])
+    assert plans[1].count("Exchange hashpartitioning") == 1
+    running = durations.named(durations.running_statistics(F.col("secs_elapsed")))
+    expected = log.groupBy("id").agg(*running, F.median("secs_elapsed").alias("secs_elapsed_median"))
+    assert_same(summary.users.select(expected.columns), expected)

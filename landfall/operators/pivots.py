@@ -1,4 +1,4 @@
-"""Between long cells and wide tables whose columns come from the data."""
+"""Between sparse cells and wide tables whose columns come from the data."""
 
 from __future__ import annotations
 
@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from landfall.functions.basics import dense_array
 from landfall.operators.columns import safe_names
-from landfall.operators.joins import Lookup
 from landfall.runtime import collect_bounded, local_frame
 
 
@@ -20,29 +19,22 @@ class Pivot(NamedTuple):
 
 
 def pivot_cells(cells: DataFrame, key: str, headings: DataFrame, suffixes: Mapping[str, str]) -> Pivot:
-    """Spread ``(key, feature, category, value)`` cells into one row per key; an absent cell is null.
+    """Spread each key's cells, the arrays ``codes`` and ``values`` of its one row, over columns; the rest is null.
 
-    There is a column for each ``(feature, category)`` of ``headings``: by feature in the order of ``suffixes``, then
-    by category. Categories may be any text, so the catalogue maps them to ``column_no`` and a safe ``column_name``.
-    Only the cells that exist are shuffled; the empty ones appear in the final projection.
+    There is a column for each ``(feature, category)`` of ``headings``, in the order of their ``code``, which counts
+    from 0. Categories may be any text, so the catalogue maps them to ``column_no`` and a safe ``column_name``.
+    Nothing is shuffled, and the empty cells appear only in the final projection.
     """
-    features = list(suffixes)
-    found = collect_bounded(headings.select("feature", "category"), "names of the columns")
-    found.sort(key=lambda heading: (features.index(heading.feature), heading.category))
+    coded = collect_bounded(headings.select("code", "feature", "category"), "names of the columns")
+    found = [(feature, category) for _, feature, category in sorted(coded)]
     names = safe_names((feature, category, suffixes[feature]) for feature, category in found)
     catalogue = local_frame(
         cells.sparkSession,
         [(*heading, no, name) for no, (heading, name) in enumerate(zip(found, names), start=1)],
         "feature string, category string, column_no int, column_name string",
     )
-    rows = (
-        Lookup.of(catalogue.drop("column_name"))
-        .attach_to(cells, ["feature", "category"], "inner")
-        .repartition(key)
-        .groupBy(key)
-        .agg(F.map_from_entries(F.collect_list(F.struct(F.col("column_no") - 1, "value"))).alias("cells"))
-        .withColumn("cells", dense_array(F.col("cells"), len(names)))
-    )
+    rows = cells.select(key, F.map_from_arrays("codes", "values").alias("cells"))
+    rows = rows.withColumn("cells", dense_array(F.col("cells"), len(names)))
     return Pivot(rows.selectExpr(key, *(f"cells[{no}] AS {name}" for no, name in enumerate(names))), catalogue)
 
 

@@ -238,10 +238,9 @@ def profile_cells(profile: DataFrame) -> DataFrame:
 
 def pivot_log(log: DataFrame, columns: Sequence[str] = LOG_CATEGORIES) -> Pivot:
     """One row per user of the log and one column per value of ``columns``; null where the user has no such row."""
-    summary = LogSummary.of(stage(log), columns)
+    summary = LogSummary.of(stage(log.select("id", *columns, SECS)), columns, with_durations=False)
     suffixes = {name: "sum" if name == TIMED_CATEGORY else "count" for name in columns}
-    table, catalogue = pivot_cells(summary.cells, "id", summary.headings.frame, suffixes)
-    return Pivot(summary.users.select("id").join(table, "id", "left"), catalogue)
+    return pivot_cells(summary.users, "id", summary.headings.frame, suffixes)
 
 
 def run_session_features(inputs: Inputs, output: str) -> DataFrame:

@@ -39,6 +39,10 @@ def plan(capsys):
     return explain
 
 
+def test_the_wide_table_is_spread_without_a_shuffle_or_join(inputs, plan):
+    assert not re.search("Exchange|Join", plan(sessions.pivot_log(sessions.read_user_log(inputs)).table))
+
+
 def test_scans_read_only_the_needed_columns_and_get_the_filters(spark, inputs, plan):
     devices = plan(sessions.user_devices(spark, inputs.folder))
     assert "ReadSchema: struct<user_id:string,device_type:string>" in devices and "IsNotNull(user_id)" in devices

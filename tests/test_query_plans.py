@@ -63,6 +63,13 @@ def test_feature_plans_stay_in_the_jvm_and_out_of_single_tasks(spark, inputs, pl
         assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop|SinglePartition", plan(frame))
 
 
+def test_users_meet_their_gathered_cells_in_tasks_of_a_fixed_size(inputs, plan, monkeypatch):
+    monkeypatch.setattr(features, "USERS_PER_TASK", 20)
+    users, log = inputs.all_users(features.USER_COLUMNS), sessions.LogSummary.of(sessions.read_user_log(inputs))
+    packed = features.FeatureLayout.fit(users, log).pack(users, log)
+    assert "Aggregate" not in plan(packed) and packed.rdd.getNumPartitions() >= users.count() / 20
+
+
 def test_short_named_counts_come_from_stored_cells_without_a_further_aggregation(spark, sample_folder, plan):
     assert "Aggregate" not in plan(sessions.session_counts_first_name_wins(spark, sample_folder))
 

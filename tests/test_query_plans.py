@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import DataFrame
@@ -80,6 +81,15 @@ def test_scoring_and_ranking_need_no_shuffle_join_or_python(inputs, plan):
     assert not re.search("Exchange|Join|Python", plan(ranked))
 
 
+def test_the_devices_of_the_vector_layout_are_found_without_reading_any_cell(inputs):
+    users, log = inputs.all_users(features.USER_COLUMNS), sessions.LogSummary.of(sessions.read_user_log(inputs))
+    few, without_cells = users.orderBy("id").limit(10), replace(log, users=log.users.drop("codes", "values"))
+    layout = features.FeatureLayout.fit(few, log).for_vectors(few, without_cells).table()
+    used = log.log.join(few, "id", "semi").groupBy("id").agg(sessions.most_used_device()).na.drop()
+    kept = {row.category for row in layout.collect() if row.feature == features.DEVICE}
+    assert kept and kept == {row.most_used_device for row in used.collect()}
+
+
 @pytest.fixture
 def counting_scans(spark, monkeypatch):
     """A way to wrap a table so that each scan of it adds 1 to the accumulator. Some accounts count as busy."""

@@ -8,7 +8,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from landfall.models.logistic import LogisticModel
+from landfall.models import logistic, logistic_passes
+from landfall.models.logistic import LogisticModel, LogisticProblem
+from landfall.operators.cleaning import drop_marked_rows
 from landfall.plans import attribute_models, tuning
 from landfall.runtime import local_frame
 from landfall.schemas import LABEL, USER_TEXTS
@@ -41,6 +43,26 @@ def test_the_weights_minimise_the_penalised_log_loss(spark, awkward_folder, kept
     assert weights[-1].sum() == pytest.approx(0, abs=1e-9)
 
 
+def test_many_cases_reach_the_exact_minima_in_passes_that_all_penalties_share(
+    spark, awkward_folder, kept_users, monkeypatch
+):
+    sum_over, passes = logistic_passes.sum_over, []
+
+    def counted(*arguments):
+        passes.append(1)
+        return sum_over(*arguments)
+
+    monkeypatch.setattr(logistic, "LEAST_CASES_FOR_CURVATURE", 1)
+    monkeypatch.setattr(logistic_passes, "sum_over", counted)
+    users = drop_marked_rows(attribute_models.training_users(Inputs(spark, awkward_folder), USER_TEXTS))
+    models = LogisticProblem.prepare(users, USER_TEXTS, LABEL).solve_all(tuning.C_GRID)
+    assert 0 < len(passes) < 60
+    for c, model in zip(tuning.C_GRID, models, strict=True):
+        exact = fit_exactly(kept_users, c)
+        objective = exact.objective(weight_matrix(exact, model.coefficients()))
+        assert objective == pytest.approx(exact.objective(exact.weights), rel=1e-6)
+
+
 def test_every_test_user_gets_the_exact_models_probabilities(spark, awkward_folder, kept_users):
     test = made_up.read_table(awkward_folder, "test_users")
     chances = fit_exactly(kept_users).probabilities([indicators(user, USER_TEXTS) for user in test])

@@ -102,7 +102,8 @@ def ranking_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_lists(held_out: DataFrame, lists: DataFrame) -> DataFrame:
     """One row: how well ranked ``(id, rank, country)`` lists fit the users' true destinations."""
-    ranks = held_out.select("id", F.col(LABEL).alias("country")).join(lists, ["id", "country"], "left")
+    # Stored lists compress so well that Spark would gather millions of their rows in one process to broadcast them.
+    ranks = held_out.select("id", F.col(LABEL).alias("country")).join(lists.hint("merge"), ["id", "country"], "left")
     return ranks.agg(
         F.count("*").alias("held_users"),
         metrics.hit_rate(F.col("rank"), 1).alias("accuracy"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from dataclasses import replace
 
@@ -81,6 +82,14 @@ def test_scoring_and_ranking_need_no_shuffle_join_or_python(inputs, plan):
     assert not re.search("Exchange|Join|Python", plan(ranked))
 
 
+def test_stored_lists_are_scored_without_being_broadcast(inputs, plan):
+    held_out = inputs.spark.range(4).selectExpr("string(id) AS id", "string(id) AS country_destination")
+    lists = inputs.spark.range(1, 3).selectExpr("int(id) AS rank", "string(id - 1) AS country")
+    scores = evaluation.score_lists(held_out, stage(held_out.where("id < '3'").select("id").crossJoin(lists)))
+    assert tuple(scores.collect()[0]) == pytest.approx((4, 1 / 4, 2 / 4, (1 + 1 / math.log2(3)) / 4))
+    assert "Broadcast" not in plan(scores)
+
+
 def test_the_devices_of_the_vector_layout_are_found_without_reading_any_cell(inputs):
     users, log = inputs.all_users(features.USER_COLUMNS), sessions.LogSummary.of(sessions.read_user_log(inputs))
     few, without_cells = users.orderBy("id").limit(10), replace(log, users=log.users.drop("codes", "values"))
